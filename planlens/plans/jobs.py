@@ -9,16 +9,21 @@ parameters as keyword arguments with the defaults shown.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planlens.config import DEFAULT_TENANT
-from planlens.operators import fiscal, metrics
+from planlens.operators import audits, fiscal, metrics, neighbours, tables
 from planlens.operators.assembly import activity_spine as _spine
 from planlens.operators.assembly import expand_channels
 from planlens.operators.dimensions import product_dimension as _product_dimension
 from planlens.operators.dimensions import warehouse_channel as _warehouse_channel
-from planlens.plans import marts, reports, trend
+from planlens.plans import marts, refresh, reports, trend
+from planlens.plans.mart_tests import run_tests
+from planlens.session import new_run_id, work_root
 from planlens.sources import staging
+from planlens.sources.publish import list_parquet_tables, publish, read_published
 from planlens.sources.raw import RawTables
+from planlens.sources.schemas import PLANNING_TABLES
 
 # Default report request: one recent fiscal period, both channels together.
 DEFAULT_YEAR, DEFAULT_PERIOD, DEFAULT_CHANNEL = 2025, 6, "ALL"
@@ -185,3 +190,271 @@ def submission_history(spark: SparkSession, data_dir: str, metric: str = "SALFO"
     """Submitted plan value of every submission period for one target period."""
     rows = trend.trend_mart(_raw(spark, data_dir), (metric,), DEFAULT_TENANT)
     return trend.submission_history(rows, metric, channel, target_year, target_period, **lists)
+
+
+# --- publishing, refresh, streaming --------------------------------------
+
+def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all 27 sources, publish them as ``stg_*`` views and list them with row counts."""
+    raw = _raw(spark, data_dir)
+    staged = staging.stage_sources({n: raw.table(n) for n in PLANNING_TABLES}, DEFAULT_TENANT)
+    staging.publish_staged_views(staged)
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(f"stg_{name}").alias("view"), "rows")
+             for name, df in sorted(staged.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three marts to a new location, switch readers to it, read the monthly mart back."""
+    raw = _raw(spark, data_dir)
+    root = work_root(spark, "published")
+    long = metrics.metric_long(raw)
+    publish(spark, root, {
+        "monthly_mart": (marts.monthly_mart(long, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
+                         refresh.MART_LAYOUT),
+        "weekly_mart": (marts.weekly_mart(long, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
+                        refresh.MART_LAYOUT),
+        "trend_mart": (trend.trend_mart(raw), refresh.TREND_LAYOUT),
+    })
+    return read_published(spark, root, "monthly_mart").select(*marts.MONTHLY_COLUMNS)
+
+
+def rebuild_all_layers(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Rebuild every layer into a new run location; list each published mart with its row count."""
+    raw = _raw(spark, data_dir)
+    root = work_root(spark, "layers")
+    done = refresh.rebuild_all_layers(spark, raw, root, run_id or new_run_id())
+    parts = [read_published(spark, done["published"], name).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("layer"), "rows")
+             for name in ("monthly_mart", "weekly_mart", "trend_mart")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+LATE_REFRESH_COLUMNS = ["year", "period", "channel", "pcode", "country_id", "sta", "std", "stm",
+                        "avg13sta", "avg5sta", "avg5stm", "fdis_upd"]
+
+
+def late_row_refresh(spark: SparkSession, data_dir: str, late_weeks: int = 8) -> DataFrame:
+    """Publish the monthly mart as of ``late_weeks`` before the newest feed row, then refresh it.
+
+    The refresh recomputes only the periods touched by rows loaded after
+    that point and replaces only their partitions; the result equals the
+    mart built from scratch on all rows.
+    """
+    raw = _raw(spark, data_dir)
+    root = f"{work_root(spark, 'late_refresh')}/run={new_run_id()}"
+    newest = raw.warehouse_flows.select("loaded_at").unionByName(raw.sellout_feed.select("loaded_at")).agg(
+        F.max("loaded_at").alias("m")).select(F.expr(f"m - INTERVAL {int(late_weeks) * 7} DAYS").alias("c")).first()["c"]
+    refresh.initial_build(spark, raw, root, newest)
+    return refresh.refresh_late_rows(spark, raw, root).select(*LATE_REFRESH_COLUMNS)
+
+
+def sellout_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sell-out feed into the staged sell-out table (exactly once) and read it back."""
+    from planlens.streaming.sellout_ingest import ingest_available
+
+    base = f"{work_root(spark, 'sellout_stream')}/run={new_run_id()}"
+    # The file source watches a pattern; braces select the feed among the folder's tables.
+    source = f"{data_dir.rstrip('/')}/{{sellout_feed.parquet}}"
+    return ingest_available(spark, source, f"{base}/staged", f"{base}/checkpoint")
+
+
+def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing structural tests of the three marts, with failure counts."""
+    raw = _raw(spark, data_dir)
+    long = metrics.metric_long(raw)
+    return run_tests(spark, {
+        "monthly_mart": marts.monthly_mart(long, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
+        "weekly_mart": marts.weekly_mart(long, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
+        "trend_mart": trend.trend_mart(raw),
+    })
+
+
+# --- audits --------------------------------------------------------------
+
+def channel_exclusivity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouses and distributors in both GT and MT (they double count ALL)."""
+    raw = _raw(spark, data_dir)
+    return audits.audit_channel_exclusivity(raw.warehouse_links, raw.distributors)
+
+
+def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products without a country id."""
+    return audits.audit_not_null(_raw(spark, data_dir).products, "ct_id")
+
+
+def audit_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distributor channel labels other than GT, MT and OT."""
+    return audits.audit_accepted_values(_raw(spark, data_dir).distributors, "sls_div", ["GT", "MT", "OT"])
+
+
+def audit_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes listed more than once."""
+    return audits.audit_unique_combination(_raw(spark, data_dir).products, ["pcode"])
+
+
+def audit_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock snapshots with negative stock."""
+    return audits.audit_accepted_range(_raw(spark, data_dir).stock_snapshots, "qty", min_value=0)
+
+
+def audit_at_least_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan types whose processing flag is never set."""
+    return audits.audit_at_least_one(_raw(spark, data_dir).plan_lines, "flag_proc", ["plan"])
+
+
+def audit_cardinality_equality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes whose assortment and master row counts differ."""
+    raw = _raw(spark, data_dir)
+    return audits.audit_cardinality_equality(raw.assortment, "pcode", raw.products, "pcode")
+
+
+def audit_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the sell-out feed against the warehouse flows."""
+    raw = _raw(spark, data_dir)
+    return audits.audit_equal_rowcount(raw.sellout_feed, raw.warehouse_flows)
+
+
+def audit_fewer_rows_than(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the assortment has fewer rows than the product master."""
+    raw = _raw(spark, data_dir)
+    return audits.audit_fewer_rows_than(raw.assortment, raw.products)
+
+
+def audit_equality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product master against staged products (rows dropped by staging)."""
+    raw = _raw(spark, data_dir)
+    return audits.audit_equality(raw.products, staging.stage_products(raw.products))
+
+
+def audit_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan lines with a negative quantity."""
+    return audits.audit_expression(_raw(spark, data_dir).plan_lines, "qty >= 0")
+
+
+def audit_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, event-to-next-event ranges that are empty or open."""
+    events = _raw(spark, data_dir).events
+    ranges = neighbours.neighbour_value(
+        events, ["user_id"], [F.col("ts")], "ts", F.date_trunc("day", F.col("ts")), "next_ts"
+    )
+    return audits.audit_exclusive_ranges(ranges, "ts", "next_ts", ["user_id"])
+
+
+def audit_not_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forbidden plan site labels (OT, gt) in use."""
+    return audits.audit_not_accepted_values(_raw(spark, data_dir).plan_lines, "site_id", ["OT", "gt"])
+
+
+def audit_not_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands whose products all share one country."""
+    return audits.audit_not_constant(_raw(spark, data_dir).products, "ct_id", ["brand_id"])
+
+
+def audit_not_empty_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse links with a blank warehouse id."""
+    return audits.audit_not_empty_string(_raw(spark, data_dir).warehouse_links, "wh_id")
+
+
+def audit_not_null_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands where fewer than 99% of products carry a country."""
+    return audits.audit_not_null_proportion(_raw(spark, data_dir).products, "ct_id", 0.99, by=["brand_id"])
+
+
+def audit_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sell-out feeds silent for more than 7 days before the newest arrival."""
+    return audits.audit_recency(_raw(spark, data_dir).sellout_feed, "loaded_at", "day", 7, ["feed"])
+
+
+def audit_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan lines whose product code is not in the product master."""
+    raw = _raw(spark, data_dir)
+    return audits.audit_relationships(raw.plan_lines, "pcode", raw.products, "pcode")
+
+
+def audit_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar weeks that do not follow the previous week of their year."""
+    cal = _raw(spark, data_dir).fiscal_weeks.select("year", "period", "week").distinct()
+    return audits.audit_sequential_values(cal.select("year", "week"), "week", 1, ["year"])
+
+
+# --- table utilities -----------------------------------------------------
+
+def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sell-out feed with re-sent lines collapsed to their newest arrival."""
+    return tables.deduplicate(_raw(spark, data_dir).sellout_feed, ["line_id"], "loaded_at")
+
+
+def union_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sell-out feed and warehouse flows stacked by column name."""
+    raw = _raw(spark, data_dir)
+    return tables.union_tables([raw.sellout_feed, raw.warehouse_flows], ["sellout_feed", "warehouse_flows"])
+
+
+def union_by_pattern(spark: SparkSession, data_dir: str, pattern: str = "%plan%") -> DataFrame:
+    """Every table of the folder whose name matches ``pattern``, stacked."""
+    raw = _raw(spark, data_dir)
+    names = list_parquet_tables(spark, data_dir)
+    return tables.union_by_pattern({n: raw.table(n) for n in names}, pattern=pattern)
+
+
+def pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan line counts per upload period and plan type."""
+    return tables.pivot_table(
+        _raw(spark, data_dir).plan_lines, ["year_upload", "period_upload"], "plan",
+        ["salfo", "fdos_d2", "fdis_marketing", "fdis_confirm", "mps", "fdis_export"],
+    ).select("year_upload", "period_upload", *[
+        F.col(c).cast("bigint").alias(c)
+        for c in ["salfo", "fdos_d2", "fdis_marketing", "fdis_confirm", "mps", "fdis_export"]
+    ])
+
+
+def unpivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily confirmations as one row per day column."""
+    return tables.unpivot_table(
+        _raw(spark, data_dir).confirm_days, ["year_upload", "period_upload", "year", "week", "pcode"],
+        remove=["flag_proc"], cast_to="decimal(18,4)",
+    )
+
+
+def top_values(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    """The most planned product codes."""
+    return tables.top_values(_raw(spark, data_dir).plan_lines, "pcode", limit=limit)
+
+
+def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day across the sell-out feed's arrival span."""
+    feed = _raw(spark, data_dir).sellout_feed
+    bounds = feed.agg(
+        F.date_trunc("day", F.min("loaded_at")).cast("timestamp_ntz").alias("s"),
+        F.expr("date_trunc('day', max(loaded_at)) + INTERVAL 1 DAY").cast("timestamp_ntz").alias("e"),
+    ).first()
+    return tables.date_spine(spark, "day", bounds["s"], bounds["e"], column="date_day")
+
+
+def number_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integers 1 to the row count of the plan lines."""
+    return tables.number_spine(spark, _raw(spark, data_dir).plan_lines.count())
+
+
+def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse links with prefixed columns and blank ids as NULL."""
+    return tables.conform_table(_raw(spark, data_dir).warehouse_links, prefix="src_", blank_to_null=True)
+
+
+def build_key_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surrogate keys for (pcode, ct_id) with collision counts."""
+    return tables.build_key_table(_raw(spark, data_dir).products, ["pcode", "ct_id"])
+
+
+def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan line quantities in 20 buckets from 0 to 10,000."""
+    return tables.histogram(_raw(spark, data_dir).plan_lines, "qty", 0, 10000, 20)
+
+
+def url_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page counts by URL host, path and id parameter."""
+    return tables.url_breakdown(_raw(spark, data_dir).pages, "url", ["id"])

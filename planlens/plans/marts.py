@@ -28,8 +28,9 @@ WEEKLY_COLUMNS = DESCRIPTORS + _WEEKLY_BASE_NAMES + ["jml_week"] + _WEEKLY_WEEK_
 MEASURE_COLUMNS = [m for m, _, _ in MONTHLY_MEASURES]
 
 
-def _mart(expanded: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
-          fiscal_weeks: DataFrame, columns: list[str]) -> DataFrame:
+def finish_mart(expanded: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
+                fiscal_weeks: DataFrame, columns: list[str]) -> DataFrame:
+    """Add names, weeks in period and KPIs to channel-expanded measure rows."""
     dim = product_dimension(products, hierarchy_names).drop("ct_id")
     # One row per fiscal period: bounded by the calendar, safe to broadcast.
     weeks = F.broadcast(weeks_per_period(fiscal_weeks))
@@ -45,14 +46,14 @@ def _mart(expanded: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
 def monthly_mart(long: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
                  fiscal_weeks: DataFrame) -> DataFrame:
     """The monthly mart from the metric long table."""
-    return _mart(expand_channels(long, MONTHLY_MEASURES), products, hierarchy_names,
+    return finish_mart(expand_channels(long, MONTHLY_MEASURES), products, hierarchy_names,
                  fiscal_weeks, MONTHLY_COLUMNS)
 
 
 def weekly_mart(long: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
                 fiscal_weeks: DataFrame) -> DataFrame:
     """The weekly view: first-week values, with KPIs computed on them."""
-    return _mart(expand_channels(long, WEEKLY_MEASURES), products, hierarchy_names,
+    return finish_mart(expand_channels(long, WEEKLY_MEASURES), products, hierarchy_names,
                  fiscal_weeks, WEEKLY_COLUMNS)
 
 

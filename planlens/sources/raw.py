@@ -23,14 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class RawTables:
     """Lazy accessor for the raw tables of one data folder.
 
-    Each table is resolved once; every consumer still gets its own filters and
+    ``overrides`` replaces chosen tables (for example a feed cut at an
+    arrival time). Each table is resolved once; every consumer still gets its own filters and
     column choices pushed into its parquet scan by Catalyst.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
