@@ -1,10 +1,13 @@
 """Assembling metrics into report rows.
 
-Instead of pivoting thirteen metric tables into one wide table and joining
-them back together, the metric long table is exploded once into the three
-report channels and aggregated once per (period, channel, product,
-country): one shuffle of already-aggregated rows, however many measures a
-mart asks for.
+Instead of building thirteen metric tables and joining them back together,
+the anchored fact rows are aggregated once per (period, product, country)
+into per-channel measure columns (the *wide* rows): one shuffle, however
+many measures a mart asks for. The wide rows are then expanded in place
+into the GT, MT and ALL report rows, which needs no further shuffle.
+
+``expand_channels`` does the same from the metric long table, for callers
+that already hold it.
 """
 
 from __future__ import annotations
@@ -15,8 +18,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+from planlens.operators.metrics import METRICS
+
 KEY = ["year", "period", "pcode", "ct_id"]
 
+# Which anchored rows feed each field of a metric (see planlens.operators.metrics).
+_FIELD_ROWS = {
+    "total": "(family IN ('period', 'header', 'snapshot') OR (family = 'trailing' AND in_period))",
+    **{f"w{k}": f"(family IN ('period', 'first_week', 'trailing') AND wk_rank = {k})" for k in range(1, 6)},
+    "avg13": "family = 'trailing'",
+    "avg5": "(family = 'trailing' AND id <= 5)",
+}
+_DIVISOR = {"avg13": "max(n13)", "avg5": "max(n5)"}
+
+
+def _channels_of(metric: str) -> list[str | None]:
+    if not METRICS[metric].channel:
+        return [None]
+    return ["GT", "MT", "EXP"] if metric == "fdis_plan" else ["GT", "MT"]
+
+
+def _wide_name(metric: str, field: str, channel: str | None) -> str:
+    return f"{metric}__{field}__{(channel or 'any').lower()}"
+
+
+def wide_rows(anchored: DataFrame, measures: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """One row per (year, period, pcode, ct_id) with a column per measure and channel."""
+    aggs, seen = [], set()
+    for _, metric, field in measures:
+        for ch in _channels_of(metric):
+            name = _wide_name(metric, field, ch)
+            if name in seen:
+                continue
+            seen.add(name)
+            chan = "channel IS NULL" if ch is None else f"channel = '{ch}'"
+            total = f"sum(CASE WHEN metric = '{metric}' AND {chan} AND {_FIELD_ROWS[field]} THEN qty END)"
+            expr = f"CAST({total} AS DOUBLE)"
+            if field in _DIVISOR:
+                expr = f"{expr} / {_DIVISOR[field]}"
+            aggs.append(F.expr(f"{expr} AS {name}"))
+    return anchored.groupBy(
+        F.col("anchor_year").alias("year"), F.col("anchor_period").alias("period"), "pcode", "ct_id"
+    ).agg(*aggs)
+
+
+def expand_wide(wide: DataFrame, measures: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """GT, MT and ALL rows from wide rows (no shuffle); missing measures are 0.
+
+    GT and MT take their channel, ALL takes GT + MT, the export plan is added
+    to all three, channel-less measures repeat, and a product without a
+    country gets 0 everywhere.
+    """
+    cols = []
+    for out, metric, field in measures:
+        chans = _channels_of(metric)
+        if chans == [None]:
+            value = f"coalesce({_wide_name(metric, field, None)}, 0.0D)"
+        else:
+            gt = f"coalesce({_wide_name(metric, field, 'GT')}, 0.0D)"
+            mt = f"coalesce({_wide_name(metric, field, 'MT')}, 0.0D)"
+            value = f"CASE channel WHEN 'GT' THEN {gt} WHEN 'MT' THEN {mt} ELSE {gt} + {mt} END"
+            if "EXP" in chans:
+                value = f"({value}) + coalesce({_wide_name(metric, field, 'EXP')}, 0.0D)"
+        cols.append(f"CASE WHEN ct_id IS NULL THEN 0.0D ELSE {value} END AS {out}")
+    exploded = wide.selectExpr("*", "explode(array('GT', 'MT', 'ALL')) AS channel")
+    return exploded.selectExpr("year", "period", "channel", "pcode", "ct_id", *cols)
+
+
+def report_rows(anchored: DataFrame, measures: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Channel-expanded measure rows straight from anchored facts."""
+    return expand_wide(wide_rows(anchored, measures), measures)
+
 
 def activity_spine(long: DataFrame) -> DataFrame:
     """Distinct (year, period, pcode, ct_id) with activity in any metric."""

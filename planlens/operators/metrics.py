@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from planlens.config import DEFAULT_TENANT, Tenant
 from planlens.operators.dimensions import channel_distributors, warehouse_channel
-from planlens.operators.fiscal import anchors_with_previous, period_window
+from planlens.operators.fiscal import period_window
 from planlens.sources.staging import stage_assortment, stage_products, text_to_int
 
 
@@ -90,9 +90,14 @@ _FLOW_ROUTES = {
 
 _FACT_COLUMNS = [
     "metric", "family", "vintage", "check_period", "route", "site", "gate",
-    "year", "week", "year_upload", "period_upload", "fact_period", "pcode", "qty",
+    "year", "week", "year_upload", "period_upload", "fact_period", "pcode", "qty", "n",
 ]
 
+# Product listings up to this many rows are broadcast to the fact scan, so
+# the metrics need a single shuffle; beyond it facts are pre-aggregated to
+# week grain first and Spark joins them to products on its own terms.
+BROADCAST_PRODUCT_ROWS = 2_000_000
+
 
 def _case(key: str, mapping: dict[str, str]) -> str:
     """SQL ``CASE`` mapping string labels of column ``key`` to string values."""
@@ -106,6 +111,7 @@ def _std(df: DataFrame, **cols: str) -> DataFrame:
         "vintage": "false", "check_period": "false", "gate": "CAST(NULL AS STRING)",
         "year_upload": "CAST(NULL AS INT)", "period_upload": "CAST(NULL AS INT)",
         "fact_period": "CAST(NULL AS INT)", "site": "CAST(NULL AS STRING)",
+        "n": "CAST(1 AS BIGINT)",
     }
     defaults.update(cols)
     return df.selectExpr(*[f"{defaults[c]} AS {c}" if c in defaults else c for c in _FACT_COLUMNS])
@@ -290,7 +296,7 @@ def route_channels(facts: DataFrame, distributors: DataFrame, warehouse_links: D
         "left",
     )
     return joined.where("route IN ('direct', 'none') OR r_channel IS NOT NULL").selectExpr(
-        *[c for c in _FACT_COLUMNS],
+        *_FACT_COLUMNS,
         "CASE route WHEN 'direct' THEN site WHEN 'none' THEN CAST(NULL AS STRING) ELSE r_channel END AS channel",
     )
 
@@ -303,39 +309,59 @@ _WEEK_KEYS = [
 
 def pre_aggregate(routed: DataFrame) -> DataFrame:
     """Sum to week grain before joining products; keeps the row count."""
-    return routed.groupBy(*_WEEK_KEYS).agg(F.expr("sum(qty) AS qty"), F.expr("count(1) AS n"))
+    return routed.groupBy(*_WEEK_KEYS).agg(F.expr("sum(qty) AS qty"), F.expr("sum(n) AS n"))
+
 
+def products_fit_broadcast(products: DataFrame, limit: int = BROADCAST_PRODUCT_ROWS) -> bool:
+    """Whether the staged product listings are few enough to broadcast.
+
+    Counts at most ``limit + 1`` listings, reading only the code and
+    division columns.
+    """
+    listed = stage_products(products).select("pcode")
+    return listed.limit(limit + 1).count() <= limit
 
-def attach_products(weekly: DataFrame, products: DataFrame) -> DataFrame:
+
+def attach_products(facts: DataFrame, products: DataFrame, broadcast: bool = False) -> DataFrame:
     """Join products by exact code: a code listed n times counts n times.
 
     Rows gated to a country (the local and export distribution plans) keep
     only listings of that country.
     """
     prods = stage_products(products).selectExpr("pcode AS p_pcode", "ct_id")
-    joined = weekly.join(prods, F.col("pcode") == F.col("p_pcode"), "inner")
+    if broadcast:
+        prods = F.broadcast(prods)
+    joined = facts.join(prods, F.col("pcode") == F.col("p_pcode"), "inner")
     return joined.where("gate IS NULL OR ct_id = gate").drop("p_pcode")
 
 
 def window_join_side(window: DataFrame) -> DataFrame:
     """The window keyed for the single anchor join.
 
-    Week rows are keyed by the member's (year, week); one extra row per
-    anchor is keyed by its previous period, for period-grain plan headers.
-    Bounded by (long_window + 1) rows per fiscal period.
+    Week rows are keyed by the member's (year, week); each anchor's newest
+    member also yields a row keyed by the anchor's previous period, for
+    period-grain plan headers. One pass over the window; at most
+    (long_window + 1) rows per fiscal period.
     """
-    weeks = window.selectExpr(
-        "member_year AS jy", "member_week AS jw", "'week' AS jkind",
-        "anchor_year", "anchor_period", "prev_year", "prev_period",
-        "id", "in_period", "wk_rank", "n13", "n5",
+    week_key = (
+        "struct(member_year AS jy, member_week AS jw, 'week' AS jkind,"
+        " id, in_period, wk_rank, n13, n5)"
+    )
+    upload_key = (
+        "struct(prev_year AS jy, prev_period AS jw, 'upload' AS jkind,"
+        " CAST(NULL AS BIGINT) AS id, CAST(NULL AS BOOLEAN) AS in_period,"
+        " CAST(NULL AS BIGINT) AS wk_rank, CAST(NULL AS BIGINT) AS n13, CAST(NULL AS BIGINT) AS n5)"
     )
-    headers = anchors_with_previous(window).selectExpr(
-        "prev_year AS jy", "prev_period AS jw", "'upload' AS jkind",
+    keyed = window.selectExpr(
         "anchor_year", "anchor_period", "prev_year", "prev_period",
-        "CAST(NULL AS BIGINT) AS id", "CAST(NULL AS BOOLEAN) AS in_period",
-        "CAST(NULL AS BIGINT) AS wk_rank", "CAST(NULL AS BIGINT) AS n13", "CAST(NULL AS BIGINT) AS n5",
-    ).where("jy IS NOT NULL")
-    return weeks.unionByName(headers)
+        f"explode(CASE WHEN id = 1 AND prev_year IS NOT NULL THEN array({week_key}, {upload_key})"
+        f" ELSE array({week_key}) END) AS k",
+    )
+    return keyed.selectExpr(
+        "k.jy AS jy", "k.jw AS jw", "k.jkind AS jkind", "anchor_year", "anchor_period",
+        "prev_year", "prev_period", "k.id AS id", "k.in_period AS in_period", "k.wk_rank AS wk_rank",
+        "k.n13 AS n13", "k.n5 AS n5",
+    )
 
 
 # When a fact row counts for an anchor, by family (see module doc).
@@ -412,12 +438,41 @@ def metric_long(raw, metrics=ALL_METRICS, tenant: Tenant = DEFAULT_TENANT,
     unknown = wanted - set(METRICS)
     if unknown:
         raise ValueError(f"unknown metrics: {sorted(unknown)}")
+    return aggregate_metrics(anchored_facts(raw, wanted, tenant, window))
+
+
+def anchored_facts(raw, metrics=ALL_METRICS, tenant: Tenant = DEFAULT_TENANT,
+                   window: DataFrame | None = None, small_products: bool | None = None) -> DataFrame:
+    """Fact rows with channel, product country and every anchor that counts them.
+
+    With few enough product listings (checked, unless ``small_products`` is
+    given) the products are broadcast and the whole chain runs inside the
+    scan's tasks; otherwise facts are first summed to week grain, which also
+    tames hot products before the product join.
+    """
     if window is None:
         window = period_window(raw.fiscal_weeks, tenant)
-    facts = long_facts(raw, wanted, tenant)
-    routed = route_channels(facts, raw.distributors, raw.warehouse_links)
-    weekly = attach_products(pre_aggregate(routed), raw.products)
-    return aggregate_metrics(anchor_rows(weekly, window))
+    if small_products is None:
+        small_products = products_fit_broadcast(raw.products)
+    routed = route_channels(long_facts(raw, set(metrics), tenant), raw.distributors, raw.warehouse_links)
+    if small_products:
+        with_products = attach_products(routed, raw.products, broadcast=True)
+    else:
+        with_products = attach_products(pre_aggregate(routed), raw.products)
+    return anchor_rows(spread(with_products), window)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when they arrive in fewer partitions.
+
+    Large inputs are read in many splits and pass through untouched; a
+    table stored as one unsplittable file would otherwise run the window
+    fan-out and aggregation in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def metric_table(long: DataFrame, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from planlens.config import DEFAULT_TENANT
 from planlens.operators import audits, fiscal, metrics, neighbours, tables
 from planlens.operators.assembly import activity_spine as _spine
-from planlens.operators.assembly import expand_channels
+from planlens.operators.assembly import report_rows
 from planlens.operators.dimensions import product_dimension as _product_dimension
 from planlens.operators.dimensions import warehouse_channel as _warehouse_channel
 from planlens.plans import marts, refresh, reports, trend
@@ -118,13 +118,13 @@ def activity_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- marts and reports ---------------------------------------------------
 
 def build_monthly_mart(raw: RawTables) -> DataFrame:
-    long = metrics.metric_long(raw)
-    return marts.monthly_mart(long, raw.products, raw.hierarchy_names, raw.fiscal_weeks)
+    anchored = metrics.anchored_facts(raw)
+    return marts.monthly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks)
 
 
 def build_weekly_mart(raw: RawTables) -> DataFrame:
-    long = metrics.metric_long(raw)
-    return marts.weekly_mart(long, raw.products, raw.hierarchy_names, raw.fiscal_weeks)
+    anchored = metrics.anchored_facts(raw)
+    return marts.weekly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks)
 
 
 def monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +175,9 @@ def sales_cover_slice(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
                       period: int = DEFAULT_PERIOD, channel: str = DEFAULT_CHANNEL) -> DataFrame:
     """Sales, 5-week average sales and days of warehouse stock cover by brand."""
     raw = _raw(spark, data_dir)
-    long = metrics.metric_long(raw, ["sta", "stock_ibn"])
-    expanded = expand_channels(
-        long, [("sta", "sta", "total"), ("avg5sta", "sta", "avg5"), ("stock_ibn", "stock_ibn", "total")]
+    anchored = metrics.anchored_facts(raw, ["sta", "stock_ibn"])
+    expanded = report_rows(
+        anchored, [("sta", "sta", "total"), ("avg5sta", "sta", "avg5"), ("stock_ibn", "stock_ibn", "total")]
     )
     dim = _product_dimension(raw.products, raw.hierarchy_names).select("pcode", "brand_id")
     mart = expanded.join(dim, "pcode", "inner")
@@ -211,11 +211,11 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three marts to a new location, switch readers to it, read the monthly mart back."""
     raw = _raw(spark, data_dir)
     root = work_root(spark, "published")
-    long = metrics.metric_long(raw)
+    anchored = metrics.anchored_facts(raw)
     publish(spark, root, {
-        "monthly_mart": (marts.monthly_mart(long, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
+        "monthly_mart": (marts.monthly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
                          refresh.MART_LAYOUT),
-        "weekly_mart": (marts.weekly_mart(long, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
+        "weekly_mart": (marts.weekly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
                         refresh.MART_LAYOUT),
         "trend_mart": (trend.trend_mart(raw), refresh.TREND_LAYOUT),
     })
@@ -265,10 +265,10 @@ def sellout_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing structural tests of the three marts, with failure counts."""
     raw = _raw(spark, data_dir)
-    long = metrics.metric_long(raw)
+    anchored = metrics.anchored_facts(raw)
     return run_tests(spark, {
-        "monthly_mart": marts.monthly_mart(long, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
-        "weekly_mart": marts.weekly_mart(long, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
+        "monthly_mart": marts.monthly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
+        "weekly_mart": marts.weekly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
         "trend_mart": trend.trend_mart(raw),
     })
 

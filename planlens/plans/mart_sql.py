@@ -1,0 +1,148 @@
+"""DuckDB statements of the marts and reports, built from the metric statements.
+
+The marts are stated the way the report reads: the product-period keys of
+every metric, times the three channels, each measure looked up in its
+metric by key (a NULL country matches nothing, so its measures are 0),
+joined to the product dimension by code and given the KPIs.
+"""
+
+from __future__ import annotations
+
+from planlens.functions.kpis import KPI_SPECS
+from planlens.operators.assembly import MONTHLY_MEASURES, WEEKLY_MEASURES
+from planlens.operators.dimensions import PRODUCT_DIMENSION_SQL
+from planlens.operators.fiscal import WEEKS_PER_PERIOD_SQL
+from planlens.operators.metric_sql import METRIC_SQL
+from planlens.operators.metrics import METRICS
+from planlens.plans.marts import MONTHLY_COLUMNS, WEEKLY_COLUMNS
+
+# Column of each metric statement holding a (metric, field) measure.
+def _source_col(metric: str, field: str) -> str:
+    if field == "total":
+        return metric
+    if field.startswith("w"):
+        return f"{metric}_{field}"
+    return f"{field}{metric}"
+
+
+def _pivot_cte(metric: str, fields: list[str]) -> str:
+    chans = ["GT", "MT", "EXP"] if metric == "fdis_plan" else ["GT", "MT"]
+    if METRICS[metric].channel:
+        cols = ", ".join(
+            f"sum({_source_col(metric, f)}) filter (where channel = '{c}') as {metric}__{f}__{c.lower()}"
+            for f in fields for c in chans
+        )
+    else:
+        cols = ", ".join(f"sum({_source_col(metric, f)}) as {metric}__{f}__any" for f in fields)
+    return f"p_{metric} as (select year, period, pcode, ct_id, {cols} from m_{metric} group by all)"
+
+
+def _pick(metric: str, field: str) -> str:
+    if not METRICS[metric].channel:
+        return f"coalesce(p_{metric}.{metric}__{field}__any, 0)"
+    gt = f"coalesce(p_{metric}.{metric}__{field}__gt, 0)"
+    mt = f"coalesce(p_{metric}.{metric}__{field}__mt, 0)"
+    expr = f"(case ch.channel when 'GT' then {gt} when 'MT' then {mt} else {gt} + {mt} end)"
+    if metric == "fdis_plan":
+        expr = f"({expr} + coalesce(p_{metric}.{metric}__{field}__exp, 0))"
+    return expr
+
+
+def _kpis() -> str:
+    parts = []
+    for name, formula, guard in KPI_SPECS:
+        zero = " or ".join(f"{g} = 0" for g in guard)
+        parts.append(f"case when {zero} then 0.0 else {formula} end + 0.0 as {name}")
+    return ", ".join(parts)
+
+
+def _mart_sql(measures, columns) -> str:
+    fields: dict[str, list[str]] = {}
+    for _, metric, field in measures:
+        fields.setdefault(metric, [])
+        if field not in fields[metric]:
+            fields[metric].append(field)
+    ctes = [f"m_{m} as ({METRIC_SQL[m]})" for m in METRICS]
+    spine = " union ".join(f"select year, period, pcode, ct_id from m_{m}" for m in METRICS)
+    ctes.append(f"spine as ({spine})")
+    ctes += [_pivot_cte(m, f) for m, f in fields.items()]
+    joins = "\n".join(
+        f"left join p_{m} on p_{m}.year = s.year and p_{m}.period = s.period"
+        f" and p_{m}.pcode = s.pcode and p_{m}.ct_id = s.ct_id"
+        for m in fields
+    )
+    picks = ", ".join(
+        f"cast(case when s.ct_id is null then 0 else {_pick(m, f)} end as double) as {out}"
+        for out, m, f in measures
+    )
+    ctes.append(
+        "base as (select s.year, s.period, ch.channel, s.pcode, s.ct_id, "
+        f"{picks} from spine s cross join (select unnest(['GT', 'MT', 'ALL']) as channel) ch\n{joins})"
+    )
+    ctes.append(f"dim as ({PRODUCT_DIMENSION_SQL})")
+    ctes.append(f"wk as ({WEEKS_PER_PERIOD_SQL})")
+    measure_names = ", ".join(f"b.{out}" for out, _, _ in measures)
+    body = (
+        "rows as (select b.year, b.period, b.channel, b.pcode, d.pcodename, d.div_id, d.div_nm, d.brand_id,"
+        " d.brand_nm, d.subbrand_id, d.subbrand_nm, d.parent_id, d.parent_nm, b.ct_id as country_id,"
+        f" d.ct_nm as country_name, {measure_names}, cast(coalesce(wk.jml_week, 0) as bigint) as jml_week"
+        " from base b join dim d on b.pcode = d.pcode"
+        " left join wk on wk.year = b.year and wk.period = b.period)"
+    )
+    ctes.append(body)
+    return "with " + ",\n".join(ctes) + f"\nselect {', '.join(columns[:-12])}, {_kpis()} from rows"
+
+
+MONTHLY_MART_SQL = _mart_sql(MONTHLY_MEASURES, MONTHLY_COLUMNS)
+WEEKLY_MART_SQL = _mart_sql(WEEKLY_MEASURES, WEEKLY_COLUMNS)
+
+KPI_COLUMNS_SQL = (
+    "select year, period, channel, pcode, country_id, "
+    + ", ".join(name for name, _, _ in KPI_SPECS)
+    + f" from ({MONTHLY_MART_SQL})"
+)
+
+ACTIVITY_SPINE_SQL = "with " + ",\n".join(f"m_{m} as ({METRIC_SQL[m]})" for m in METRICS) + "\n" + " union ".join(
+    f"select year, period, pcode, ct_id from m_{m}" for m in METRICS
+)
+
+_MEASURE_SUMS = ", ".join(f"sum({m}) as {m}" for m, _, _ in MONTHLY_MEASURES)
+_ROLLUP_KPIS = _kpis()
+
+# The default report request of the jobs: 2025 period 6, channel ALL, by brand.
+HIERARCHY_ROLLUP_SQL = f"""
+with g as (
+  select cast(null as varchar) as ket_brand_id, brand_id as ket, {_MEASURE_SUMS},
+         cast(max(jml_week) as bigint) as jml_week
+  from ({MONTHLY_MART_SQL}) m
+  where year = 2025 and period = 6 and channel = 'ALL'
+  group by brand_id
+)
+select ket_brand_id, ket, {', '.join(m for m, _, _ in MONTHLY_MEASURES)}, jml_week, {_ROLLUP_KPIS} from g
+"""
+
+SALES_COVER_SLICE_SQL = f"""
+with m_sta as ({METRIC_SQL["sta"]}),
+m_stock_ibn as ({METRIC_SQL["stock_ibn"]}),
+spine as (select year, period, pcode, ct_id from m_sta union select year, period, pcode, ct_id from m_stock_ibn),
+p_sta as (select year, period, pcode, ct_id, sum(sta) filter (where channel in ('GT', 'MT')) as sta,
+                 sum(avg5sta) filter (where channel in ('GT', 'MT')) as avg5sta from m_sta group by all),
+p_ibn as (select year, period, pcode, ct_id, sum(stock_ibn) filter (where channel in ('GT', 'MT')) as stock_ibn
+          from m_stock_ibn group by all),
+rows as (
+  select d.brand_id,
+         case when s.ct_id is null then 0 else coalesce(a.sta, 0) end as sta,
+         case when s.ct_id is null then 0 else coalesce(a.avg5sta, 0) end as avg5sta,
+         case when s.ct_id is null then 0 else coalesce(b.stock_ibn, 0) end as stock_ibn
+  from spine s
+  left join p_sta a on a.year = s.year and a.period = s.period and a.pcode = s.pcode and a.ct_id = s.ct_id
+  left join p_ibn b on b.year = s.year and b.period = s.period and b.pcode = s.pcode and b.ct_id = s.ct_id
+  join ({PRODUCT_DIMENSION_SQL}) d on d.pcode = s.pcode
+  where s.year = 2025 and s.period = 6
+),
+g as (select brand_id, cast(sum(sta) as double) as sta, cast(sum(avg5sta) as double) as avg5sta,
+             cast(sum(stock_ibn) as double) as stock_ibn from rows group by brand_id)
+select brand_id, sta, avg5sta, stock_ibn,
+       case when stock_ibn = 0 or avg5sta = 0 then 0.0 else stock_ibn / avg5sta * 6 end + 0.0 as scd_ibn
+from g
+"""

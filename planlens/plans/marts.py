@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlens.functions.kpis import KPI_COLUMNS, with_kpis
-from planlens.operators.assembly import MONTHLY_MEASURES, WEEKLY_MEASURES, expand_channels
+from planlens.operators.assembly import MONTHLY_MEASURES, WEEKLY_MEASURES, report_rows
 from planlens.operators.dimensions import product_dimension
 from planlens.operators.fiscal import weeks_per_period
 
@@ -43,18 +43,18 @@ def finish_mart(expanded: DataFrame, products: DataFrame, hierarchy_names: DataF
     return with_kpis(rows).select(*columns)
 
 
-def monthly_mart(long: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
+def monthly_mart(anchored: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
                  fiscal_weeks: DataFrame) -> DataFrame:
-    """The monthly mart from the metric long table."""
-    return finish_mart(expand_channels(long, MONTHLY_MEASURES), products, hierarchy_names,
-                 fiscal_weeks, MONTHLY_COLUMNS)
+    """The monthly mart from anchored fact rows (see ``metrics.anchored_facts``)."""
+    return finish_mart(report_rows(anchored, MONTHLY_MEASURES), products, hierarchy_names,
+                       fiscal_weeks, MONTHLY_COLUMNS)
 
 
-def weekly_mart(long: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
+def weekly_mart(anchored: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
                 fiscal_weeks: DataFrame) -> DataFrame:
     """The weekly view: first-week values, with KPIs computed on them."""
-    return finish_mart(expand_channels(long, WEEKLY_MEASURES), products, hierarchy_names,
-                 fiscal_weeks, WEEKLY_COLUMNS)
+    return finish_mart(report_rows(anchored, WEEKLY_MEASURES), products, hierarchy_names,
+                       fiscal_weeks, WEEKLY_COLUMNS)
 
 
 def kpi_columns(mart: DataFrame) -> DataFrame:

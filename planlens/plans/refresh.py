@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from planlens.config import DEFAULT_TENANT, Tenant
 from planlens.operators import metrics
-from planlens.operators.assembly import MONTHLY_MEASURES, WEEKLY_MEASURES, expand_channels
+from planlens.operators.assembly import MONTHLY_MEASURES, WEEKLY_MEASURES, report_rows
 from planlens.operators.dimensions import product_dimension, warehouse_channel
 from planlens.operators.fiscal import period_window
 from planlens.plans import marts, trend
@@ -51,12 +51,14 @@ def rebuild_all_layers(spark: SparkSession, raw: RawTables, root: str, run_id: s
     window = _layer(spark, f"{base}/period_window", lambda: period_window(raw.fiscal_weeks, tenant))
     _layer(spark, f"{base}/product_dimension", lambda: product_dimension(raw.products, raw.hierarchy_names))
     _layer(spark, f"{base}/warehouse_channel", lambda: warehouse_channel(raw.warehouse_links, raw.distributors))
-    long = _layer(spark, f"{base}/metric_long", lambda: metrics.metric_long(raw, tenant=tenant, window=window),
-                  Layout(partition_by=("metric",)))
-    # The wide table holds every (metric, field) either mart needs, once.
+    anchored = metrics.anchored_facts(raw, tenant=tenant, window=window)
+    _layer(spark, f"{base}/metric_long", lambda: metrics.aggregate_metrics(anchored),
+           Layout(partition_by=("metric",)))
+    # The wide table holds every (metric, field) either mart needs, once,
+    # already expanded to the report channels.
     fields = list(dict.fromkeys((m, f) for _, m, f in MONTHLY_MEASURES + WEEKLY_MEASURES))
     wide = _layer(spark, f"{base}/wide",
-                  lambda: expand_channels(long, [(f"{m}__{f}", m, f) for m, f in fields]),
+                  lambda: report_rows(anchored, [(f"{m}__{f}", m, f) for m, f in fields]),
                   Layout(partition_by=("year", "period"), spread_by=("pcode",)))
 
     def mart_from_wide(measures, columns):
@@ -92,8 +94,8 @@ def touched_periods(raw: RawTables, since, window: DataFrame) -> DataFrame:
 
 
 def monthly_mart_for(raw: RawTables, window: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    long = metrics.metric_long(raw, tenant=tenant, window=window)
-    return marts.monthly_mart(long, raw.products, raw.hierarchy_names, raw.fiscal_weeks)
+    anchored = metrics.anchored_facts(raw, tenant=tenant, window=window)
+    return marts.monthly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks)
 
 
 def read_watermark(spark: SparkSession, root: str):
