@@ -10,6 +10,7 @@ from planlens.operators.audit_sql import AUDIT_SQL
 from planlens.operators.dimensions import PRODUCT_DIMENSION_SQL, WAREHOUSE_CHANNEL_SQL
 from planlens.operators.fiscal import PERIOD_WINDOW_SQL, PREVIOUS_PERIOD_SQL, WEEKS_PER_PERIOD_SQL
 from planlens.operators.metric_sql import METRIC_SQL
+from planlens.operators.table_sql import TABLE_SQL
 from planlens.plans import mart_sql, trend_sql
 from planlens.sources.staging_sql import STAGING_SQL
 
@@ -36,4 +37,5 @@ REFERENCE_SQL: dict[str, str] = {
     "publish_marts": mart_sql.MONTHLY_MART_SQL,
     **STAGING_SQL,
     **AUDIT_SQL,
+    **TABLE_SQL,
 }
