@@ -46,12 +46,19 @@ def write_table(df: DataFrame, path: str, layout: Layout, mode: str = "errorifex
 
 def publish(spark: SparkSession, root: str, tables: Mapping[str, tuple[DataFrame, Layout]],
             run_id: str | None = None) -> str:
-    """Write every table under a new run location, then switch readers to it."""
+    """Write every table under the run's own location, then switch readers to it.
+
+    Passing the ``run_id`` of a stopped run resumes it.
+    """
     run_id = run_id or new_run_id()
     root = root.rstrip("/")
     locations = {}
     for name, (df, layout) in tables.items():
-        locations[name] = write_table(df, f"{root}/{name}/run={run_id}", layout)
+        path = f"{root}/{name}/run={run_id}"
+        # Resuming a stopped run: tables it finished are kept, a partial one is rewritten.
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            write_table(df, path, layout, mode="overwrite")
+        locations[name] = path
     log = spark.createDataFrame(
         [(name, loc, run_id) for name, loc in locations.items()], "name string, location string, run_id string"
     ).withColumn("published_at", F.current_timestamp())
