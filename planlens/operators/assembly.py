@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+from planlens.config import DEFAULT_TENANT, Tenant
 from planlens.operators.metrics import METRICS
 
 KEY = ["year", "period", "pcode", "ct_id"]
@@ -42,8 +43,13 @@ def _wide_name(metric: str, field: str, channel: str | None) -> str:
     return f"{metric}__{field}__{(channel or 'any').lower()}"
 
 
-def wide_rows(anchored: DataFrame, measures: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """One row per (year, period, pcode, ct_id) with a column per measure and channel."""
+def wide_rows(anchored: DataFrame, measures: Sequence[tuple[str, str, str]],
+              tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+    """One row per (year, period, pcode, ct_id) with a column per measure and channel.
+
+    Quantities arrive as integer units (``Tenant.units_sql``) and become
+    doubles only after the sum.
+    """
     aggs, seen = [], set()
     for _, metric, field in measures:
         for ch in _channels_of(metric):
@@ -53,7 +59,7 @@ def wide_rows(anchored: DataFrame, measures: Sequence[tuple[str, str, str]]) ->
             seen.add(name)
             chan = "channel IS NULL" if ch is None else f"channel = '{ch}'"
             total = f"sum(CASE WHEN metric = '{metric}' AND {chan} AND {_FIELD_ROWS[field]} THEN qty END)"
-            expr = f"CAST({total} AS DOUBLE)"
+            expr = tenant.units_to_double_sql(total)
             if field in _DIVISOR:
                 expr = f"{expr} / {_DIVISOR[field]}"
             aggs.append(F.expr(f"{expr} AS {name}"))
@@ -62,12 +68,13 @@ def wide_rows(anchored: DataFrame, measures: Sequence[tuple[str, str, str]]) ->
     ).agg(*aggs)
 
 
-def expand_wide(wide: DataFrame, measures: Sequence[tuple[str, str, str]]) -> DataFrame:
+def expand_wide(wide: DataFrame, measures: Sequence[tuple[str, str, str]],
+                carry: Sequence[str] = ()) -> DataFrame:
     """GT, MT and ALL rows from wide rows (no shuffle); missing measures are 0.
 
     GT and MT take their channel, ALL takes GT + MT, the export plan is added
     to all three, channel-less measures repeat, and a product without a
-    country gets 0 everywhere.
+    country gets 0 everywhere. ``carry`` names extra columns to keep.
     """
     cols = []
     for out, metric, field in measures:
@@ -82,12 +89,13 @@ def expand_wide(wide: DataFrame, measures: Sequence[tuple[str, str, str]]) -> Da
                 value = f"({value}) + coalesce({_wide_name(metric, field, 'EXP')}, 0.0D)"
         cols.append(f"CASE WHEN ct_id IS NULL THEN 0.0D ELSE {value} END AS {out}")
     exploded = wide.selectExpr("*", "explode(array('GT', 'MT', 'ALL')) AS channel")
-    return exploded.selectExpr("year", "period", "channel", "pcode", "ct_id", *cols)
+    return exploded.selectExpr("year", "period", "channel", "pcode", "ct_id", *carry, *cols)
 
 
-def report_rows(anchored: DataFrame, measures: Sequence[tuple[str, str, str]]) -> DataFrame:
+def report_rows(anchored: DataFrame, measures: Sequence[tuple[str, str, str]],
+                tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Channel-expanded measure rows straight from anchored facts."""
-    return expand_wide(wide_rows(anchored, measures), measures)
+    return expand_wide(wide_rows(anchored, measures, tenant), measures)
 
 
 def activity_spine(long: DataFrame) -> DataFrame:

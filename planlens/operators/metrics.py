@@ -23,11 +23,12 @@ aggregates once. The result is the *metric long table*: one row per
 anchor, metric, channel, product code and country, with the period total,
 week 1-5 totals and 13/5-week averages.
 
-Scale notes: pre-aggregation happens before the product join, so a hot
-product (a large share of all fact rows) reaches that join as a few rows
-per week and channel, not as its raw lines; the window has a proven bound
-(at most 13 rows per fiscal period) and is broadcast; every other join is
-left to Spark's size-based choice and AQE.
+Scale notes: pre-aggregation happens before the product join and before
+the window fan-out, so a hot product (a large share of all fact rows)
+reaches them as a few rows per week and channel, not as its raw lines, and
+the 13-fold copy to trailing anchors works on week totals; the window has
+a proven bound (at most 13 rows per fiscal period) and is broadcast; every
+other join is left to Spark's size-based choice and AQE.
 """
 
 from __future__ import annotations
@@ -93,9 +94,9 @@ _FACT_COLUMNS = [
     "year", "week", "year_upload", "period_upload", "fact_period", "pcode", "qty", "n",
 ]
 
-# Product listings up to this many rows are broadcast to the fact scan, so
-# the metrics need a single shuffle; beyond it facts are pre-aggregated to
-# week grain first and Spark joins them to products on its own terms.
+# Product listings up to this many rows (code and country only, a few tens
+# of MB) are broadcast to the week-grain facts; beyond it Spark joins them
+# on its own terms.
 BROADCAST_PRODUCT_ROWS = 2_000_000
 
 
@@ -118,7 +119,8 @@ def _std(df: DataFrame, **cols: str) -> DataFrame:
 
 
 def _qty(col: str, tenant: Tenant) -> str:
-    return f"CAST({col} AS {tenant.quantity_type})"
+    """A quantity column as exact integer units (see ``Tenant.units_sql``)."""
+    return tenant.units_sql(col)
 
 
 def _in(values) -> str:
@@ -174,7 +176,7 @@ def order_facts(order_plans: DataFrame, metrics: set[str], tenant: Tenant) -> Da
 def confirmation_facts(confirm_days: DataFrame, metrics: set[str], tenant: Tenant) -> DataFrame | None:
     if "fdis_conf_upd" not in metrics:
         return None
-    day_sum = " + ".join(f"coalesce({_qty(f'day{n}', tenant)}, 0)" for n in range(1, 7))
+    day_sum = " + ".join(f"coalesce({_qty(f'day{n}', tenant)}, 0L)" for n in range(1, 7))
     return _std(
         confirm_days.where("flag_proc = 1"),
         metric="'fdis_conf_upd'",
@@ -183,7 +185,7 @@ def confirmation_facts(confirm_days: DataFrame, metrics: set[str], tenant: Tenan
         vintage="true",
         year_upload="year_upload",
         period_upload="period_upload",
-        qty=f"CAST({day_sum} AS {tenant.quantity_type})",
+        qty=day_sum,
     )
 
 
@@ -252,20 +254,36 @@ def stock_facts(stock_snapshots: DataFrame, assortment: DataFrame, metrics: set[
     )
 
 
+# Raw fact table -> the metrics it feeds.
+FACT_TABLES = {
+    "plan_lines": ("salfo", "fdos_plan", "fdis_plan", "fdis_conf", "mps"),
+    "order_plans": ("fdos_plan", "fdos_upd"),
+    "confirm_days": ("fdis_conf_upd",),
+    "warehouse_flows": ("sta", "std", "fdis_upd"),
+    "sellout_feed": ("stm",),
+    "stock_snapshots": ("stock_dist", "stock_ibn"),
+}
+
+
+def fact_tables(metrics) -> list[str]:
+    """The raw fact tables that feed ``metrics``."""
+    return [t for t, feeds in FACT_TABLES.items() if set(metrics) & set(feeds)]
+
+
 def long_facts(raw, metrics: set[str], tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Stack the fact tables needed for ``metrics`` into the common long shape.
 
     Each raw table is scanned once, whatever number of metrics it feeds.
     """
-    builders = [
-        (("salfo", "fdos_plan", "fdis_plan", "fdis_conf", "mps"), lambda: plan_facts(raw.plan_lines, metrics, tenant)),
-        (("fdos_plan", "fdos_upd"), lambda: order_facts(raw.order_plans, metrics, tenant)),
-        (("fdis_conf_upd",), lambda: confirmation_facts(raw.confirm_days, metrics, tenant)),
-        (("sta", "std", "fdis_upd"), lambda: flow_facts(raw.warehouse_flows, metrics, tenant)),
-        (("stm",), lambda: sellout_facts(raw.sellout_feed, metrics, tenant)),
-        (("stock_dist", "stock_ibn"), lambda: stock_facts(raw.stock_snapshots, raw.assortment, metrics, tenant)),
-    ]
-    parts = [build() for feeds, build in builders if metrics & set(feeds)]
+    builders = {
+        "plan_lines": lambda: plan_facts(raw.plan_lines, metrics, tenant),
+        "order_plans": lambda: order_facts(raw.order_plans, metrics, tenant),
+        "confirm_days": lambda: confirmation_facts(raw.confirm_days, metrics, tenant),
+        "warehouse_flows": lambda: flow_facts(raw.warehouse_flows, metrics, tenant),
+        "sellout_feed": lambda: sellout_facts(raw.sellout_feed, metrics, tenant),
+        "stock_snapshots": lambda: stock_facts(raw.stock_snapshots, raw.assortment, metrics, tenant),
+    }
+    parts = [builders[t]() for t in fact_tables(metrics)]
     parts = [p for p in parts if p is not None]
     out = parts[0]
     for p in parts[1:]:
@@ -393,25 +411,23 @@ def anchor_rows(facts: DataFrame, window: DataFrame) -> DataFrame:
     return keyed.join(side, cond, "inner")
 
 
-def _measure(cond: str, name: str) -> Column:
+def _measure(cond: str, name: str, tenant: Tenant) -> Column:
     """Sum of qty over matching rows; 0 with no such row, NULL if all are NULL."""
-    return F.expr(
-        f"CAST(CASE WHEN sum(CASE WHEN {cond} THEN n END) > 0"
-        f" THEN sum(CASE WHEN {cond} THEN qty END) ELSE 0 END AS DOUBLE) AS {name}"
-    )
+    total = tenant.units_to_double_sql(f"sum(CASE WHEN {cond} THEN qty END)")
+    return F.expr(f"CASE WHEN sum(CASE WHEN {cond} THEN n END) > 0 THEN {total} ELSE 0.0D END AS {name}")
 
 
 _IN_TOTAL = "(family IN ('period', 'header', 'snapshot') OR (family = 'trailing' AND in_period))"
 _WEEK_FAMILY = "family IN ('period', 'first_week', 'trailing')"
 
 
-def aggregate_metrics(anchored: DataFrame) -> DataFrame:
+def aggregate_metrics(anchored: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """One row per anchor, metric, channel, product code and country."""
-    aggs = [_measure(_IN_TOTAL, "total")]
-    aggs += [_measure(f"{_WEEK_FAMILY} AND wk_rank = {k}", f"w{k}") for k in range(1, 6)]
+    aggs = [_measure(_IN_TOTAL, "total", tenant)]
+    aggs += [_measure(f"{_WEEK_FAMILY} AND wk_rank = {k}", f"w{k}", tenant) for k in range(1, 6)]
     aggs += [
-        _measure("family = 'trailing'", "s13"),
-        _measure("family = 'trailing' AND id <= 5", "s5"),
+        _measure("family = 'trailing'", "s13", tenant),
+        _measure("family = 'trailing' AND id <= 5", "s5", tenant),
         F.expr("max(n13) AS n13"),
         F.expr("max(n5) AS n5"),
     ]
@@ -438,41 +454,26 @@ def metric_long(raw, metrics=ALL_METRICS, tenant: Tenant = DEFAULT_TENANT,
     unknown = wanted - set(METRICS)
     if unknown:
         raise ValueError(f"unknown metrics: {sorted(unknown)}")
-    return aggregate_metrics(anchored_facts(raw, wanted, tenant, window))
+    return aggregate_metrics(anchored_facts(raw, wanted, tenant, window), tenant)
 
 
 def anchored_facts(raw, metrics=ALL_METRICS, tenant: Tenant = DEFAULT_TENANT,
                    window: DataFrame | None = None, small_products: bool | None = None) -> DataFrame:
     """Fact rows with channel, product country and every anchor that counts them.
 
-    With few enough product listings (checked, unless ``small_products`` is
-    given) the products are broadcast and the whole chain runs inside the
-    scan's tasks; otherwise facts are first summed to week grain, which also
-    tames hot products before the product join.
+    Facts are first summed to week grain (combined map-side, so a hot
+    product or site leaves each scan task as a few rows per week), then
+    joined to products and copied to their anchors. The product listing is
+    broadcast when a bounded count says it is small enough (checked, unless
+    ``small_products`` is given); otherwise Spark picks the join.
     """
     if window is None:
         window = period_window(raw.fiscal_weeks, tenant)
     if small_products is None:
         small_products = products_fit_broadcast(raw.products)
     routed = route_channels(long_facts(raw, set(metrics), tenant), raw.distributors, raw.warehouse_links)
-    if small_products:
-        with_products = attach_products(routed, raw.products, broadcast=True)
-    else:
-        with_products = attach_products(pre_aggregate(routed), raw.products)
-    return anchor_rows(spread(with_products), window)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over the cluster's cores when they arrive in fewer partitions.
-
-    Large inputs are read in many splits and pass through untouched; a
-    table stored as one unsplittable file would otherwise run the window
-    fan-out and aggregation in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    weekly = attach_products(pre_aggregate(routed), raw.products, broadcast=small_products)
+    return anchor_rows(weekly, window)
 
 
 def metric_table(long: DataFrame, name: str) -> DataFrame:

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planlens.config import DEFAULT_TENANT, Tenant
 from planlens.functions.kpis import KPI_COLUMNS, with_kpis
-from planlens.operators.assembly import MONTHLY_MEASURES, WEEKLY_MEASURES, report_rows
+from planlens.operators.assembly import MONTHLY_MEASURES, WEEKLY_MEASURES, expand_wide, wide_rows
 from planlens.operators.dimensions import product_dimension
 from planlens.operators.fiscal import weeks_per_period
 
@@ -28,33 +29,53 @@ WEEKLY_COLUMNS = DESCRIPTORS + _WEEKLY_BASE_NAMES + ["jml_week"] + _WEEKLY_WEEK_
 MEASURE_COLUMNS = [m for m, _, _ in MONTHLY_MEASURES]
 
 
-def finish_mart(expanded: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
-                fiscal_weeks: DataFrame, columns: list[str]) -> DataFrame:
-    """Add names, weeks in period and KPIs to channel-expanded measure rows."""
-    dim = product_dimension(products, hierarchy_names).drop("ct_id")
+def name_rows(rows: DataFrame, products: DataFrame, hierarchy_names: DataFrame) -> DataFrame:
+    """Join hierarchy ids and names by product code (a code listed twice gives two rows)."""
+    dim = product_dimension(products, hierarchy_names).drop("ct_id").withColumnRenamed("ct_nm", "country_name")
+    return rows.withColumnRenamed("ct_id", "country_id").join(dim, "pcode", "inner")
+
+
+def complete_mart(named: DataFrame, fiscal_weeks: DataFrame, columns: list[str]) -> DataFrame:
+    """Add weeks in period and KPIs to named, channel-expanded measure rows."""
     # One row per fiscal period: bounded by the calendar, safe to broadcast.
     weeks = F.broadcast(weeks_per_period(fiscal_weeks))
-    rows = (
-        expanded.withColumnRenamed("ct_id", "country_id")
-        .join(dim.withColumnRenamed("ct_nm", "country_name"), "pcode", "inner")
-        .join(weeks, ["year", "period"], "left")
-        .withColumn("jml_week", F.coalesce(F.col("jml_week"), F.lit(0)).cast("bigint"))
-    )
+    rows = named.join(weeks, ["year", "period"], "left").withColumn(
+        "jml_week", F.coalesce(F.col("jml_week"), F.lit(0)).cast("bigint"))
     return with_kpis(rows).select(*columns)
 
 
+def finish_mart(expanded: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
+                fiscal_weeks: DataFrame, columns: list[str]) -> DataFrame:
+    """Add names, weeks in period and KPIs to channel-expanded measure rows."""
+    return complete_mart(name_rows(expanded, products, hierarchy_names), fiscal_weeks, columns)
+
+
+def build_mart(anchored: DataFrame, measures, products: DataFrame, hierarchy_names: DataFrame,
+               fiscal_weeks: DataFrame, columns: list[str], tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+    """A mart from anchored fact rows.
+
+    Names are joined to the wide rows (one per period, product and country)
+    before they are expanded to the three report channels, so the name join
+    moves a third of the mart's rows.
+    """
+    named = name_rows(wide_rows(anchored, measures, tenant), products, hierarchy_names)
+    carry = [c for c in DESCRIPTORS if c not in ("year", "period", "channel", "pcode", "country_id")]
+    expanded = expand_wide(named.withColumnRenamed("country_id", "ct_id"), measures, carry)
+    return complete_mart(expanded.withColumnRenamed("ct_id", "country_id"), fiscal_weeks, columns)
+
+
 def monthly_mart(anchored: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
-                 fiscal_weeks: DataFrame) -> DataFrame:
+                 fiscal_weeks: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """The monthly mart from anchored fact rows (see ``metrics.anchored_facts``)."""
-    return finish_mart(report_rows(anchored, MONTHLY_MEASURES), products, hierarchy_names,
-                       fiscal_weeks, MONTHLY_COLUMNS)
+    return build_mart(anchored, MONTHLY_MEASURES, products, hierarchy_names, fiscal_weeks,
+                      MONTHLY_COLUMNS, tenant)
 
 
 def weekly_mart(anchored: DataFrame, products: DataFrame, hierarchy_names: DataFrame,
-                fiscal_weeks: DataFrame) -> DataFrame:
+                fiscal_weeks: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """The weekly view: first-week values, with KPIs computed on them."""
-    return finish_mart(report_rows(anchored, WEEKLY_MEASURES), products, hierarchy_names,
-                       fiscal_weeks, WEEKLY_COLUMNS)
+    return build_mart(anchored, WEEKLY_MEASURES, products, hierarchy_names, fiscal_weeks,
+                      WEEKLY_COLUMNS, tenant)
 
 
 def kpi_columns(mart: DataFrame) -> DataFrame:

@@ -52,13 +52,13 @@ def rebuild_all_layers(spark: SparkSession, raw: RawTables, root: str, run_id: s
     _layer(spark, f"{base}/product_dimension", lambda: product_dimension(raw.products, raw.hierarchy_names))
     _layer(spark, f"{base}/warehouse_channel", lambda: warehouse_channel(raw.warehouse_links, raw.distributors))
     anchored = metrics.anchored_facts(raw, tenant=tenant, window=window)
-    _layer(spark, f"{base}/metric_long", lambda: metrics.aggregate_metrics(anchored),
+    _layer(spark, f"{base}/metric_long", lambda: metrics.aggregate_metrics(anchored, tenant),
            Layout(partition_by=("metric",)))
     # The wide table holds every (metric, field) either mart needs, once,
     # already expanded to the report channels.
     fields = list(dict.fromkeys((m, f) for _, m, f in MONTHLY_MEASURES + WEEKLY_MEASURES))
     wide = _layer(spark, f"{base}/wide",
-                  lambda: report_rows(anchored, [(f"{m}__{f}", m, f) for m, f in fields]),
+                  lambda: report_rows(anchored, [(f"{m}__{f}", m, f) for m, f in fields], tenant),
                   Layout(partition_by=("year", "period"), spread_by=("pcode",)))
 
     def mart_from_wide(measures, columns):
@@ -95,7 +95,7 @@ def touched_periods(raw: RawTables, since, window: DataFrame) -> DataFrame:
 
 def monthly_mart_for(raw: RawTables, window: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     anchored = metrics.anchored_facts(raw, tenant=tenant, window=window)
-    return marts.monthly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks)
+    return marts.monthly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks, tenant)
 
 
 def read_watermark(spark: SparkSession, root: str):
