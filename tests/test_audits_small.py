@@ -158,5 +158,18 @@ def test_conform_and_top_values(spark):
     assert renamed.columns == ["p_Id", "warehouse"]
     top = tables.top_values(df, "Id", limit=1).collect()
     assert [(r.rank, r.value, r.n) for r in top] == [(1, "a", 2)]
-    full = tables.top_values(df, "Id").collect()
+    full = sorted(tables.top_values(df, "Id").collect(), key=lambda r: r.rank)
     assert [(r.rank, r.value) for r in full] == [(1, "a"), (2, "b")]
+
+
+def test_top_values_unlimited_matches_brute_force(spark):
+    # Many values spread over many partitions, with tied counts and a NULL value.
+    rows = [(f"v{i % 97:03d}",) for i in range(3000)] + [(None,)] * 31 + [("w",)] * 31
+    df = spark.createDataFrame(rows, "v string").repartition(7)
+    got = [(r.rank, r.value, r.n) for r in tables.top_values(df, "v").collect()]
+    counts = {}
+    for (v,) in rows:
+        counts[v] = counts.get(v, 0) + 1
+    order = sorted(counts, key=lambda v: (-counts[v], v is None, v or ""))
+    want = [(i + 1, v, counts[v]) for i, v in enumerate(order)]
+    assert sorted(got) == want
