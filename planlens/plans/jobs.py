@@ -128,8 +128,14 @@ def build_weekly_mart(raw: RawTables) -> DataFrame:
 
 
 def monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly plan-versus-actual mart."""
-    return build_monthly_mart(_raw(spark, data_dir))
+    """The monthly plan-versus-actual mart, published and read back.
+
+    The mart is written to a new location, partitioned by (year, period);
+    readers switch to it only once the write has succeeded.
+    """
+    root = work_root(spark, "published")
+    publish(spark, root, {"monthly_mart": (build_monthly_mart(_raw(spark, data_dir)), refresh.MART_LAYOUT)})
+    return read_published(spark, root, "monthly_mart").select(*marts.MONTHLY_COLUMNS)
 
 
 def weekly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,22 +145,30 @@ def weekly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve KPIs of every monthly mart row."""
-    return marts.kpi_columns(monthly_mart(spark, data_dir))
+    return marts.kpi_columns(build_monthly_mart(_raw(spark, data_dir)))
 
 
-def _trend(metric: str | None):
+def _trend(metric: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        chosen = trend.TREND_METRICS if metric is None else (metric,)
-        return trend.trend_mart(_raw(spark, data_dir), chosen, DEFAULT_TENANT)
+        return trend.trend_mart(_raw(spark, data_dir), (metric,), DEFAULT_TENANT)
 
-    job.__name__ = "trend_mart" if metric is None else f"trend_{metric.lower()}"
-    job.__doc__ = "Every plan submission per target period, submit period, channel and product" + (
-        "" if metric is None else f", for {metric}"
-    ) + "."
+    job.__name__ = f"trend_{metric.lower()}"
+    job.__doc__ = f"Every {metric} plan submission per target period, submit period, channel and product."
     return job
 
 
-trend_mart = _trend(None)
+def trend_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plan submission of the five plan types, published and read back.
+
+    The mart is written to a new location, partitioned by (metric, channel);
+    readers switch to it only once the write has succeeded.
+    """
+    root = work_root(spark, "published")
+    rows = trend.trend_mart(_raw(spark, data_dir), trend.TREND_METRICS, DEFAULT_TENANT)
+    publish(spark, root, {"trend_mart": (rows, refresh.TREND_LAYOUT)})
+    return read_published(spark, root, "trend_mart").select(*trend.TREND_COLUMNS)
+
+
 trend_salfo = _trend("SALFO")
 trend_fdos = _trend("FDOS")
 trend_fdis = _trend("FDIS")

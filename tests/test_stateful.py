@@ -25,6 +25,18 @@ def test_publish_round_trip_and_pruning(spark, sf01):
     assert one.count() > 0
 
 
+def test_mart_jobs_publish_partitioned_marts(spark, sf001):
+    root = os.path.join(spark.sparkContext.getCheckpointDir(), "planlens", "published").replace("file:", "")
+    monthly = jobs.monthly_mart(spark, sf001)
+    location = published_location(spark, root, "monthly_mart").replace("file:", "")
+    assert any(d.startswith("year=") for d in os.listdir(location))
+    assert monthly.count() == spark.read.parquet(location).count() > 0
+    trend_rows = jobs.trend_mart(spark, sf001)
+    location = published_location(spark, root, "trend_mart").replace("file:", "")
+    assert any(d.startswith("metric=") for d in os.listdir(location))
+    assert {r.metric for r in trend_rows.select("metric").distinct().collect()} <= set(jobs.trend.TREND_METRICS)
+
+
 def test_publication_switches_only_after_all_writes(spark):
     root = tempfile.mkdtemp(prefix="pub-")
     first = spark.range(3).withColumn("k", F.lit(1))
