@@ -62,7 +62,7 @@ def _plan_rows(plan_lines: DataFrame, metrics: set[str], distributors: DataFrame
         F.when(plan == "fdis_marketing", F.col("site_id")).alias("channel"),
         F.when(plan == "salfo", F.col("site_id")).alias("distributor_id"),
         "year", "week", "year_upload", "period_upload", "pcode",
-        F.col("qty").cast(tenant.quantity_type).alias("qty"),
+        F.expr(tenant.units_sql("qty")).alias("qty"),
     )
     if "SALFO" in metrics:
         # Forecast lines take every GT/MT listing of their distributor; lines
@@ -98,7 +98,7 @@ def _header_rows(order_plans: DataFrame, distributors: DataFrame, tenant: Tenant
         F.col("year_upload").alias("submit_year"),
         F.col("period_upload").alias("submit_period"),
         "pcode",
-        F.col("qty").cast(tenant.quantity_type).alias("qty"),
+        F.expr(tenant.units_sql("qty")).alias("qty"),
     )
 
 
@@ -124,10 +124,12 @@ def trend_mart(raw, metrics: Sequence[str] = TREND_METRICS, tenant: Tenant = DEF
     mt_sum, mt_n = _side(ch == "MT")
     x_sum, x_n = _side(ch.isNull())
     keys = ["metric", "gate", "target_year", "target_period", "submit_year", "submit_period", "pcode"]
+    # Quantities are exact integer units (Tenant.units_sql) until summed.
+    unit = F.lit(float(10 ** tenant.quantity_scale))
     summed = rows.groupBy(*keys).agg(
-        F.when(gt_n > 0, gt_sum).otherwise(F.lit(0)).cast("double").alias("gt"),
-        F.when(mt_n > 0, mt_sum).otherwise(F.lit(0)).cast("double").alias("mt"),
-        F.when(x_n > 0, x_sum).otherwise(F.lit(0)).cast("double").alias("x"),
+        F.when(gt_n > 0, gt_sum.cast("double") / unit).otherwise(F.lit(0.0)).alias("gt"),
+        F.when(mt_n > 0, mt_sum.cast("double") / unit).otherwise(F.lit(0.0)).alias("mt"),
+        F.when(x_n > 0, x_sum.cast("double") / unit).otherwise(F.lit(0.0)).alias("x"),
     )
     prods = stage_products(raw.products).select(
         F.col("pcode").alias("p_pcode"), "div_id", "brand_id", "subbrand_id", "parent_id", "ct_id"
