@@ -133,11 +133,6 @@ def refresh_late_rows(spark: SparkSession, raw: RawTables, root: str, tenant: Te
         touched = touched_periods(raw, since, window)
         affected = window.join(touched, ["anchor_year", "anchor_period"], "left_semi")
         rows = monthly_mart_for(raw, affected, tenant)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            write_table(rows, path, MART_LAYOUT, mode="overwrite")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        write_table(rows, path, MART_LAYOUT, mode="overwrite", replace_partitions=True)
         write_watermark(spark, root, newest)
     return spark.read.parquet(path)

@@ -30,14 +30,21 @@ class Layout:
     spread_by: Sequence[str] = field(default_factory=tuple)
 
 
-def write_table(df: DataFrame, path: str, layout: Layout, mode: str = "errorifexists") -> str:
-    """Write ``df`` as parquet with the given layout."""
+def write_table(df: DataFrame, path: str, layout: Layout, mode: str = "errorifexists",
+                replace_partitions: bool = False) -> str:
+    """Write ``df`` as parquet with the given layout.
+
+    With ``replace_partitions`` an overwrite replaces only the partitions
+    ``df`` has rows for and keeps the others.
+    """
     out = df
     if layout.partition_by:
         out = out.repartition(*layout.partition_by, *layout.spread_by)
     if layout.sort_by or layout.partition_by:
         out = out.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
     writer = out.write.mode(mode)
+    if replace_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if layout.partition_by:
         writer = writer.partitionBy(*layout.partition_by)
     writer.parquet(path)
