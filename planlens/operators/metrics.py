@@ -395,14 +395,17 @@ _COUNTS = """(
 )"""
 
 
+# How a fact row meets the window: plan headers by upload period, the rest by week.
+_FACT_KEY = (
+    "CASE WHEN family = 'header' THEN year_upload ELSE year END AS fy",
+    "CASE WHEN family = 'header' THEN period_upload ELSE week END AS fw",
+    "CASE WHEN family = 'header' THEN 'upload' ELSE 'week' END AS fkind",
+)
+
+
 def anchor_rows(facts: DataFrame, window: DataFrame) -> DataFrame:
     """Copy each fact row to every anchor that counts it (see module doc)."""
-    keyed = facts.selectExpr(
-        "*",
-        "CASE WHEN family = 'header' THEN year_upload ELSE year END AS fy",
-        "CASE WHEN family = 'header' THEN period_upload ELSE week END AS fw",
-        "CASE WHEN family = 'header' THEN 'upload' ELSE 'week' END AS fkind",
-    )
+    keyed = facts.selectExpr("*", *_FACT_KEY)
     side = F.broadcast(window_join_side(window))
     cond = (
         (F.col("fy") == F.col("jy")) & (F.col("fw") == F.col("jw"))
@@ -458,7 +461,8 @@ def metric_long(raw, metrics=ALL_METRICS, tenant: Tenant = DEFAULT_TENANT,
 
 
 def anchored_facts(raw, metrics=ALL_METRICS, tenant: Tenant = DEFAULT_TENANT,
-                   window: DataFrame | None = None, small_products: bool | None = None) -> DataFrame:
+                   window: DataFrame | None = None, small_products: bool | None = None,
+                   prune: bool = False) -> DataFrame:
     """Fact rows with channel, product country and every anchor that counts them.
 
     Facts are first summed to week grain (combined map-side, so a hot
@@ -466,16 +470,35 @@ def anchored_facts(raw, metrics=ALL_METRICS, tenant: Tenant = DEFAULT_TENANT,
     joined to products and copied to their anchors. The product listing is
     broadcast when a bounded count says it is small enough (checked, unless
     ``small_products`` is given); otherwise Spark picks the join.
+
+    With ``prune`` (for a ``window`` cut to a few anchors, as a report
+    request does) facts outside those anchors' weeks and upload periods are
+    dropped right after the scan, before any shuffle.
     """
     if window is None:
         window = period_window(raw.fiscal_weeks, tenant)
     if small_products is None:
         small_products = products_fit_broadcast(raw.products)
-    routed = route_channels(long_facts(raw, set(metrics), tenant), raw.distributors, raw.warehouse_links)
+    facts = long_facts(raw, set(metrics), tenant)
+    if prune:
+        facts = keep_window_facts(facts, window)
+    routed = route_channels(facts, raw.distributors, raw.warehouse_links)
     weekly = attach_products(pre_aggregate(routed), raw.products, broadcast=small_products)
     return anchor_rows(weekly, window)
 
 
+def keep_window_facts(facts: DataFrame, window: DataFrame) -> DataFrame:
+    """Facts whose week (or, for plan headers, upload period) some anchor of ``window`` reads.
+
+    A semi-join against the window's distinct join keys, which the calendar
+    bounds (at most ``long_window + 1`` per anchor), so they are broadcast.
+    """
+    keys = F.broadcast(window_join_side(window).select("jy", "jw", "jkind").distinct())
+    keyed = facts.selectExpr("*", *_FACT_KEY)
+    cond = (F.col("fy") == F.col("jy")) & (F.col("fw") == F.col("jw")) & (F.col("fkind") == F.col("jkind"))
+    return keyed.join(keys, cond, "left_semi").drop("fy", "fw", "fkind")
+
+
 def metric_table(long: DataFrame, name: str) -> DataFrame:
     """One metric in its report shape, e.g. ``sta, sta_w1, avg13sta, avg5sta``."""
     spec = METRICS[name]

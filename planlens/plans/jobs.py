@@ -181,15 +181,23 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str, mart: str = "monthly_ma
                      channel: str = DEFAULT_CHANNEL, **lists) -> DataFrame:
     """A mart summed to one hierarchy level for one period and channel, KPIs recomputed."""
     raw = _raw(spark, data_dir)
-    rows = build_monthly_mart(raw) if mart == "monthly_mart" else build_weekly_mart(raw)
+    anchored = metrics.anchored_facts(raw, window=_one_period(raw, year, period), prune=True)
+    build = marts.monthly_mart if mart == "monthly_mart" else marts.weekly_mart
+    rows = build(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks)
     return reports.hierarchy_rollup(rows, level, year, period, channel, **lists)
 
 
+def _one_period(raw: RawTables, year: int, period: int) -> DataFrame:
+    """The period window cut to one anchor: a report request reads only its facts."""
+    window = fiscal.period_window(raw.fiscal_weeks, DEFAULT_TENANT)
+    return window.where((F.col("anchor_year") == year) & (F.col("anchor_period") == period))
+
+
 def sales_cover_slice(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
                       period: int = DEFAULT_PERIOD, channel: str = DEFAULT_CHANNEL) -> DataFrame:
     """Sales, 5-week average sales and days of warehouse stock cover by brand."""
     raw = _raw(spark, data_dir)
-    anchored = metrics.anchored_facts(raw, ["sta", "stock_ibn"])
+    anchored = metrics.anchored_facts(raw, ["sta", "stock_ibn"], window=_one_period(raw, year, period), prune=True)
     expanded = report_rows(
         anchored, [("sta", "sta", "total"), ("avg5sta", "sta", "avg5"), ("stock_ibn", "stock_ibn", "total")]
     )

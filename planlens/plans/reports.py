@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planlens.config import DEFAULT_TENANT, Tenant
 from planlens.functions.kpis import KPI_COLUMNS, kpi, with_kpis
 from planlens.plans.marts import MEASURE_COLUMNS
 
@@ -20,6 +21,22 @@ LEVELS = {"division": "div_id", "brand": "brand_id", "subbrand": "subbrand_id",
 ROLLUP_COLUMNS = ["ket_brand_id", "ket"] + MEASURE_COLUMNS + ["jml_week"] + KPI_COLUMNS
 
 
+def exact_sum(measure: str, tenant: Tenant = DEFAULT_TENANT) -> Column:
+    """Sum of a mart measure that does not depend on the order of rows.
+
+    Mart quantities are exact decimals of the tenant's scale held in doubles,
+    so they are summed as whole units and a group whose quantities cancel
+    gives exactly 0 (which the KPI guards test). Moving averages are not of
+    that scale and are summed as 18-place decimals. NULLs are skipped.
+    """
+    if measure.startswith("avg"):
+        total = F.sum(F.col(measure).cast("decimal(38,18)"))
+    else:
+        total = F.sum(F.round(F.col(measure) * F.lit(10 ** tenant.quantity_scale)).cast("bigint")) / F.lit(
+            float(10 ** tenant.quantity_scale))
+    return total.cast("double")
+
+
 def filter_mart(
     mart: DataFrame,
     year: int,
@@ -52,7 +69,7 @@ def hierarchy_rollup(mart: DataFrame, level: str, year: int, period: int, channe
     rows = filter_mart(mart, year, period, channel, **lists)
     ket_brand = F.col("brand_id") if level == "subbrand" else F.lit(None).cast("string")
     grouped = rows.groupBy(ket_brand.alias("ket_brand_id"), F.col(LEVELS[level]).alias("ket")).agg(
-        *[F.sum(m).alias(m) for m in MEASURE_COLUMNS],
+        *[exact_sum(m).alias(m) for m in MEASURE_COLUMNS],
         F.max("jml_week").cast("bigint").alias("jml_week"),
     )
     return with_kpis(grouped).select(*ROLLUP_COLUMNS)
@@ -62,6 +79,7 @@ def sales_cover_slice(mart: DataFrame, year: int, period: int, channel: str) ->
     """Sales, 5-week average sales and days of warehouse stock cover by brand."""
     rows = filter_mart(mart, year, period, channel)
     grouped = rows.groupBy("brand_id").agg(
-        F.sum("sta").alias("sta"), F.sum("avg5sta").alias("avg5sta"), F.sum("stock_ibn").alias("stock_ibn")
+        exact_sum("sta").alias("sta"), exact_sum("avg5sta").alias("avg5sta"),
+        exact_sum("stock_ibn").alias("stock_ibn"),
     )
     return grouped.select("brand_id", "sta", "avg5sta", "stock_ibn", kpi("scd_ibn").alias("scd_ibn"))

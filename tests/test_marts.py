@@ -48,3 +48,32 @@ def test_matches_reference(spark, sf01, name):
 @pytest.mark.parametrize("name", ["monthly_mart", "trend_mart", "hierarchy_rollup"])
 def test_matches_reference_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), CASES[name])
+
+
+@pytest.mark.parametrize("mart", ["monthly_mart", "weekly_mart"])
+@pytest.mark.parametrize("year,period", [(2023, 1), (2024, 1), (2025, 6), (2026, 12)])
+def test_rollup_of_one_period_equals_rollup_of_full_mart(spark, odd_dir, mart, year, period):
+    # The report request reads only the requested period's facts; summing the
+    # full mart must give the same rows, also at the calendar's first period
+    # and across a year end.
+    from planlens.plans import marts, reports
+    from planlens.operators import metrics
+    from planlens.sources.raw import RawTables
+
+    raw = RawTables(spark, odd_dir)
+    build = marts.monthly_mart if mart == "monthly_mart" else marts.weekly_mart
+    full = build(metrics.anchored_facts(raw), raw.products, raw.hierarchy_names, raw.fiscal_weeks)
+    for level in ("division", "subbrand"):
+        want = reports.hierarchy_rollup(full, level, year, period, "ALL")
+        got = jobs.hierarchy_rollup(spark, odd_dir, mart=mart, level=level, year=year, period=period, channel="ALL")
+        assert got.count() > 0
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    if mart != "monthly_mart":
+        return
+    # The slice reads only sales and stock, so brands the full mart holds only
+    # through plan measures are absent; those have zeros in every slice column.
+    want = reports.sales_cover_slice(full, year, period, "GT")
+    got = jobs.sales_cover_slice(spark, odd_dir, year=year, period=period, channel="GT")
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    extra = want.select(*got.columns).exceptAll(got).collect()
+    assert all(r.sta == r.avg5sta == r.stock_ibn == r.scd_ibn == 0.0 for r in extra)
