@@ -26,7 +26,7 @@ LOG = "_publications"
 class Layout:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
-    # Extra hash key so one large partition value is written by many tasks.
+    # Extra range key so one large partition value is written by many tasks.
     spread_by: Sequence[str] = field(default_factory=tuple)
 
 
@@ -39,7 +39,10 @@ def write_table(df: DataFrame, path: str, layout: Layout, mode: str = "errorifex
     """
     out = df
     if layout.partition_by:
-        out = out.repartition(*layout.partition_by, *layout.spread_by)
+        # Range partitioning gives each task a contiguous slice of the
+        # partition values: about one file per task plus one per directory,
+        # where hashing would have every task write into every directory.
+        out = out.repartitionByRange(*layout.partition_by, *layout.spread_by)
     if layout.sort_by or layout.partition_by:
         out = out.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
     writer = out.write.mode(mode)
