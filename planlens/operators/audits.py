@@ -159,14 +159,16 @@ def audit_exclusive_ranges(df: DataFrame, lower: str, upper: str, by: Sequence[s
     Within each group ranges are ordered by lower then upper, NULLs last.
     ``gaps``: ``allowed`` needs upper <= next lower, ``not_allowed`` equality,
     ``required`` upper < next lower. ``bucket`` (default: the lower bound's
-    day) splits large groups for the neighbour lookup.
+    second) splits large groups for the neighbour lookup.
     """
     rules = {"allowed": "<=", "not_allowed": "=", "required": "<"}
     if gaps not in rules:
         raise ValueError(f"gaps must be one of {sorted(rules)}")
     lo, hi = F.col(lower), F.col(upper)
     if bucket is None:
-        bucket = F.date_trunc("day", lo) if dict(df.dtypes)[lower].startswith("timestamp") else lo
+        # Second buckets: a bucket holds one group's rows of one second, and
+        # the per-group bucket summary is bounded by the time span, not the rows.
+        bucket = F.date_trunc("second", lo) if dict(df.dtypes)[lower].startswith("timestamp") else lo
     with_next = neighbour_value(df, list(by), [lo, hi], lower, bucket, "_next_lower")
     empty = (lo > hi) if zero_length else (lo >= hi)
     gap_ok = F.expr(f"`{upper}` {rules[gaps]} _next_lower")

@@ -361,7 +361,7 @@ def audit_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, event-to-next-event ranges that are empty or open."""
     events = _raw(spark, data_dir).events
     ranges = neighbours.neighbour_value(
-        events, ["user_id"], [F.col("ts")], "ts", F.date_trunc("day", F.col("ts")), "next_ts"
+        events, ["user_id"], [F.col("ts")], "ts", F.date_trunc("second", F.col("ts")), "next_ts"
     )
     return audits.audit_exclusive_ranges(ranges, "ts", "next_ts", ["user_id"])
 
