@@ -94,10 +94,11 @@ _FACT_COLUMNS = [
     "year", "week", "year_upload", "period_upload", "fact_period", "pcode", "qty", "n",
 ]
 
-# Product listings up to this many rows (code and country only, a few tens
-# of MB) are broadcast to the week-grain facts; beyond it Spark joins them
-# on its own terms.
-BROADCAST_PRODUCT_ROWS = 2_000_000
+# Product listings up to this many rows are broadcast to the week-grain
+# facts: code and country only, about 60 bytes a row in the hashed relation,
+# so at most about 30 MB per executor. Beyond it Spark joins them on its own
+# terms (the facts are already one row per product and week by then).
+BROADCAST_PRODUCT_ROWS = 500_000
 
 
 def _case(key: str, mapping: dict[str, str]) -> str:
