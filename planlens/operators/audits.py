@@ -139,10 +139,13 @@ def audit_equality(a: DataFrame, b: DataFrame, compare: Sequence[str] | None = N
             exprs.append(col.alias(c))
         return df.select(*exprs)
 
-    sa, sb = shape(a), shape(b)
-    a_minus_b = sa.subtract(sb).select(F.lit("a_minus_b").alias("which_diff"), *cols)
-    b_minus_a = sb.subtract(sa).select(F.lit("b_minus_a").alias("which_diff"), *cols)
-    return a_minus_b.unionByName(b_minus_a)
+    # One aggregation over both sides, each row tagged with its side: the
+    # same set semantics as EXCEPT (NULLs equal), but a row repeated millions
+    # of times is combined map-side instead of landing in one join task.
+    tagged = shape(a).withColumn("_in_a", F.lit(True)).unionByName(shape(b).withColumn("_in_a", F.lit(False)))
+    sides = tagged.groupBy(*cols).agg(F.max("_in_a").alias("_any_a"), F.min("_in_a").alias("_all_a"))
+    which = F.when(F.col("_all_a"), F.lit("a_minus_b")).when(~F.col("_any_a"), F.lit("b_minus_a"))
+    return sides.select(which.alias("which_diff"), *cols).where(F.col("which_diff").isNotNull())
 
 
 def audit_expression(df: DataFrame, predicate: str | Column) -> DataFrame:
@@ -224,17 +227,29 @@ def audit_recency(df: DataFrame, col: str, unit: str, n: int, by: Sequence[str]
     return checked.where(F.col("most_recent").isNull() | (F.col("most_recent") < F.col("_limit"))).drop("_limit")
 
 
+# Missing child keys up to this many are broadcast back to the child rows.
+BROADCAST_MISSING_KEYS = 1_000_000
+
+
 def audit_relationships(child: DataFrame, col: str, parent: DataFrame, field: str,
-                        from_condition: str | None = None, to_condition: str | None = None) -> DataFrame:
-    """Child rows with a non-NULL key that no parent row has (duplicates kept)."""
+                        from_condition: str | None = None, to_condition: str | None = None,
+                        broadcast_limit: int = BROADCAST_MISSING_KEYS) -> DataFrame:
+    """Child rows with a non-NULL key that no parent row has (duplicates kept).
+
+    The anti-join runs on distinct child keys (combined map-side), so a key
+    held by a large share of the child rows is one row per task there. The
+    child rows of the missing keys are then fetched with a semi-join,
+    broadcasting the missing keys when a bounded count says they are few.
+    """
     c = child.where(from_condition) if from_condition else child
     p = parent.where(to_condition) if to_condition else parent
-    keys = p.select(F.col(field).alias("_parent_key"))
-    return (
-        c.where(F.col(col).isNotNull())
-        .join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
-        .select(col)
-    )
+    rows = c.where(F.col(col).isNotNull())
+    parent_keys = p.select(F.col(field).alias("_parent_key"))
+    missing = rows.select(F.col(col).alias("_missing_key")).distinct().join(
+        parent_keys, F.col("_missing_key") == F.col("_parent_key"), "left_anti")
+    if missing.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        missing = F.broadcast(missing)
+    return rows.join(missing, F.col(col) == F.col("_missing_key"), "left_semi").select(col)
 
 
 def audit_sequential_values(df: DataFrame, col: str, step: int = 1, by: Sequence[str] = (),

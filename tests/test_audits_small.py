@@ -98,6 +98,24 @@ def test_equality_with_precision(spark):
         audits.audit_equality(a, b, compare=["id"], exclude=["x"])
 
 
+def test_equality_and_relationships_match_brute_force_with_hot_keys(spark):
+    # A hot key repeated many times on both sides, NULLs and a row on one side only.
+    a_rows = [(1, "x")] * 400 + [(2, None), (None, None), (3, "y")]
+    b_rows = [(1, "x")] * 300 + [(2, None), (4, "z"), (4, "z")]
+    a = spark.createDataFrame(a_rows, "k int, v string").repartition(5)
+    b = spark.createDataFrame(b_rows, "k int, v string").repartition(3)
+    got = [(r.which_diff, r.k, r.v) for r in audits.audit_equality(a, b).collect()]
+    want = sorted([("a_minus_b", k, v) for k, v in set(a_rows) - set(b_rows)]
+                  + [("b_minus_a", k, v) for k, v in set(b_rows) - set(a_rows)], key=str)
+    assert sorted(got, key=str) == want
+    child = spark.createDataFrame([(5,)] * 500 + [(1,), (None,), (6,), (6,)], "k int").repartition(4)
+    parent = spark.createDataFrame([(1,), (1,), (2,)], "k int")
+    want_orphans = sorted([5] * 500 + [6, 6])
+    for limit in (0, 10):
+        got = sorted(r.k for r in audits.audit_relationships(child, "k", parent, "k", broadcast_limit=limit).collect())
+        assert got == want_orphans
+
+
 def test_recency(spark):
     df = spark.createDataFrame([("GT", _ts(1)), ("GT", _ts(20)), ("MT", _ts(2)), ("OT", None)], "feed string, t timestamp_ntz")
     got = {r.feed for r in audits.audit_recency(df, "t", "day", 7, ["feed"]).collect()}
