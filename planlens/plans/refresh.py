@@ -93,8 +93,14 @@ def touched_periods(raw: RawTables, since, window: DataFrame) -> DataFrame:
     return members.select("anchor_year", "anchor_period").distinct()
 
 
-def monthly_mart_for(raw: RawTables, window: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    anchored = metrics.anchored_facts(raw, tenant=tenant, window=window)
+def monthly_mart_for(raw: RawTables, window: DataFrame, tenant: Tenant = DEFAULT_TENANT,
+                     prune: bool = False) -> DataFrame:
+    """The monthly mart for the anchors of ``window``.
+
+    With ``prune`` facts no anchor of the window reads are dropped before
+    any shuffle, so a refresh of a few periods sums only their facts.
+    """
+    anchored = metrics.anchored_facts(raw, tenant=tenant, window=window, prune=prune)
     return marts.monthly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks, tenant)
 
 
@@ -132,7 +138,7 @@ def refresh_late_rows(spark: SparkSession, raw: RawTables, root: str, tenant: Te
     if since is not None and newest is not None and newest > since:
         touched = touched_periods(raw, since, window)
         affected = window.join(touched, ["anchor_year", "anchor_period"], "left_semi")
-        rows = monthly_mart_for(raw, affected, tenant)
+        rows = monthly_mart_for(raw, affected, tenant, prune=True)
         write_table(rows, path, MART_LAYOUT, mode="overwrite", replace_partitions=True)
         write_watermark(spark, root, newest)
     return spark.read.parquet(path)
