@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from planlens.config import DEFAULT_TENANT, Tenant
 from planlens.operators import metrics
-from planlens.operators.assembly import MONTHLY_MEASURES, WEEKLY_MEASURES, report_rows
+from planlens.operators.assembly import MONTHLY_MEASURES, WEEKLY_MEASURES, expand_channels
 from planlens.operators.dimensions import product_dimension, warehouse_channel
 from planlens.operators.fiscal import period_window
 from planlens.plans import marts, trend
@@ -52,13 +52,14 @@ def rebuild_all_layers(spark: SparkSession, raw: RawTables, root: str, run_id: s
     _layer(spark, f"{base}/product_dimension", lambda: product_dimension(raw.products, raw.hierarchy_names))
     _layer(spark, f"{base}/warehouse_channel", lambda: warehouse_channel(raw.warehouse_links, raw.distributors))
     anchored = metrics.anchored_facts(raw, tenant=tenant, window=window)
-    _layer(spark, f"{base}/metric_long", lambda: metrics.aggregate_metrics(anchored, tenant),
-           Layout(partition_by=("metric",)))
+    long = _layer(spark, f"{base}/metric_long", lambda: metrics.aggregate_metrics(anchored, tenant),
+                  Layout(partition_by=("metric",)))
     # The wide table holds every (metric, field) either mart needs, once,
-    # already expanded to the report channels.
+    # already expanded to the report channels. It is built from the written
+    # metric layer, so the facts are read and aggregated once per rebuild.
     fields = list(dict.fromkeys((m, f) for _, m, f in MONTHLY_MEASURES + WEEKLY_MEASURES))
     wide = _layer(spark, f"{base}/wide",
-                  lambda: report_rows(anchored, [(f"{m}__{f}", m, f) for m, f in fields], tenant),
+                  lambda: expand_channels(long, [(f"{m}__{f}", m, f) for m, f in fields]),
                   Layout(partition_by=("year", "period"), spread_by=("pcode",)))
 
     def mart_from_wide(measures, columns):

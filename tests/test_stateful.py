@@ -6,8 +6,8 @@ import tempfile
 from compare import assert_same, duck
 from pyspark.sql import functions as F
 
-from planlens.plans import jobs, refresh
-from planlens.plans.mart_sql import MONTHLY_MART_SQL
+from planlens.plans import jobs, marts, refresh
+from planlens.plans.mart_sql import MONTHLY_MART_SQL, WEEKLY_MART_SQL
 from planlens.sources.publish import Layout, publish, published_location, read_published
 from planlens.sources.raw import RawTables
 from planlens.sources.staging_sql import SELLOUT_STREAM_INGEST_SQL
@@ -125,3 +125,8 @@ def test_rebuild_all_layers_is_resumable(spark, sf01):
     again = {r.layer: r.rows for r in jobs.rebuild_all_layers(spark, sf01, run_id="fixed").collect()}
     assert first == again
     assert first["monthly_mart"] == jobs.monthly_mart(spark, sf01).count()
+    published = os.path.join(spark.sparkContext.getCheckpointDir(), "planlens", "layers", "published")
+    rebuilt = read_published(spark, published.replace("file:", ""), "monthly_mart")
+    assert_same(rebuilt.select(*marts.MONTHLY_COLUMNS), duck(sf01), MONTHLY_MART_SQL)
+    weekly = read_published(spark, published.replace("file:", ""), "weekly_mart")
+    assert_same(weekly.select(*marts.WEEKLY_COLUMNS), duck(sf01), WEEKLY_MART_SQL)
