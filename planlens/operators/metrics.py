@@ -478,14 +478,26 @@ def anchored_facts(raw, metrics=ALL_METRICS, tenant: Tenant = DEFAULT_TENANT,
     """
     if window is None:
         window = period_window(raw.fiscal_weeks, tenant)
+    return anchor_rows(week_facts(raw, metrics, tenant, window, small_products, prune), window)
+
+
+def week_facts(raw, metrics=ALL_METRICS, tenant: Tenant = DEFAULT_TENANT,
+               window: DataFrame | None = None, small_products: bool | None = None,
+               prune: bool = False) -> DataFrame:
+    """Facts summed to week grain with channel and product country, before the window fan-out.
+
+    Jobs that build several marts materialise this once and pass it to
+    ``anchor_rows`` for each. ``window`` matters only with ``prune``.
+    """
     if small_products is None:
         small_products = products_fit_broadcast(raw.products)
     facts = long_facts(raw, set(metrics), tenant)
     if prune:
+        if window is None:
+            raise ValueError("prune needs the window to keep")
         facts = keep_window_facts(facts, window)
     routed = route_channels(facts, raw.distributors, raw.warehouse_links)
-    weekly = attach_products(pre_aggregate(routed), raw.products, broadcast=small_products)
-    return anchor_rows(weekly, window)
+    return attach_products(pre_aggregate(routed), raw.products, broadcast=small_products)
 
 
 def keep_window_facts(facts: DataFrame, window: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from planlens.operators.dimensions import product_dimension as _product_dimensio
 from planlens.operators.dimensions import warehouse_channel as _warehouse_channel
 from planlens.plans import marts, refresh, reports, trend
 from planlens.plans.mart_tests import run_tests
-from planlens.session import new_run_id, work_root
+from planlens.session import checkpoint_root, new_run_id, work_root
 from planlens.sources import staging
 from planlens.sources.publish import list_parquet_tables, publish, read_published
 from planlens.sources.raw import RawTables
@@ -229,11 +229,24 @@ def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _shared_anchored_facts(raw: RawTables) -> DataFrame:
+    """Anchored facts for jobs that build both period marts.
+
+    The week-grain facts are checkpointed once (to the shared checkpoint
+    folder), so the two marts fan out from them without reading and
+    summing the fact tables twice.
+    """
+    checkpoint_root(raw.spark)
+    window = fiscal.period_window(raw.fiscal_weeks, DEFAULT_TENANT)
+    weekly = metrics.week_facts(raw).checkpoint(eager=True)
+    return metrics.anchor_rows(weekly, window)
+
+
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three marts to a new location, switch readers to it, read the monthly mart back."""
     raw = _raw(spark, data_dir)
     root = work_root(spark, "published")
-    anchored = metrics.anchored_facts(raw)
+    anchored = _shared_anchored_facts(raw)
     publish(spark, root, {
         "monthly_mart": (marts.monthly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
                          refresh.MART_LAYOUT),
@@ -287,7 +300,7 @@ def sellout_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing structural tests of the three marts, with failure counts."""
     raw = _raw(spark, data_dir)
-    anchored = metrics.anchored_facts(raw)
+    anchored = _shared_anchored_facts(raw)
     return run_tests(spark, {
         "monthly_mart": marts.monthly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
         "weekly_mart": marts.weekly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
