@@ -47,8 +47,9 @@ def wide_rows(anchored: DataFrame, measures: Sequence[tuple[str, str, str]],
               tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """One row per (year, period, pcode, ct_id) with a column per measure and channel.
 
-    Quantities arrive as integer units (``Tenant.units_sql``) and become
-    doubles only after the sum.
+    Quantities arrive as integer units (``Tenant.units_sql``). Period and
+    week totals stay integer units (so channels add up exactly in
+    ``expand_wide``); moving averages become doubles after the sum.
     """
     aggs, seen = [], set()
     for _, metric, field in measures:
@@ -58,10 +59,9 @@ def wide_rows(anchored: DataFrame, measures: Sequence[tuple[str, str, str]],
                 continue
             seen.add(name)
             chan = "channel IS NULL" if ch is None else f"channel = '{ch}'"
-            total = f"sum(CASE WHEN metric = '{metric}' AND {chan} AND {_FIELD_ROWS[field]} THEN qty END)"
-            expr = tenant.units_to_double_sql(total)
+            expr = f"sum(CASE WHEN metric = '{metric}' AND {chan} AND {_FIELD_ROWS[field]} THEN qty END)"
             if field in _DIVISOR:
-                expr = f"{expr} / {_DIVISOR[field]}"
+                expr = f"{tenant.units_to_double_sql(expr)} / {_DIVISOR[field]}"
             aggs.append(F.expr(f"{expr} AS {name}"))
     return anchored.groupBy(
         F.col("anchor_year").alias("year"), F.col("anchor_period").alias("period"), "pcode", "ct_id"
@@ -69,24 +69,30 @@ def wide_rows(anchored: DataFrame, measures: Sequence[tuple[str, str, str]],
 
 
 def expand_wide(wide: DataFrame, measures: Sequence[tuple[str, str, str]],
-                carry: Sequence[str] = ()) -> DataFrame:
+                carry: Sequence[str] = (), tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """GT, MT and ALL rows from wide rows (no shuffle); missing measures are 0.
 
     GT and MT take their channel, ALL takes GT + MT, the export plan is added
     to all three, channel-less measures repeat, and a product without a
     country gets 0 everywhere. ``carry`` names extra columns to keep.
+    Totals are added in integer units and converted once, so channel values
+    that cancel give exactly 0.
     """
     cols = []
     for out, metric, field in measures:
         chans = _channels_of(metric)
+        units = field not in _DIVISOR
+        zero = "0L" if units else "0.0D"
         if chans == [None]:
-            value = f"coalesce({_wide_name(metric, field, None)}, 0.0D)"
+            value = f"coalesce({_wide_name(metric, field, None)}, {zero})"
         else:
-            gt = f"coalesce({_wide_name(metric, field, 'GT')}, 0.0D)"
-            mt = f"coalesce({_wide_name(metric, field, 'MT')}, 0.0D)"
+            gt = f"coalesce({_wide_name(metric, field, 'GT')}, {zero})"
+            mt = f"coalesce({_wide_name(metric, field, 'MT')}, {zero})"
             value = f"CASE channel WHEN 'GT' THEN {gt} WHEN 'MT' THEN {mt} ELSE {gt} + {mt} END"
             if "EXP" in chans:
-                value = f"({value}) + coalesce({_wide_name(metric, field, 'EXP')}, 0.0D)"
+                value = f"({value}) + coalesce({_wide_name(metric, field, 'EXP')}, {zero})"
+        if units:
+            value = tenant.units_to_double_sql(value)
         cols.append(f"CASE WHEN ct_id IS NULL THEN 0.0D ELSE {value} END AS {out}")
     exploded = wide.selectExpr("*", "explode(array('GT', 'MT', 'ALL')) AS channel")
     return exploded.selectExpr("year", "period", "channel", "pcode", "ct_id", *carry, *cols)
@@ -95,7 +101,7 @@ def expand_wide(wide: DataFrame, measures: Sequence[tuple[str, str, str]],
 def report_rows(anchored: DataFrame, measures: Sequence[tuple[str, str, str]],
                 tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Channel-expanded measure rows straight from anchored facts."""
-    return expand_wide(wide_rows(anchored, measures, tenant), measures)
+    return expand_wide(wide_rows(anchored, measures, tenant), measures, tenant=tenant)
 
 
 def activity_spine(long: DataFrame) -> DataFrame:
@@ -103,13 +109,17 @@ def activity_spine(long: DataFrame) -> DataFrame:
     return long.select(*KEY).distinct()
 
 
-def expand_channels(long: DataFrame, measures: Sequence[tuple[str, str, str]]) -> DataFrame:
+def expand_channels(long: DataFrame, measures: Sequence[tuple[str, str, str]],
+                    tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Report rows for every spine key and channel GT, MT and ALL.
 
     ``measures`` lists (output column, metric, field of the long table), for
     example ``("avg5sta", "sta", "avg5")``. A missing measure is 0, and a
     product without a country gets 0 for every measure (its key is kept).
+    Totals of the long table are exact quantities held in doubles; they are
+    added as whole units, so channel values that cancel give exactly 0.
     """
+    scale = 10 ** tenant.quantity_scale
     fields = sorted({f for _, _, f in measures})
     exploded = long.selectExpr(
         *KEY, "metric", "channel", *fields, "explode(array('GT', 'MT', 'ALL')) AS rc"
@@ -117,13 +127,15 @@ def expand_channels(long: DataFrame, measures: Sequence[tuple[str, str, str]]) -
     # Which metric rows feed which report row (see planlens.functions.channels).
     feeds = ("(channel IS NULL OR channel = 'EXP' OR channel = rc"
              " OR (rc = 'ALL' AND channel IN ('GT', 'MT')))")
-    aggs = [
-        F.expr(
-            f"CASE WHEN ct_id IS NULL THEN 0.0D ELSE coalesce(sum(CASE WHEN {feeds}"
-            f" AND metric = '{metric}' THEN {field} END), 0.0D) END AS {out}"
-        )
-        for out, metric, field in measures
-    ]
+    aggs = []
+    for out, metric, field in measures:
+        picked = f"CASE WHEN {feeds} AND metric = '{metric}' THEN {field} END"
+        if field in _DIVISOR:
+            total = f"coalesce(sum({picked}), 0.0D)"
+        else:
+            units = f"coalesce(sum(CAST(round({picked} * {scale}) AS BIGINT)), 0L)"
+            total = tenant.units_to_double_sql(units)
+        aggs.append(F.expr(f"CASE WHEN ct_id IS NULL THEN 0.0D ELSE {total} END AS {out}"))
     return exploded.groupBy("year", "period", F.col("rc").alias("channel"), "pcode", "ct_id").agg(*aggs)
 
 

@@ -60,7 +60,7 @@ def build_mart(anchored: DataFrame, measures, products: DataFrame, hierarchy_nam
     """
     named = name_rows(wide_rows(anchored, measures, tenant), products, hierarchy_names)
     carry = [c for c in DESCRIPTORS if c not in ("year", "period", "channel", "pcode", "country_id")]
-    expanded = expand_wide(named.withColumnRenamed("country_id", "ct_id"), measures, carry)
+    expanded = expand_wide(named.withColumnRenamed("country_id", "ct_id"), measures, carry, tenant)
     return complete_mart(expanded.withColumnRenamed("ct_id", "country_id"), fiscal_weeks, columns)
 
 

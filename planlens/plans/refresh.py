@@ -59,7 +59,7 @@ def rebuild_all_layers(spark: SparkSession, raw: RawTables, root: str, run_id: s
     # metric layer, so the facts are read and aggregated once per rebuild.
     fields = list(dict.fromkeys((m, f) for _, m, f in MONTHLY_MEASURES + WEEKLY_MEASURES))
     wide = _layer(spark, f"{base}/wide",
-                  lambda: expand_channels(long, [(f"{m}__{f}", m, f) for m, f in fields]),
+                  lambda: expand_channels(long, [(f"{m}__{f}", m, f) for m, f in fields], tenant),
                   Layout(partition_by=("year", "period"), spread_by=("pcode",)))
 
     def mart_from_wide(measures, columns):

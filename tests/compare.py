@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -25,37 +24,65 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, places: int):
-    if isinstance(v, Decimal):
-        v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        # Relative rounding: equal up to about `places` significant digits.
-        if v == 0:
-            return 0.0
-        mag = math.floor(math.log10(abs(v)))
-        return round(v, places - 1 - mag)
+def _exact(v):
+    """Value used to pair rows: text, integers, dates; numbers are compared apart."""
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
 
 
-def rows_of(records, columns, places: int = 9):
-    return Counter(tuple(_norm(r[c], places) for c in columns) for r in records)
+def _split(record, columns, numeric):
+    """(exact part, numeric part) of one row; ``numeric`` names the float and decimal columns."""
+    exact, numbers = [], []
+    for c in columns:
+        v = record[c]
+        if c in numeric and v is not None:
+            numbers.append(float(v))
+            exact.append("<number>")
+        else:
+            exact.append(_exact(v))
+    return tuple(exact), tuple(numbers)
+
+
+def _close(a: float, b: float, rel: float) -> bool:
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+
+
+def _group(records, columns, numeric):
+    groups: dict = {}
+    for r in records:
+        exact, numbers = _split(r, columns, numeric)
+        groups.setdefault(exact, []).append(numbers)
+    for v in groups.values():
+        v.sort()
+    return groups
 
 
 def assert_same(spark_df, con, sql: str, places: int = 9, columns=None):
-    """Both sides hold the same multiset of rows (doubles to ~places digits)."""
+    """Both sides hold the same multiset of rows.
+
+    Rows are paired on their exact columns (text, integers, dates, NULLs);
+    within a pairing, numeric columns must agree to a relative tolerance of
+    10**-places. Returns the row count.
+    """
     columns = columns or spark_df.columns
-    got = rows_of([r.asDict() for r in spark_df.select(*columns).collect()], columns, places)
+    rel = 10.0 ** -places
+    got_rows = [r.asDict() for r in spark_df.select(*columns).collect()]
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
-    want = rows_of([dict(zip(names, row)) for row in cur.fetchall()], columns, places)
-    missing = want - got
-    extra = got - want
+    want_rows = [dict(zip(names, row)) for row in cur.fetchall()]
+    numeric = {f.name for f in spark_df.schema.fields
+               if f.dataType.typeName() in ("float", "double", "decimal")}
+    got, want = _group(got_rows, columns, numeric), _group(want_rows, columns, numeric)
+    missing = [k for k in want if len(want[k]) != len(got.get(k, []))]
+    extra = [k for k in got if k not in want]
     assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra;"
-        f" e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
+        f"{len(missing)} row groups differ in count, {len(extra)} extra;"
+        f" e.g. missing {missing[:2]} extra {extra[:2]}"
     )
-    return sum(got.values())
+    for k, want_numbers in want.items():
+        for a, b in zip(want_numbers, got[k]):
+            assert all(_close(x, y, rel) for x, y in zip(a, b)), f"values differ for {k}: want {a}, got {b}"
+    return len(got_rows)
