@@ -77,3 +77,55 @@ def test_rollup_of_one_period_equals_rollup_of_full_mart(spark, odd_dir, mart, y
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     extra = want.select(*got.columns).exceptAll(got).collect()
     assert all(r.sta == r.avg5sta == r.stock_ibn == r.scd_ibn == 0.0 for r in extra)
+
+
+# Mart measure -> (metric job, its column, whether the metric has a channel).
+MART_FROM_METRICS = {
+    "salfo": ("metric_salfo", "salfo", True), "sta": ("metric_sta", "sta", True),
+    "avg13sta": ("metric_sta", "avg13sta", True), "avg5sta": ("metric_sta", "avg5sta", True),
+    "std": ("metric_std", "std", True), "avg13std": ("metric_std", "avg13std", True),
+    "avg5std": ("metric_std", "avg5std", True), "stm": ("metric_stm", "stm", True),
+    "avg13stm": ("metric_stm", "avg13stm", True), "avg5stm": ("metric_stm", "avg5stm", True),
+    "fdos_plan": ("metric_fdos_plan", "fdos_plan", True), "fdos_upd": ("metric_fdos_upd", "fdos_upd", True),
+    "fdis_plan": ("metric_fdis_plan", "fdis_plan", True), "fdis_upd": ("metric_fdis_upd", "fdis_upd", True),
+    "fdis_conf": ("metric_fdis_conf", "fdis_conf", False),
+    "fdis_conf_upd": ("metric_fdis_conf_upd", "fdis_conf_upd", False),
+    "mps": ("metric_mps", "mps", False), "stock_subdist": ("metric_stock_dist", "stock_dist", True),
+    "stock_ibn": ("metric_stock_ibn", "stock_ibn", True),
+}
+
+
+def test_monthly_mart_equals_composition_of_metric_queries(spark, odd_dir):
+    # The mart computed in one pass must equal assembling it by hand from the
+    # separate metric queries: spine of all keys, GT/MT/ALL, export added to
+    # every channel, channel-less measures repeated, NULL country gives 0,
+    # one row per product listing.
+    import math
+
+    import pandas as pd
+
+    key4 = ["year", "period", "pcode", "ct_id"]
+    tables = {j: getattr(jobs, j)(spark, odd_dir).toPandas() for j in {v[0] for v in MART_FROM_METRICS.values()}}
+    spine = pd.concat([t[key4] for t in tables.values()]).drop_duplicates()
+    parts = []
+    for ch in ("GT", "MT", "ALL"):
+        part = spine.copy()
+        part["channel"] = ch
+        for out, (job, col, has_channel) in MART_FROM_METRICS.items():
+            t = tables[job]
+            if has_channel:
+                t = t[t["channel"].isin(["GT", "MT", "EXP"] if ch == "ALL" else [ch, "EXP"])]
+            v = t.assign(v=t[col].astype(float).fillna(0.0)).groupby(key4, dropna=False)["v"].sum().rename(out)
+            part = part.merge(v, left_on=key4, right_index=True, how="left")
+            part[out] = part[out].fillna(0.0)
+            part.loc[part["ct_id"].isna(), out] = 0.0
+        parts.append(part)
+    want = pd.concat(parts).merge(jobs.product_dimension(spark, odd_dir).toPandas()[["pcode"]], on="pcode")
+    got = jobs.monthly_mart(spark, odd_dir).toPandas().rename(columns={"country_id": "ct_id"})
+    key = ["year", "period", "channel", "pcode", "ct_id"]
+    cols = list(MART_FROM_METRICS)
+    a = want[key + cols].sort_values(key + cols, na_position="first").reset_index(drop=True)
+    b = got[key + cols].sort_values(key + cols, na_position="first").reset_index(drop=True)
+    assert len(a) == len(b) > 0
+    assert (a[key].fillna("-").values == b[key].fillna("-").values).all()
+    assert all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for c in cols for x, y in zip(a[c], b[c]))
