@@ -1,4 +1,4 @@
-"""Audits and utilities on small rows built here: one passing and one failing input each."""
+"""Audits, neighbour lookups, table utilities and sell-out staging on small, hand-made rows."""
 
 import datetime as dt
 
@@ -191,3 +191,24 @@ def test_top_values_unlimited_matches_brute_force(spark):
     order = sorted(counts, key=lambda v: (-counts[v], v is None, v or ""))
     want = [(i + 1, v, counts[v]) for i, v in enumerate(order)]
     assert sorted(got) == want
+
+
+def test_stage_sellout_parses_padded_text_and_fails_on_junk(spark):
+    from pyspark.errors import PySparkException
+
+    from planlens.sources.staging import stage_sellout
+
+    cols = "line_id bigint, feed string, year string, week string, distributor_id string, pcode string, " \
+           "qty decimal(18,4), loaded_at timestamp_ntz"
+    # Made-up feed rows: year and week as text with spaces and leading zeros, and a NULL year.
+    good = spark.createDataFrame([
+        (1, "GT", " 2024", " 07", "D1", "P1", None, _ts(1)),
+        (2, "MT", "2024 ", "7", "D1", "P1", None, _ts(1)),
+        (3, "GT", None, "07 ", "D1", "P1", None, _ts(1)),
+    ], cols)
+    rows = sorted((r.year or 0, r.week, r.channel) for r in stage_sellout(good).collect())
+    assert rows == [(0, 7, "GT"), (2024, 7, "GT"), (2024, 7, "MT")]
+    # A made-up malformed week must stop the run, not turn into NULL.
+    bad = spark.createDataFrame([(4, "GT", "2024", "W7", "D1", "P1", None, _ts(1))], cols)
+    with pytest.raises(PySparkException):
+        stage_sellout(bad).collect()
