@@ -1,7 +1,7 @@
 """The marts' declared structural tests, run as one report.
 
-Per mart, not-null and accepted-value checks run as conditional counts in
-one aggregation pass, and each uniqueness check as one grouped count.
+Per mart, the not-null and accepted-value checks are conditional counts
+inside the grouped count of the uniqueness key: one pass over the mart.
 Output: one row per failing test with its failure count (violating rows
 for not-null and accepted values, repeated keys for uniqueness).
 """
@@ -44,24 +44,35 @@ DECLARED = {
 
 def run_tests(spark: SparkSession, marts: Mapping[str, DataFrame],
               declared: Mapping[str, MartTests] = DECLARED) -> DataFrame:
+    """One row per failing test with its failure count.
+
+    Per mart, the row checks (not-null, accepted values) are summed inside
+    the grouping of the first uniqueness key, so one grouped pass answers
+    them all; further uniqueness keys each take their own grouped count.
+    """
     parts = []
     for mart, df in marts.items():
         tests = declared[mart]
-        checks = [("not_null", c, F.count(F.when(F.col(c).isNull(), 1))) for c in tests.not_null]
-        checks += [
-            ("accepted_values", c, F.count(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*vals), 1)))
-            for c, vals in tests.accepted.items()
-        ]
-        counted = df.agg(*[expr.alias(f"_t{i}") for i, (_, _, expr) in enumerate(checks)])
-        stacked = counted.select(
-            F.explode(F.array(*[
-                F.struct(F.lit(mart).alias("mart"), F.lit(t).alias("test"), F.lit(c).alias("columns"),
-                         F.col(f"_t{i}").cast("bigint").alias("failures"))
-                for i, (t, c, _) in enumerate(checks)
-            ])).alias("r")
-        ).select("r.*")
-        parts.append(stacked)
-        for key in tests.unique:
+        checks = [("not_null", c, F.col(c).isNull()) for c in tests.not_null]
+        checks += [("accepted_values", c, F.col(c).isNotNull() & ~F.col(c).isin(*vals))
+                   for c, vals in tests.accepted.items()]
+        first, *other_keys = tests.unique
+        per_key = df.groupBy(*first).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count(F.when(cond, 1)).alias(f"_t{i}") for i, (_, _, cond) in enumerate(checks)],
+        )
+        counted = per_key.agg(
+            *[F.sum(f"_t{i}").alias(f"_t{i}") for i in range(len(checks))],
+            F.count(F.when(F.col("_rows") > 1, 1)).alias("_dup"),
+        )
+        results = [(t, c, F.col(f"_t{i}")) for i, (t, c, _) in enumerate(checks)]
+        results.append(("unique_combination_of_columns", ",".join(first), F.col("_dup")))
+        parts.append(counted.select(F.explode(F.array(*[
+            F.struct(F.lit(mart).alias("mart"), F.lit(t).alias("test"), F.lit(c).alias("columns"),
+                     F.coalesce(v, F.lit(0)).cast("bigint").alias("failures"))
+            for t, c, v in results
+        ])).alias("r")).select("r.*"))
+        for key in other_keys:
             repeated = df.groupBy(*key).count().where("count > 1").agg(F.count(F.lit(1)).alias("failures"))
             parts.append(repeated.select(
                 F.lit(mart).alias("mart"), F.lit("unique_combination_of_columns").alias("test"),

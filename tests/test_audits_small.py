@@ -212,3 +212,22 @@ def test_stage_sellout_parses_padded_text_and_fails_on_junk(spark):
     bad = spark.createDataFrame([(4, "GT", "2024", "W7", "D1", "P1", None, _ts(1))], cols)
     with pytest.raises(PySparkException):
         stage_sellout(bad).collect()
+
+
+def test_mart_tests_count_failures_in_one_pass(spark):
+    from planlens.plans.mart_tests import MartTests, run_tests
+
+    # Made-up mart rows: one NULL channel, one unknown channel, one key listed twice and a NULL-key pair.
+    rows = [(2024, 1, "GT", "P1"), (2024, 1, "GT", "P1"), (2024, 1, "XX", "P2"),
+            (2024, 1, None, "P3"), (2024, 2, "MT", None), (2024, 2, "MT", None), (2024, 3, "ALL", "P4")]
+    df = spark.createDataFrame(rows, "year int, period int, channel string, pcode string")
+    declared = {"m": MartTests(["channel", "pcode"], {"channel": ("GT", "MT", "ALL")},
+                               [["year", "period", "channel", "pcode"], ["pcode"]])}
+    got = {(r.test, r.columns): r.failures for r in run_tests(spark, {"m": df}, declared).collect()}
+    assert got == {
+        ("not_null", "channel"): 1,
+        ("not_null", "pcode"): 2,
+        ("accepted_values", "channel"): 1,
+        ("unique_combination_of_columns", "year,period,channel,pcode"): 2,
+        ("unique_combination_of_columns", "pcode"): 2,
+    }
