@@ -23,7 +23,7 @@ from planlens.operators.assembly import MONTHLY_MEASURES, WEEKLY_MEASURES, expan
 from planlens.operators.dimensions import product_dimension, warehouse_channel
 from planlens.operators.fiscal import period_window
 from planlens.plans import marts, trend
-from planlens.sources.publish import Layout, path_exists, publish, write_table
+from planlens.sources.publish import Layout, path_exists, publish, write_once, write_table
 from planlens.sources.raw import RawTables
 from planlens.sources.staging import publish_staged_views, stage_sources, text_to_int
 
@@ -36,9 +36,7 @@ FEEDS = ("sellout_feed", "warehouse_flows")
 
 def _layer(spark: SparkSession, path: str, build, layout: Layout = Layout()) -> DataFrame:
     """Write a layer unless a previous attempt of this run finished it; read it back."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_table(build(), path, layout, mode="overwrite")
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_once(spark, path, build, layout))
 
 
 def rebuild_all_layers(spark: SparkSession, raw: RawTables, root: str, run_id: str,
@@ -120,17 +118,23 @@ def write_watermark(spark: SparkSession, root: str, value) -> None:
 
 
 def initial_build(spark: SparkSession, raw: RawTables, root: str, cutoff, tenant: Tenant = DEFAULT_TENANT) -> str:
-    """Publish the monthly mart from feed rows loaded up to ``cutoff``."""
+    """Publish the monthly mart from feed rows loaded up to ``cutoff`` into a new ``root``.
+
+    Fails if ``root`` already holds a mart: an initial build never replaces data.
+    """
     as_of = RawTables(raw.spark, raw.data_dir, feeds_loaded_until(raw, cutoff))
     path = f"{root.rstrip('/')}/monthly_mart"
-    write_table(monthly_mart_for(as_of, period_window(raw.fiscal_weeks, tenant), tenant), path, MART_LAYOUT,
-                mode="overwrite")
+    write_table(monthly_mart_for(as_of, period_window(raw.fiscal_weeks, tenant), tenant), path, MART_LAYOUT)
     write_watermark(spark, root, cutoff)
     return path
 
 
 def refresh_late_rows(spark: SparkSession, raw: RawTables, root: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    """Recompute and replace only the mart partitions touched by rows loaded since the last run."""
+    """Recompute and replace only the mart partitions touched by rows loaded since the last run.
+
+    The mart under ``root`` is the one ``initial_build`` made; replacing its
+    touched (year, period) partitions is what a refresh does.
+    """
     since = read_watermark(spark, root)
     path = f"{root.rstrip('/')}/monthly_mart"
     newest = raw.warehouse_flows.select("loaded_at").unionByName(raw.sellout_feed.select("loaded_at")).agg(

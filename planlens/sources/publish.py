@@ -11,7 +11,8 @@ row-group statistics skip the rest (the role indexes play in a database).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,21 +55,48 @@ def write_table(df: DataFrame, path: str, layout: Layout, mode: str = "errorifex
     return path
 
 
+def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first finished write attempt (one holding ``_SUCCESS``) under ``folder``, if any."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    # Paths are returned in the caller's form (not file-system qualified).
+    attempts = sorted(f"{folder.rstrip('/')}/{st.getPath().getName()}" for st in fs.listStatus(p)
+                      if st.isDirectory() and st.getPath().getName().startswith("attempt="))
+    for attempt in attempts:
+        if path_exists(spark, f"{attempt}/_SUCCESS"):
+            return attempt
+    return None
+
+
+def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame], layout: Layout) -> str:
+    """Write ``build()`` to a new attempt folder under ``folder`` unless an earlier attempt finished.
+
+    Returns the finished attempt's path. A stopped attempt is neither reused
+    nor deleted: nothing written before this call is ever removed.
+    """
+    done = finished_attempt(spark, folder)
+    if done is not None:
+        return done
+    path = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"
+    write_table(build(), path, layout)
+    return path
+
+
 def publish(spark: SparkSession, root: str, tables: Mapping[str, tuple[DataFrame, Layout]],
             run_id: str | None = None) -> str:
     """Write every table under the run's own location, then switch readers to it.
 
-    Passing the ``run_id`` of a stopped run resumes it.
+    Passing the ``run_id`` of a stopped run resumes it: tables it finished
+    are kept, the others are written again in fresh attempt folders.
     """
     run_id = run_id or new_run_id()
     root = root.rstrip("/")
     locations = {}
     for name, (df, layout) in tables.items():
-        path = f"{root}/{name}/run={run_id}"
-        # Resuming a stopped run: tables it finished are kept, a partial one is rewritten.
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            write_table(df, path, layout, mode="overwrite")
-        locations[name] = path
+        locations[name] = write_once(spark, f"{root}/{name}/run={run_id}", lambda df=df: df, layout)
     log = spark.createDataFrame(
         [(name, loc, run_id) for name, loc in locations.items()], "name string, location string, run_id string"
     ).withColumn("published_at", F.current_timestamp())

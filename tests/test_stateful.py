@@ -130,3 +130,20 @@ def test_rebuild_all_layers_is_resumable(spark, sf01):
     assert_same(rebuilt.select(*marts.MONTHLY_COLUMNS), duck(sf01), MONTHLY_MART_SQL)
     weekly = read_published(spark, published.replace("file:", ""), "weekly_mart")
     assert_same(weekly.select(*marts.WEEKLY_COLUMNS), duck(sf01), WEEKLY_MART_SQL)
+
+
+def test_resumed_write_keeps_stopped_attempts_and_reuses_finished_ones(spark):
+    from planlens.sources.publish import finished_attempt, write_once
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="attempts-"), "run=r1")
+    stopped = os.path.join(folder, "attempt=stopped")
+    os.makedirs(stopped)
+    with open(os.path.join(stopped, "part-00000.parquet"), "wb") as f:
+        f.write(b"partial")  # made-up leftover of a stopped write
+    assert finished_attempt(spark, folder) is None
+    first = write_once(spark, folder, lambda: spark.range(5), Layout())
+    assert os.path.exists(os.path.join(stopped, "part-00000.parquet"))
+    assert spark.read.parquet(first).count() == 5
+    calls = []
+    again = write_once(spark, folder, lambda: calls.append(1) or spark.range(7), Layout())
+    assert again == first and not calls
