@@ -19,6 +19,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def _covered(words: Words, doc: np.ndarray, start: np.ndarray, count: np.ndarray
 def _lists(column: pa.Array, at: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(document, start, count) of the windows listed for documents ``at:at + size``."""
     part = column.slice(at, size)
-    each = np.array([0 if n is None else n for n in pa.compute.list_value_length(part).to_pylist()], dtype=np.int64)
+    each = np.array([0 if n is None else n for n in pc.list_value_length(part).to_pylist()], dtype=np.int64)
     values = part.flatten()
     start, count = (values.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
     return np.repeat(np.arange(size), each), start, count
@@ -150,30 +151,26 @@ def remove_repeats(
     partly = compared.join(twice, "window").select("doc", "start", F.lit(1).alias("windows"))
     repeats = stored(whole.unionByName(partly), "repeats").groupBy("doc").agg(listed)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = batch.column(0)
-            for at, words in sliced_words(batch.column(1)):
+    @F.arrow_udf("text string, n_words long, n_removed long")
+    def keep(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, places in batches:
+            kept, counts, removed = [], [], []
+            for at, words in sliced_words(texts):
                 size = len(words.counts)
-                gone = _covered(words, *_lists(batch.column(2), at, size), length)
-                kept, removed = [], []
+                gone = _covered(words, *_lists(places, at, size), length)
                 data = words.data.tobytes()
                 for i in range(size):
-                    a, b = words.first[i], words.first[i + 1]
+                    own = gone[words.first[i] : words.first[i + 1]]
                     text = data[words.offsets[i] : words.offsets[i + 1]].split()
-                    count = int(gone[a:b].sum())
-                    kept.append(b" ".join(compress(text, (~gone[a:b]).tolist()) if count else text))
+                    count = int(own.sum())
+                    kept.append(b" ".join(compress(text, (~own).tolist()) if count else text))
                     removed.append(count)
-                yield pa.record_batch(
-                    [row.slice(at, size), pa.array(kept, pa.binary()).cast(pa.string()), words.counts, pa.array(removed, pa.int64())],
-                    names=["row", "text", "n_words", "n_removed"],
-                )
-
-    row_type = rows.schema["row"].dataType.simpleString()
-    result = (
-        rows.join(repeats, "doc", "left")
-        .select("row", "text", "places")
-        .mapInArrow(keep, f"row {row_type}, text string, n_words long, n_removed long")
-    )
-    results = {text_column: F.col("text"), "n_words": F.col("n_words"), "n_removed": F.col("n_removed")}
-    return replace_columns(result, "row", results)
+                    counts.append(len(own))
+            yield pa.StructArray.from_arrays(
+                [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
+                names=["text", "n_words", "n_removed"],
+            )
+
+    result = rows.join(repeats, "doc", "left").select("row", keep("text", "places").alias("kept"))
+    results = {text_column: "text", "n_words": "n_words", "n_removed": "n_removed"}
+    return replace_columns(result, "row", {name: F.col("kept")[field] for name, field in results.items()})

@@ -103,6 +103,10 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def stems(self, size: int) -> np.ndarray:
+        """Hash of the first ``size`` bytes of each word."""
+        return _hash_words(self.data, self.start, np.minimum(self.end, self.start + size))
+
     def stretch_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the word sequences ``start:end``."""
         if self._total is None:
