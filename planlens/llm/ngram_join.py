@@ -4,9 +4,9 @@ Two documents link when their sets of five-word shingles have a Jaccard
 similarity of the threshold or more. The join is exact, and works in steps
 whose cost follows the candidates, not the pairs of a group:
 
-1. Shingles that many documents share are counted; the most frequent ones
-   (a bounded list) go last in the order of shingles, by frequency, and the
-   rest stand in hash order.
+1. Shingles are counted. Those that documents share (a bounded list of the most
+   frequent) go last in the order of shingles, by frequency, and the rest stand
+   in hash order.
 2. Each distinct shingle set offers a prefix of its ordered shingles. Similar
    sets must share a shingle in their prefixes. Where the counts say that a
    prefix meets many candidates, it grows by one to three shingles, and as
@@ -33,11 +33,11 @@ from planlens.llm.storage import sized, stored
 from planlens.llm.words import Words, mix, sliced_words
 
 SHINGLE_WORDS = 5
-#: At most so many frequent shingles are put last; they are broadcast (9 bytes each).
-MAX_FREQUENT = 1_000_000
-#: Shingles that fewer documents share keep their place in hash order.
-FREQUENT_FROM = 24
-#: Shingles counted together before singles are left out of the count.
+#: At most so many shared shingles are put last, the most frequent ones; they are broadcast (9 bytes each).
+MAX_FREQUENT = 2_000_000
+#: Prefixes lie in the first part of the hash order, where all shingles are counted. Beyond it, those
+#: that occur once among COUNTED_AT_ONCE are left out.
+COUNTED_PART = 0.25
 COUNTED_AT_ONCE = 4_000_000
 #: Candidates at which a prefix grows by one shingle; it grows again at each eightfold.
 CANDIDATES = 256
@@ -75,13 +75,13 @@ def _set_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and rows (shingle, count) for shingles met more than once."""
+    """A row for each document, and rows (shingle, count) of the shingles to count."""
     schema = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("n", pa.int64()), ("counted", pa.bool_())])
     waiting: list[np.ndarray] = []
 
     def counts() -> pa.RecordBatch:
         shingle, n = np.unique(np.concatenate(waiting), return_counts=True)
-        often = n > 1
+        often = (n > 1) | (shingle < np.uint64(COUNTED_PART * 2.0 ** int(_HASH_BITS)))
         waiting.clear()
         size = int(often.sum())
         return pa.record_batch(
@@ -114,7 +114,7 @@ class _Order:
     def __init__(self, shingles: np.ndarray, classes: np.ndarray) -> None:
         order = np.argsort(shingles)
         self.shingles, self.classes = shingles[order], classes[order].astype(np.uint64)
-        self.seen = np.zeros(1 << 22, dtype=bool)
+        self.seen = np.zeros(1 << 23, dtype=bool)
         self.seen[self.shingles & np.uint64(len(self.seen) - 1)] = True
 
     def tokens(self, values: np.ndarray) -> np.ndarray:
@@ -220,9 +220,9 @@ def _blocks_to_links(blocks: DataFrame, percent: int) -> DataFrame:
 
 
 def _frequent(summary: DataFrame) -> _Order:
-    """The frequent shingles, cut at the frequency class from which MAX_FREQUENT hold all."""
+    """The shared shingles, down to the frequency class at which they would be over MAX_FREQUENT."""
     counts = stored(
-        summary.where("counted").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT_FROM),
+        summary.where("counted").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > 1),
         "frequent-shingles",
     ).withColumn("class", F.floor(F.log2("n")).cast("int"))
     classes = counts.groupBy("class").count().orderBy(F.desc("class")).collect()
@@ -276,7 +276,7 @@ def near_duplicates(
 
     prefixes = stored(docs.select("text").mapInArrow(offer, "token long, node long"), "prefixes")
     shared = prefixes.groupBy("token").count().where("count > 1").select("token")
-    met = stored(prefixes.join(shared, "token").distinct(), "shared-prefixes")
+    met = stored(prefixes.join(sized(stored(shared, "shared-tokens")), "token").distinct(), "shared-prefixes")
     hubs = met.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     groups = stored(met.join(hubs, "token").select("hub", "node").distinct(), "candidate-groups")
 
