@@ -4,7 +4,9 @@ Two documents link when their sets of five-word shingles have a Jaccard
 similarity of the threshold or more. The join is exact, and works in steps
 whose cost follows the candidates, not the pairs of a group:
 
-1. Shingles are counted. Those that documents share (a bounded list of the most
+0. A set with too many shingles that no other set holds has no partner and is
+   settled at once. This leaves the sets that share most of what they hold.
+1. Their shingles are counted. Those that documents share (a bounded list of the most
    frequent) go last in the order of shingles, by frequency, and the rest stand
    in hash order.
 2. Each distinct shingle set offers a prefix of its ordered shingles. Similar
@@ -74,38 +76,78 @@ def _set_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
 
 
-def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and rows (shingle, count) of the shingles to count."""
-    schema = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("n", pa.int64()), ("counted", pa.bool_())])
-    waiting: list[np.ndarray] = []
+def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The key and size of each document's shingle set."""
+    for batch in batches:
+        for at, words in sliced_words(batch.column(1), lower=True):
+            values, bounds = _shingle_sets(words)
+            yield pa.record_batch(
+                [batch.column(0).slice(at, len(bounds) - 1), _set_keys(values, bounds).view(np.int64), np.diff(bounds)],
+                names=["doc_id", "node", "n"],
+            )
 
-    def counts() -> pa.RecordBatch:
-        shingle, n = np.unique(np.concatenate(waiting), return_counts=True)
-        often = (n > 1) | (shingle < np.uint64(COUNTED_PART * 2.0 ** int(_HASH_BITS)))
-        waiting.clear()
-        size = int(often.sum())
-        return pa.record_batch(
-            [pa.nulls(size, pa.int64()), shingle[often].view(np.int64), n[often], np.ones(size, bool)], schema=schema
-        )
 
+def _first_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles in the first part of the hash order, with their set's key; equal sets of a task count once."""
+    done: set[int] = set()
     for batch in batches:
-        for at, words in sliced_words(batch.column(1), lower=True):
+        for _, words in sliced_words(batch.column(0), lower=True):
             values, bounds = _shingle_sets(words)
-            size = len(bounds) - 1
+            keys = _set_keys(values, bounds).view(np.int64)
+            fresh = np.zeros(len(keys), dtype=bool)
+            for i, key in enumerate(keys.tolist()):
+                if key not in done:
+                    done.add(key)
+                    fresh[i] = True
+            size = np.diff(bounds)
+            kept = np.repeat(fresh, size) & (values < np.uint64(COUNTED_PART * 2.0 ** int(_HASH_BITS)))
             yield pa.record_batch(
-                [
-                    batch.column(0).slice(at, size),
-                    _set_keys(values, bounds).view(np.int64),
-                    np.diff(bounds),
-                    np.zeros(size, bool),
-                ],
-                schema=schema,
+                [values[kept].view(np.int64), np.repeat(keys, size)[kept]], names=["shingle", "node"]
             )
-            waiting.append(values)
+
+
+def _with_partners(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """One document of each set that may have a partner.
+
+    A set of n shingles shares at least ceil(t * n) with any partner, so it can
+    have no more than the rest to itself.
+    """
+    alone = (
+        docs.select("text")
+        .mapInArrow(_first_part, "shingle long, node long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.max("node").alias("last"))
+        .where("node = last")
+        .groupBy("node")
+        .agg(F.count("*").alias("alone"))
+    )
+    sets = classes.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("wanted"), F.first("n").alias("n"))
+    spare = F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9)
+    wanted = stored(
+        sets.join(alone, "node", "left").where(F.coalesce("alone", F.lit(0)) <= spare).select("wanted"), "candidates"
+    )
+    return stored(
+        docs.join(sized(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi"), "candidate-documents"
+    )
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (shingle, n) that add up to the number of sets with each shingle."""
+    waiting: list[np.ndarray] = []
+
+    def counted() -> pa.RecordBatch:
+        shingle, n = np.unique(np.concatenate(waiting), return_counts=True)
+        kept = (n > 1) | (shingle < np.uint64(COUNTED_PART * 2.0 ** int(_HASH_BITS)))
+        waiting.clear()
+        return pa.record_batch([shingle[kept].view(np.int64), n[kept]], names=["shingle", "n"])
+
+    for batch in batches:
+        for _, words in sliced_words(batch.column(0), lower=True):
+            waiting.append(_shingle_sets(words)[0])
             if sum(map(len, waiting)) >= COUNTED_AT_ONCE:
-                yield counts()
+                yield counted()
     if waiting:
-        yield counts()
+        yield counted()
 
 
 class _Order:
@@ -219,11 +261,15 @@ def _blocks_to_links(blocks: DataFrame, percent: int) -> DataFrame:
     return blocks.groupBy("bundle").applyInArrow(compare, "node long, other long")
 
 
-def _frequent(summary: DataFrame) -> _Order:
+def _frequent(docs: DataFrame) -> _Order:
     """The shared shingles, down to the frequency class at which they would be over MAX_FREQUENT."""
     counts = stored(
-        summary.where("counted").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > 1),
-        "frequent-shingles",
+        docs.select("text")
+        .mapInArrow(_counts, "shingle long, n long")
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("n"))
+        .where("n > 1"),
+        "shared-shingles",
     ).withColumn("class", F.floor(F.log2("n")).cast("int"))
     classes = counts.groupBy("class").count().orderBy(F.desc("class")).collect()
     total, lowest = 0, 64
@@ -232,8 +278,8 @@ def _frequent(summary: DataFrame) -> _Order:
         if total > MAX_FREQUENT:
             break
         lowest = row["class"]
-    table = counts.where(F.col("class") >= lowest).select("key", "class").toArrow()
-    return _Order(table.column("key").to_numpy().view(np.uint64), np.minimum(table.column("class").to_numpy(), 63))
+    table = counts.where(F.col("class") >= lowest).select("shingle", "class").toArrow()
+    return _Order(table.column("shingle").to_numpy().view(np.uint64), np.minimum(table.column("class").to_numpy(), 63))
 
 
 def near_duplicates(
@@ -251,11 +297,9 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    summary = stored(
-        docs.mapInArrow(_summary, "doc_id long, key long, n long, counted boolean"), "shingle-summary"
-    )
-    order = spark.sparkContext.broadcast(_frequent(summary))
-    classes = summary.where("NOT counted").select("doc_id", F.col("key").alias("node"), "n")
+    classes = stored(docs.mapInArrow(_classes, "doc_id long, node long, n long"), "shingle-sets")
+    candidates = _with_partners(docs, classes, percent)
+    order = spark.sparkContext.broadcast(_frequent(candidates))
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
@@ -274,7 +318,7 @@ def near_duplicates(
                     names=["token", "node"],
                 )
 
-    prefixes = stored(docs.select("text").mapInArrow(offer, "token long, node long"), "prefixes")
+    prefixes = stored(candidates.select("text").mapInArrow(offer, "token long, node long"), "prefixes")
     shared = prefixes.groupBy("token").count().where("count > 1").select("token")
     met = stored(prefixes.join(sized(stored(shared, "shared-tokens")), "token").distinct(), "shared-prefixes")
     hubs = met.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
@@ -288,16 +332,7 @@ def near_duplicates(
                 names=["key", "tokens"],
             )
 
-    wanted = (
-        groups.select("node").distinct().join(classes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
-    )
-    wanted = stored(wanted.select(F.col("doc_id").alias("wanted")), "candidate-documents")
-    sets = stored(
-        docs.join(sized(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-        .select("text")
-        .mapInArrow(ordered, "key long, tokens binary"),
-        "candidate-sets",
-    )
+    sets = stored(candidates.select("text").mapInArrow(ordered, "key long, tokens binary"), "candidate-sets")
     links = _group_links(groups, sets, percent)
     roots = connected_components(links).withColumnRenamed("root", "class")
     members = classes.join(roots, "node", "left").select(
