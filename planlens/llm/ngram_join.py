@@ -332,7 +332,13 @@ def near_duplicates(
                 names=["key", "tokens"],
             )
 
-    sets = stored(candidates.select("text").mapInArrow(ordered, "key long, tokens binary"), "candidate-sets")
+    grouped = stored(groups.select("node").distinct(), "grouped-sets")
+    sets = stored(
+        candidates.select("text")
+        .mapInArrow(ordered, "key long, tokens binary")
+        .join(sized(grouped), F.col("key") == F.col("node"), "left_semi"),
+        "candidate-sets",
+    )
     links = _group_links(groups, sets, percent)
     roots = connected_components(links).withColumnRenamed("root", "class")
     members = classes.join(roots, "node", "left").select(
@@ -357,7 +363,8 @@ def _group_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def links(blocks: DataFrame) -> DataFrame:
         tokens = sets.withColumnRenamed("key", "node")
-        found = blocks.join(tokens, "node").select("bundle", "hub", "part", F.col("node").alias("key"), "tokens")
+        blocks = sized(stored(blocks.select("bundle", "hub", "part", "node"), "blocks"))
+        found = tokens.join(blocks, "node").select("bundle", "hub", "part", F.col("node").alias("key"), "tokens")
         return stored(_blocks_to_links(found, percent), "similar-sets")
 
     sizes = groups.groupBy("hub").agg(F.count("*").alias("size"))
