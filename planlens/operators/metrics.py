@@ -99,6 +99,8 @@ _FACT_COLUMNS = [
 # so at most about 30 MB per executor. Beyond it Spark joins them on its own
 # terms (the facts are already one row per product and week by then).
 BROADCAST_PRODUCT_ROWS = 500_000
+#: Channel listings of distributors and warehouses that a join may send to every executor.
+BROADCAST_ROUTES = 500_000
 
 
 def _case(key: str, mapping: dict[str, str]) -> str:
@@ -309,6 +311,9 @@ def route_channels(facts: DataFrame, distributors: DataFrame, warehouse_links: D
             )
         )
     )
+    # Beyond the bound Spark picks the join.
+    if routes.limit(BROADCAST_ROUTES + 1).count() <= BROADCAST_ROUTES:
+        routes = F.broadcast(routes)
     joined = facts.join(
         routes,
         (F.col("route") == F.col("r_route")) & (F.col("site") == F.col("r_site")),

@@ -43,7 +43,7 @@ def neighbour_value(
         "_nb_pos", F.row_number().over(within)
     ).withColumn("_nb_cnt", F.count(F.lit(1)).over(Window.partitionBy(*by, b)))
     # First and last value of each bucket, in the row order.
-    order_struct = F.struct(*[F.when(o.isNull(), 1).otherwise(0) for o in order], *order)
+    order_struct = F.struct(*[part for o in order for part in (F.when(o.isNull(), 1).otherwise(0), o)])
     summary = data.groupBy(*by, b).agg(
         F.min_by(F.col(value), order_struct).alias("_nb_first"),
         F.max_by(F.col(value), order_struct).alias("_nb_last"),

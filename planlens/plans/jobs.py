@@ -180,9 +180,12 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str, mart: str = "monthly_ma
                      year: int = DEFAULT_YEAR, period: int = DEFAULT_PERIOD,
                      channel: str = DEFAULT_CHANNEL, **lists) -> DataFrame:
     """A mart summed to one hierarchy level for one period and channel, KPIs recomputed."""
+    builds = {"monthly_mart": marts.monthly_mart, "weekly_mart": marts.weekly_mart}
+    if mart not in builds:
+        raise ValueError(f"mart must be one of {sorted(builds)}, not {mart!r}")
+    build = builds[mart]
     raw = _raw(spark, data_dir)
     anchored = metrics.anchored_facts(raw, window=_one_period(raw, year, period), prune=True)
-    build = marts.monthly_mart if mart == "monthly_mart" else marts.weekly_mart
     rows = build(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks)
     return reports.hierarchy_rollup(rows, level, year, period, channel, **lists)
 
@@ -287,11 +290,14 @@ def late_row_refresh(spark: SparkSession, data_dir: str, late_weeks: int = 8) ->
     return refresh.refresh_late_rows(spark, raw, root).select(*LATE_REFRESH_COLUMNS)
 
 
-def sellout_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the sell-out feed into the staged sell-out table (exactly once) and read it back."""
+def sellout_stream_ingest(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Stream the sell-out feed into the staged sell-out table (exactly once) and read it back.
+
+    The ``run_id`` of an earlier ingest continues it where it stopped, in any application.
+    """
     from planlens.streaming.sellout_ingest import ingest_available
 
-    base = f"{work_root(spark, 'sellout_stream')}/run={new_run_id()}"
+    base = f"{work_root(spark, 'sellout_stream')}/run={run_id or new_run_id()}"
     # The file source watches a pattern; braces select the feed among the folder's tables.
     source = f"{data_dir.rstrip('/')}/{{sellout_feed.parquet}}"
     return ingest_available(spark, source, f"{base}/staged", f"{base}/checkpoint")

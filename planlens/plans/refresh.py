@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlens.config import DEFAULT_TENANT, Tenant
+from planlens.functions.times import wall_clock
 from planlens.operators import metrics
 from planlens.operators.assembly import MONTHLY_MEASURES, WEEKLY_MEASURES, expand_channels
 from planlens.operators.dimensions import product_dimension, warehouse_channel
@@ -51,7 +52,7 @@ def rebuild_all_layers(spark: SparkSession, raw: RawTables, root: str, run_id: s
     _layer(spark, f"{base}/warehouse_channel", lambda: warehouse_channel(raw.warehouse_links, raw.distributors))
     anchored = metrics.anchored_facts(raw, tenant=tenant, window=window)
     long = _layer(spark, f"{base}/metric_long", lambda: metrics.aggregate_metrics(anchored, tenant),
-                  Layout(partition_by=("metric",)))
+                  Layout(partition_by=("metric",), spread_by=("pcode",)))
     # The wide table holds every (metric, field) either mart needs, once,
     # already expanded to the report channels. It is built from the written
     # metric layer, so the facts are read and aggregated once per rebuild.
@@ -77,13 +78,13 @@ def rebuild_all_layers(spark: SparkSession, raw: RawTables, root: str, run_id: s
 
 def feeds_loaded_until(raw: RawTables, cutoff) -> dict[str, DataFrame]:
     """The feed tables as they stood at ``cutoff`` (rows loaded up to it)."""
-    limit = F.lit(cutoff).cast("timestamp_ntz")
+    limit = wall_clock(cutoff)
     return {name: raw.table(name).where(F.col("loaded_at") <= limit) for name in FEEDS}
 
 
 def touched_periods(raw: RawTables, since, window: DataFrame) -> DataFrame:
     """Anchors whose window holds the week of a feed row loaded after ``since``."""
-    limit = F.lit(since).cast("timestamp_ntz")
+    limit = wall_clock(since)
     weeks = raw.warehouse_flows.where(F.col("loaded_at") > limit).select("year", "week").unionByName(
         raw.sellout_feed.where(F.col("loaded_at") > limit).select(
             text_to_int("year").alias("year"), text_to_int("week").alias("week"))
@@ -112,7 +113,7 @@ def read_watermark(spark: SparkSession, root: str):
 
 
 def write_watermark(spark: SparkSession, root: str, value) -> None:
-    spark.range(1).select(F.lit(value).cast("timestamp_ntz").alias("loaded_until")).write.mode("append").parquet(
+    spark.range(1).select(wall_clock(value).alias("loaded_until")).write.mode("append").parquet(
         f"{root.rstrip('/')}/_watermark"
     )
 

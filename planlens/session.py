@@ -35,10 +35,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_root(spark: SparkSession, name: str) -> str:
-    """A folder under the checkpoint root for one kind of durable output."""
-    root = checkpoint_root(spark).rstrip("/")
-    # Checkpoint dirs get a random sub-folder per application; publish beside it
-    # only within the same shared root.
+    """The folder for one kind of durable output, the same for every application.
+
+    It lies in the configured shared folder itself, as Spark's own checkpoint
+    folder is a new one in each application.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = (configured or checkpoint_root(spark)).rstrip("/")
     return f"{root}/planlens/{name}"
 
 

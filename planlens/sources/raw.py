@@ -13,11 +13,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table. Columns and types must match the declared schema."""
-    reader = spark.read
+    table = spark.read.parquet(table_path(data_dir, name))
     schema = RAW_SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    if schema is None:
+        return table
+    found = dict(table.dtypes)
+    wrong = [
+        f"{f.name} is {found.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+        for f in schema
+        if found.get(f.name) != f.dataType.simpleString()
+    ]
+    if wrong:
+        raise ValueError(f"{name} does not have its declared columns: {'; '.join(wrong)}")
+    return table.select(schema.names)
 
 
 class RawTables:

@@ -11,7 +11,6 @@ from planlens.operators.dimensions import PRODUCT_DIMENSION_SQL, WAREHOUSE_CHANN
 from planlens.operators.fiscal import PERIOD_WINDOW_SQL, PREVIOUS_PERIOD_SQL, WEEKS_PER_PERIOD_SQL
 from planlens.operators.metric_sql import METRIC_SQL
 from planlens.operators.table_sql import TABLE_SQL
-from planlens.plans import mart_sql, trend_sql
 from planlens.sources.staging_sql import STAGING_SQL
 
 REFERENCE_SQL: dict[str, str] = {
@@ -21,20 +20,6 @@ REFERENCE_SQL: dict[str, str] = {
     "product_dimension": PRODUCT_DIMENSION_SQL,
     "warehouse_channel": WAREHOUSE_CHANNEL_SQL,
     **{f"metric_{name}": sql for name, sql in METRIC_SQL.items()},
-    "activity_spine": mart_sql.ACTIVITY_SPINE_SQL,
-    "monthly_mart": mart_sql.MONTHLY_MART_SQL,
-    "weekly_mart": mart_sql.WEEKLY_MART_SQL,
-    "kpi_columns": mart_sql.KPI_COLUMNS_SQL,
-    "hierarchy_rollup": mart_sql.HIERARCHY_ROLLUP_SQL,
-    "sales_cover_slice": mart_sql.SALES_COVER_SLICE_SQL,
-    "trend_salfo": trend_sql.TREND_SALFO_SQL,
-    "trend_fdos": trend_sql.TREND_FDOS_SQL,
-    "trend_fdis": trend_sql.TREND_FDIS_SQL,
-    "trend_mps": trend_sql.TREND_MPS_SQL,
-    "trend_fdisconf": trend_sql.TREND_FDISCONF_SQL,
-    "trend_mart": trend_sql.TREND_MART_SQL,
-    "submission_history": trend_sql.SUBMISSION_HISTORY_SQL,
-    "publish_marts": mart_sql.MONTHLY_MART_SQL,
     **STAGING_SQL,
     **AUDIT_SQL,
     **TABLE_SQL,

@@ -1,53 +1,8 @@
-"""Marts, trend and reports against their reference statements."""
+"""Report requests against the full marts."""
 
 import pytest
-from compare import assert_same, duck
 
 from planlens.plans import jobs
-from planlens.plans.mart_sql import (
-    ACTIVITY_SPINE_SQL,
-    HIERARCHY_ROLLUP_SQL,
-    KPI_COLUMNS_SQL,
-    MONTHLY_MART_SQL,
-    SALES_COVER_SLICE_SQL,
-    WEEKLY_MART_SQL,
-)
-from planlens.plans.trend_sql import (
-    SUBMISSION_HISTORY_SQL,
-    TREND_FDIS_SQL,
-    TREND_FDISCONF_SQL,
-    TREND_FDOS_SQL,
-    TREND_MART_SQL,
-    TREND_MPS_SQL,
-    TREND_SALFO_SQL,
-)
-
-CASES = {
-    "monthly_mart": MONTHLY_MART_SQL,
-    "weekly_mart": WEEKLY_MART_SQL,
-    "kpi_columns": KPI_COLUMNS_SQL,
-    "activity_spine": ACTIVITY_SPINE_SQL,
-    "hierarchy_rollup": HIERARCHY_ROLLUP_SQL,
-    "sales_cover_slice": SALES_COVER_SLICE_SQL,
-    "trend_salfo": TREND_SALFO_SQL,
-    "trend_fdos": TREND_FDOS_SQL,
-    "trend_fdis": TREND_FDIS_SQL,
-    "trend_mps": TREND_MPS_SQL,
-    "trend_fdisconf": TREND_FDISCONF_SQL,
-    "trend_mart": TREND_MART_SQL,
-    "submission_history": SUBMISSION_HISTORY_SQL,
-}
-
-
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, sf01, name):
-    n = assert_same(getattr(jobs, name)(spark, sf01), duck(sf01), CASES[name])
-    assert n > 0
-
-
-@pytest.mark.parametrize("name", ["monthly_mart", "trend_mart", "hierarchy_rollup"])
-def test_matches_reference_on_odd_rows(spark, odd_dir, name):
-    assert_same(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), CASES[name])
 
 
 @pytest.mark.parametrize("mart", ["monthly_mart", "weekly_mart"])

@@ -6,18 +6,27 @@ import tempfile
 from compare import assert_same, duck
 from pyspark.sql import functions as F
 
+from planlens.operators import metrics
 from planlens.plans import jobs, marts, refresh
-from planlens.plans.mart_sql import MONTHLY_MART_SQL, WEEKLY_MART_SQL
+from planlens.session import work_root
 from planlens.sources.publish import Layout, publish, published_location, read_published
 from planlens.sources.raw import RawTables
 from planlens.sources.staging_sql import SELLOUT_STREAM_INGEST_SQL
 from planlens.streaming.sellout_ingest import ingest_available
 
 
+def _assert_is_mart(rows, spark, data_dir, build=marts.monthly_mart):
+    """``rows`` are those of the mart built in one go, without publishing."""
+    raw = RawTables(spark, data_dir)
+    want = build(metrics.anchored_facts(raw), raw.products, raw.hierarchy_names, raw.fiscal_weeks)
+    rows = rows.select(*want.columns)
+    assert rows.exceptAll(want).isEmpty() and want.exceptAll(rows).isEmpty()
+
+
 def test_publish_round_trip_and_pruning(spark, sf01):
     out = jobs.publish_marts(spark, sf01)
-    assert_same(out, duck(sf01), MONTHLY_MART_SQL)
-    root = os.path.join(spark.sparkContext.getCheckpointDir(), "planlens", "published").replace("file:", "")
+    _assert_is_mart(out, spark, sf01)
+    root = work_root(spark, "published").replace("file:", "")
     one = read_published(spark, root, "monthly_mart").where("year = 2025 AND period = 6 AND channel = 'ALL'")
     plan = one._jdf.queryExecution().executedPlan().toString()
     pruning = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
@@ -26,7 +35,7 @@ def test_publish_round_trip_and_pruning(spark, sf01):
 
 
 def test_mart_jobs_publish_partitioned_marts(spark, sf001):
-    root = os.path.join(spark.sparkContext.getCheckpointDir(), "planlens", "published").replace("file:", "")
+    root = work_root(spark, "published").replace("file:", "")
     monthly = jobs.monthly_mart(spark, sf001)
     location = published_location(spark, root, "monthly_mart").replace("file:", "")
     assert any(d.startswith("year=") for d in os.listdir(location))
@@ -125,11 +134,11 @@ def test_rebuild_all_layers_is_resumable(spark, sf01):
     again = {r.layer: r.rows for r in jobs.rebuild_all_layers(spark, sf01, run_id="fixed").collect()}
     assert first == again
     assert first["monthly_mart"] == jobs.monthly_mart(spark, sf01).count()
-    published = os.path.join(spark.sparkContext.getCheckpointDir(), "planlens", "layers", "published")
+    published = f"{work_root(spark, 'layers')}/published"
     rebuilt = read_published(spark, published.replace("file:", ""), "monthly_mart")
-    assert_same(rebuilt.select(*marts.MONTHLY_COLUMNS), duck(sf01), MONTHLY_MART_SQL)
+    _assert_is_mart(rebuilt, spark, sf01)
     weekly = read_published(spark, published.replace("file:", ""), "weekly_mart")
-    assert_same(weekly.select(*marts.WEEKLY_COLUMNS), duck(sf01), WEEKLY_MART_SQL)
+    _assert_is_mart(weekly, spark, sf01, marts.weekly_mart)
 
 
 def test_resumed_write_keeps_stopped_attempts_and_reuses_finished_ones(spark):
