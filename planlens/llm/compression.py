@@ -91,13 +91,23 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.01)
     """Weights of a logistic regression (the constant first), by Newton's method."""
     design = np.column_stack([np.ones(len(features)), features])
     weights = np.zeros(design.shape[1])
-    for _ in range(50):
+
+    def loss(w: np.ndarray) -> float:
+        z = design @ w
+        return float((np.logaddexp(0, z) - labels * z).sum() + ridge / 2 * (w @ w))
+
+    now = loss(weights)
+    for _ in range(200):
         chance = logistic(features, weights)
         slope = design.T @ (labels - chance) - ridge * weights
         curve = (design.T * (chance * (1 - chance))) @ design + ridge * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
-        weights += step
-        if np.abs(step).max() < 1e-8:
+        # A whole step may overshoot where the classes lie far apart.
+        while loss(weights + step) > now and np.abs(step).max() > 1e-10:
+            step = step / 2
+        weights = weights + step
+        before, now = now, loss(weights)
+        if before - now < 1e-9:
             break
     return weights
 
