@@ -319,10 +319,10 @@ def near_duplicates(
                 )
 
     prefixes = stored(candidates.select("text").mapInArrow(offer, "token long, node long"), "prefixes")
-    shared = prefixes.groupBy("token").count().where("count > 1").select("token")
-    met = stored(prefixes.join(sized(stored(shared, "shared-tokens")), "token").distinct(), "shared-prefixes")
-    hubs = met.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    groups = stored(met.join(hubs, "token").select("hub", "node").distinct(), "candidate-groups")
+    hubs = prefixes.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
+    # Joins with written tables, as Spark splits a token or class that many rows share only between plain inputs.
+    hubs = stored(hubs.select("token", "hub"), "hubs")
+    groups = stored(prefixes.join(hubs, "token").select("hub", "node").distinct(), "candidate-groups")
 
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -345,6 +345,7 @@ def near_duplicates(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("class", "node").alias("class")
     )
     smallest = members.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("smallest"))
+    smallest = stored(smallest, "smallest-ids")
     return members.join(smallest, "class", "left").select(
         "doc_id",
         "n_shingles",
