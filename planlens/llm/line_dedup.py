@@ -55,11 +55,13 @@ def drop_shared_lines(
         .select("id", "doc", "place", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2")),
         "lines",
     )
-    shared = (
+    # Written, as Spark splits a line that many documents hold only where both sides of the join are plain inputs.
+    shared = stored(
         lines.groupBy("hash", "hash2")
         .agg(F.countDistinct("id").alias("documents"), F.max("id").alias("keeper"))
         .where(F.col("documents") >= least_documents)
-        .select("hash", "hash2", "keeper")
+        .select("hash", "hash2", "keeper"),
+        "keepers",
     )
     dropped = stored(
         lines.join(shared, ["hash", "hash2"]).where("id < keeper").select("doc", "place").distinct(), "shared-lines"
