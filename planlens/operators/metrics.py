@@ -33,6 +33,8 @@ other join is left to Spark's size-based choice and AQE.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -89,6 +91,10 @@ _FLOW_ROUTES = {
     "fdis_update": ("fdis_upd", "period"),
 }
 
+# Metrics whose rows take their channel from the distributor or the warehouse they name.
+DISTRIBUTOR_METRICS = {"salfo", "fdos_plan", "fdos_upd", "stock_dist"}
+WAREHOUSE_METRICS = {"sta", "std", "fdis_upd", "stock_ibn"}
+
 _FACT_COLUMNS = [
     "metric", "family", "vintage", "check_period", "route", "site", "gate",
     "year", "week", "year_upload", "period_upload", "fact_period", "pcode", "qty", "n",
@@ -294,23 +300,26 @@ def long_facts(raw, metrics: set[str], tenant: Tenant = DEFAULT_TENANT) -> DataF
     return out
 
 
-def route_channels(facts: DataFrame, distributors: DataFrame, warehouse_links: DataFrame) -> DataFrame:
+def route_channels(facts: DataFrame, distributors: DataFrame, warehouse_links: DataFrame,
+                   metrics=ALL_METRICS) -> DataFrame:
     """Give each fact row its channel; rows that cannot get one are dropped.
 
     ``distributor`` rows take every GT/MT listing of their distributor,
     ``warehouse`` rows every channel their warehouse serves (so a row can
     count in both channels); ``direct`` rows carry their channel in
-    ``site``; ``none`` rows have no channel.
+    ``site``; ``none`` rows have no channel. ``metrics`` are those in
+    ``facts``: masters that none of them needs are not read.
     """
-    routes = (
-        channel_distributors(distributors)
-        .selectExpr("'distributor' AS r_route", "distributor_id AS r_site", "channel AS r_channel")
-        .unionByName(
-            warehouse_channel(warehouse_links, distributors).selectExpr(
-                "'warehouse' AS r_route", "wh_id AS r_site", "channel AS r_channel"
-            )
-        )
-    )
+    listings = []
+    if DISTRIBUTOR_METRICS & set(metrics):
+        listings.append(channel_distributors(distributors).selectExpr(
+            "'distributor' AS r_route", "distributor_id AS r_site", "channel AS r_channel"))
+    if WAREHOUSE_METRICS & set(metrics):
+        listings.append(warehouse_channel(warehouse_links, distributors).selectExpr(
+            "'warehouse' AS r_route", "wh_id AS r_site", "channel AS r_channel"))
+    if not listings:
+        return facts.selectExpr(*_FACT_COLUMNS, "CASE route WHEN 'direct' THEN site END AS channel")
+    routes = reduce(DataFrame.unionByName, listings)
     # Beyond the bound Spark picks the join.
     if routes.limit(BROADCAST_ROUTES + 1).count() <= BROADCAST_ROUTES:
         routes = F.broadcast(routes)
@@ -501,7 +510,7 @@ def week_facts(raw, metrics=ALL_METRICS, tenant: Tenant = DEFAULT_TENANT,
         if window is None:
             raise ValueError("prune needs the window to keep")
         facts = keep_window_facts(facts, window)
-    routed = route_channels(facts, raw.distributors, raw.warehouse_links)
+    routed = route_channels(facts, raw.distributors, raw.warehouse_links, metrics)
     return attach_products(pre_aggregate(routed), raw.products, broadcast=small_products)
 
 
