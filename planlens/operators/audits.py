@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlens.operators.dimensions import channel_distributors, warehouse_channel
 from planlens.operators.neighbours import neighbour_value
+from planlens.session import checkpoint_root
 
 
 def audit_channel_exclusivity(warehouse_links: DataFrame, distributors: DataFrame) -> DataFrame:
@@ -212,19 +213,25 @@ def audit_not_null_proportion(df: DataFrame, col: str, at_least: float, at_most:
 
 
 def audit_recency(df: DataFrame, col: str, unit: str, n: int, by: Sequence[str] = (),
-                  as_of: Column | None = None) -> DataFrame:
+                  as_of: Column | None = None, ignore_time: bool = False) -> DataFrame:
     """Groups whose newest ``col`` is NULL or older than ``as_of`` minus ``n`` units.
 
     ``as_of`` defaults to the newest value in the whole table, so results
-    repeat; pass ``F.current_timestamp()`` for a live check.
+    repeat; pass ``F.current_timestamp()`` for a live check. With
+    ``ignore_time`` days are compared, and ``most_recent`` is a date.
     """
     newest = df.groupBy(*by).agg(F.max(col).alias("most_recent"))
     if as_of is None:
-        # The overall maximum is the maximum over the (few) group maxima.
-        as_of = F.max("most_recent").over(Window.partitionBy())
+        kind = dict(df.dtypes)[col]
+        if kind == "timestamp":
+            # As a number, which no time zone changes on its way through Python.
+            as_of = F.timestamp_micros(F.lit(df.agg(F.unix_micros(F.max(col))).first()[0]).cast("bigint"))
+        else:
+            as_of = F.lit(df.agg(F.max(col).cast("string")).first()[0]).cast(kind)
     limit = F.timestamp_add(unit.upper(), F.lit(-n), as_of)
-    checked = newest.withColumn("_limit", limit)
-    return checked.where(F.col("most_recent").isNull() | (F.col("most_recent") < F.col("_limit"))).drop("_limit")
+    if ignore_time:
+        newest, limit = newest.withColumn("most_recent", F.to_date("most_recent")), F.to_date(limit)
+    return newest.where(F.col("most_recent").isNull() | (F.col("most_recent") < limit))
 
 
 # Missing child keys up to this many are broadcast back to the child rows.
@@ -240,27 +247,34 @@ def audit_relationships(child: DataFrame, col: str, parent: DataFrame, field: st
     held by a large share of the child rows is one row per task there. The
     child rows of the missing keys are then fetched with a semi-join,
     broadcasting the missing keys when a bounded count says they are few.
+    The missing keys are checkpointed, so they are found once.
     """
+    checkpoint_root(child.sparkSession)
     c = child.where(from_condition) if from_condition else child
     p = parent.where(to_condition) if to_condition else parent
     rows = c.where(F.col(col).isNotNull())
     parent_keys = p.select(F.col(field).alias("_parent_key"))
     missing = rows.select(F.col(col).alias("_missing_key")).distinct().join(
-        parent_keys, F.col("_missing_key") == F.col("_parent_key"), "left_anti")
+        parent_keys, F.col("_missing_key") == F.col("_parent_key"), "left_anti").checkpoint()
     if missing.limit(broadcast_limit + 1).count() <= broadcast_limit:
         missing = F.broadcast(missing)
     return rows.join(missing, F.col(col) == F.col("_missing_key"), "left_semi").select(col)
 
 
 def audit_sequential_values(df: DataFrame, col: str, step: int = 1, by: Sequence[str] = (),
-                            bucket: Column | None = None) -> DataFrame:
+                            bucket: Column | None = None, unit: str | None = None) -> DataFrame:
     """Rows whose value is not the previous value (in order, per group) plus ``step``.
 
-    The first row of each group passes.
+    With ``unit`` (e.g. ``day``, ``month``) values are dates or times, and a
+    step is that unit. The first row of each group passes.
     """
     c = F.col(col)
     if bucket is None:
         bucket = F.floor(c / F.lit(1000)) if dict(df.dtypes)[col] in ("int", "bigint", "smallint") else c
     prev = f"previous_{col}"
     with_prev = neighbour_value(df, list(by), [c], col, bucket, prev, direction="previous")
-    return with_prev.where(F.col(prev).isNotNull() & (c != F.col(prev) + step)).select(*by, col, prev)
+    if unit is None:
+        follows = c == F.col(prev) + step
+    else:
+        follows = c.cast("timestamp_ntz") == F.timestamp_add(unit.upper(), F.lit(step), F.col(prev).cast("timestamp_ntz"))
+    return with_prev.where(F.col(prev).isNotNull() & ~follows).select(*by, col, prev)

@@ -438,7 +438,7 @@ def union_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_by_pattern(spark: SparkSession, data_dir: str, pattern: str = "%plan%") -> DataFrame:
     """Every table of the folder whose name matches ``pattern``, stacked."""
     raw = _raw(spark, data_dir)
-    names = list_parquet_tables(spark, data_dir)
+    names = tables.matching_names(list_parquet_tables(spark, data_dir), pattern)
     return tables.union_by_pattern({n: raw.table(n) for n in names}, pattern=pattern)
 
 

@@ -231,3 +231,33 @@ def test_mart_tests_count_failures_in_one_pass(spark):
         ("unique_combination_of_columns", "year,period,channel,pcode"): 2,
         ("unique_combination_of_columns", "pcode"): 2,
     }
+
+
+def test_recency_by_day_and_date_sequences(spark):
+    # A quiet group whose last row came late on the limiting day is stale by the hour, not by the day.
+    feed = spark.createDataFrame([("A", _ts(10, 20)), ("B", _ts(8, 3)), ("C", _ts(7, 23))], "feed string, at timestamp")
+    assert _rows(audits.audit_recency(feed, "at", "day", 2, ["feed"]), "feed") == [("B",), ("C",)]
+    assert _rows(audits.audit_recency(feed, "at", "day", 2, ["feed"], ignore_time=True), "feed") == [("C",)]
+    months = spark.createDataFrame([(dt.date(2024, m, 1),) for m in (1, 2, 3, 5)], "month date")
+    assert _rows(audits.audit_sequential_values(months, "month", unit="month"), "month") == [(dt.date(2024, 5, 1),)]
+
+
+def test_pivot_comparison_value_order_and_empty_keys(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 2), ("b", 3), (None, 2)], "k string, v int")
+    counts = tables.pivot_table(df, [], "v", [1, 2, 3], prefix="upto_", compare="<=").first()
+    assert tuple(counts) == (1, 4, 5)
+    ranked = tables.top_values(df, "v", limit=2, order=[F.col("value").desc()])
+    assert _rows(ranked, "rank", "value", "n") == [(1, 3, 1), (2, 2, 3)]
+    keys = tables.build_key_table(df.select("k").union(spark.createDataFrame([("",)], "k string")), ["k"], nulls_as_empty=True)
+    assert sorted(r.collisions for r in keys.collect()) == [1, 1, 2, 2]
+
+
+def test_metric_without_sites_reads_no_channel_master(spark, sf001):
+    from planlens.plans import jobs
+
+    def files(df):
+        return {f.rsplit("/", 1)[-1] for f in df.inputFiles()}
+
+    masters = {"distributors.parquet", "warehouse_links.parquet"}
+    assert not masters & files(jobs.metric_mps(spark, sf001))
+    assert masters <= files(jobs.metric_sta(spark, sf001))
