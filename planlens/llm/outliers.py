@@ -18,8 +18,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: Documents a language and source need for an estimate of their own.
 GROUP_DOCUMENTS = 200
-#: Share of a group's documents that its estimate rests on, and steps to settle it.
-CORE = 0.75
+#: Share of a group's documents that its estimate rests on, and steps to settle it. With half of them,
+#: copies of an outlier may be up to nearly half of a group and still not enter its estimate.
+CORE = 0.5
 STEPS = 3
 #: Smallest spread a statistic is credited with; most documents hold no symbol or double line at all.
 LEAST_SPREAD = (0.25, 0.03, 0.05, 0.25, 0.15)

@@ -175,6 +175,15 @@ def test_rules_keep_ordinary_texts_and_reject_outliers(spark):
     assert [got[251][c] for c in COUNTS] == [100, 400, 0, 0, 100]
 
 
+def test_many_copies_of_an_outlier_are_still_rejected(spark):
+    rng = random.Random(10)
+    outlier = " ".join(f"{w}###" if i % 4 == 0 else w for i, w in enumerate(prose(rng, 100).split()))
+    texts = [prose(rng, rng.randint(60, 300)) for _ in range(300)] + [outlier] * 150
+    got = {r.doc_id: r.kept for r in quality_rules(documents(spark, texts).drop("kept")).collect()}
+    assert sum(got[i] for i in range(300)) >= 294
+    assert not any(got[i] for i in range(300, 450))
+
+
 def test_forest_removes_false_findings(spark):
     # Made-up values; none is a credential.
     rng = random.Random(9)
