@@ -353,6 +353,19 @@ def near_duplicates(
     )
 
 
+def with_clusters(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text and others) with ``row_key`` and ``cluster``, the smallest key of its near-duplicate class.
+
+    The key is a hash of id and text, so it tells rows apart whose ids are null
+    or repeat. Rows that agree in both share a key.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    others = near_duplicates(keyed, id_column="row_key").where("component_id < doc_id")
+    others = others.select(F.col("doc_id").alias("of_key"), F.col("component_id").alias("of_cluster")).distinct()
+    found = keyed.join(sized(stored(others, "clusters")), F.col("row_key") == F.col("of_key"), "left")
+    return found.withColumn("cluster", F.coalesce("of_cluster", "row_key")).drop("of_key", "of_cluster")
+
+
 def _small_groups(parted: DataFrame) -> DataFrame:
     """Groups of one block each, bundled so that a task gets about BLOCK sets."""
     tasks = max(1, -(-parted.count() // BLOCK))

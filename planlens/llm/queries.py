@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from planlens.llm.line_dedup import BLANKS, drop_shared_lines
 from planlens.llm.mixing import cycled_weights, mix_sources
 from planlens.llm.nearest_vectors import top_matches
-from planlens.llm.ngram_join import near_duplicates
+from planlens.llm.ngram_join import near_duplicates, with_clusters
 from planlens.llm.outliers import quality_rules
 from planlens.llm.packing import pack_documents
 from planlens.llm.quality_classifier import quality_score
@@ -64,11 +64,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training sequences of 2,048 words from all documents; copies never share a sequence."""
-    docs = _table(spark, data_dir, "documents")
-    return pack_documents(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("cluster"))
-    )
+    """Training sequences of 2,048 words from all documents; near duplicates never share a sequence."""
+    docs = with_clusters(_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    return pack_documents(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), "cluster"))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from planlens.llm.ngram_join import near_duplicates
 from planlens.llm.outliers import COUNTS, quality_rules
 from planlens.llm.packing import pack_documents
 from planlens.llm.quality_classifier import quality_score
+from planlens.llm.queries import packed_sequences
 from planlens.llm.repeated_passages import remove_repeats
 from planlens.llm.secret_scan import find_secrets
 from planlens.llm.toxicity import toxicity_score
@@ -133,6 +134,16 @@ def test_packing_keeps_every_word_and_parts_copies(spark):
     assert {i: sorted(v) for i, v in held.items()} == {i: list(range(s)) for i, s in enumerate(sizes) if s}
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rng = random.Random(11)
+    base = prose(rng, 100).split()
+    texts = [" ".join(base[:k] + ["other"] + base[k + 1 :]) for k in range(20)] + [prose(rng, 100) for _ in range(200)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    held = [[p.doc_id for p in s.pieces] for s in packed_sequences(spark, str(tmp_path)).collect()]
+    assert sorted(i for ids in held for i in ids) == list(range(220))
+    assert all(sum(i < 20 for i in ids) <= 1 for ids in held)
+
+
 def test_top_matches_are_exact_with_ties_and_odd_vectors(spark):
     rng = random.Random(6)
     vectors = [[rng.choice((-0.5, 0.1, 0.25)) for _ in range(3)] for _ in range(120)]
