@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from planlens.llm.line_dedup import drop_shared_lines
 from planlens.llm.mixing import cycled_weights, mix_sources
-from planlens.llm.ngram_join import near_duplicates
+from planlens.llm.ngram_join import with_clusters
 from planlens.llm.packing import pack_documents
 from planlens.llm.quality_classifier import quality_score
 from planlens.llm.queries import word_count
@@ -31,9 +31,22 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every near-duplicate class."""
-    doubles = stored(near_duplicates(docs).where("component_id < doc_id").select("doc_id"), "doubles")
-    return docs.join(sized(doubles), "doc_id", "left_anti").select(docs.columns)
+    """One row of every near-duplicate class: that of the smallest id, with null ids last."""
+    clustered = with_clusters(docs)
+    rows = clustered.groupBy("cluster", "row_key", "doc_id").agg(F.count("*").alias("n"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "n")
+    first = rows.groupBy("cluster").agg(F.min(order).alias("first"), F.count("*").alias("keys"))
+    first = first.select(F.col("cluster").alias("of_cluster"), F.col("first.row_key").alias("first_key"), "first.n", "keys")
+    first = stored(first.where("keys > 1 OR n > 1"), "first-rows")
+    found = clustered.join(sized(first), F.col("cluster") == F.col("of_cluster"), "left")
+    single = found.where("first_key IS NULL OR (row_key = first_key AND n = 1)").select(docs.columns)
+    repeated = first.where("n > 1").select("first_key")
+    if repeated.isEmpty():
+        return single
+    # Rows that agree in id and text may differ elsewhere; the smallest stays.
+    same = clustered.join(sized(repeated), F.col("row_key") == F.col("first_key"), "left_semi")
+    least = same.groupBy("row_key").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return single.unionByName(least.select("row.*"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
