@@ -13,8 +13,24 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A candidate is an unbroken run of so many characters that keys, tokens and passwords are written in.
-CANDIDATE = re.compile(rb"[A-Za-z0-9+/_\-]{12,}={0,2}")
+#: Unbroken runs of characters that keys and tokens are written in; those with a digit are candidates anywhere.
+RUN = re.compile(rb"[A-Za-z0-9+/_\-]{12,}={0,2}")
+_ASSIGNED = rb"(?<![=:])[=:]++>?+"
+#: Up to a blank or the next assignment in a list; with a quote only if that stays open.
+_VALUE = rb"""(?!"[^"\n]*"|'[^'\n]*'|`[^`\n]*`)["'`]?+((?:(?![&;,?{(\[][\w.\-]++[=:])\S)++)"""
+#: Values, which are candidates whatever their length and characters, as passwords take any.
+VALUES = (
+    # Between two quotes on one line. A closing quote may also open the next value, so a stray one hides nothing.
+    re.compile(rb'(?<!\\)"(?=((?:[^"\\\n]|\\.)++)")'),
+    re.compile(rb"(?<!\\)`(?=((?:[^`\\\n]|\\.)++)`)"),
+    # An apostrophe within a word is no quote, but one after a string prefix is.
+    re.compile(rb"(?<![A-Za-z0-9\\])[bBfFrRuU]{0,2}'(?=((?:[^'\\\n]|\\.)++)')"),
+    # After an assignment. Behind a blank, the value may itself end in the next assignment's sign.
+    re.compile(_ASSIGNED + rb"(?!//)" + _VALUE),
+    re.compile(_ASSIGNED + rb"[ \t]++(?=" + _VALUE + rb")"),
+    # The password in an address.
+    re.compile(rb"://[^\s/:@]*+:([^\s/@]++)@"),
+)
 #: Bytes of text kept on either side of a candidate.
 AROUND = 48
 #: Buckets that neighbouring words and parts of the path are hashed to.
@@ -64,8 +80,14 @@ def features(secret: bytes, before: bytes, after: bytes, path: bytes, dictionary
     return [float(size), -float(np.sum(share * np.log2(share))), known / size, *steps, *joint, *near, *place]
 
 
+def _spans(text: bytes) -> list[tuple[int, int]]:
+    """Where the candidates of a text begin and end; one may lie within another."""
+    found = {m.span() for m in RUN.finditer(text) if any(48 <= c <= 57 for c in m[0])}
+    return sorted(found.union(*((m.span(1) for m in value.finditer(text)) for value in VALUES)))
+
+
 def candidates(text: Column) -> Column:
-    """All candidates of each whole text that hold a digit: start (in bytes), secret, before, after."""
+    """All candidates of each whole text, runs and values: start (in bytes), secret, before, after."""
 
     @F.arrow_udf(_FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -73,12 +95,10 @@ def candidates(text: Column) -> Column:
             found = []
             for value in batch.cast(pa.binary()).to_pylist():
                 found.append([])
-                for match in CANDIDATE.finditer(value or b""):
-                    if any(48 <= c <= 57 for c in match[0]):
-                        start, end = match.span()
-                        sides = (value[max(0, start - AROUND) : start], value[end : end + AROUND])
-                        before, after = (side.decode("utf-8", "ignore") for side in sides)
-                        found[-1].append({"start": start, "secret": match[0].decode(), "before": before, "after": after})
+                for start, end in _spans(value or b""):
+                    parts = (value[start:end], value[max(0, start - AROUND) : start], value[end : end + AROUND])
+                    secret, before, after = (part.decode("utf-8", "ignore") for part in parts)
+                    found[-1].append({"start": start, "secret": secret, "before": before, "after": after})
             yield pa.array(
                 found,
                 pa.list_(

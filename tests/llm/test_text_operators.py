@@ -17,7 +17,7 @@ from planlens.llm.packing import pack_documents
 from planlens.llm.quality_classifier import quality_score
 from planlens.llm.queries import packed_sequences
 from planlens.llm.repeated_passages import remove_repeats
-from planlens.llm.secret_scan import find_secrets
+from planlens.llm.secret_scan import candidates, find_secrets
 from planlens.llm.toxicity import toxicity_score
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, n long, row string, kept string"
@@ -206,6 +206,27 @@ def test_forest_removes_false_findings(spark):
     assert got == {0: True, 1: False}
 
 
+def test_passwords_of_any_form_are_candidates(spark):
+    # Made-up values; none is a credential.
+    cases = {
+        'password = "correct horse"': "correct horse",
+        "a 5\" pipe, pwd = \"x,y\"": "x,y",
+        "don't use key = b'sesame' here": "sesame",
+        "password: p@ss,w!rd": "p@ss,w!rd",
+        "host=db;password=geheim;port=1": "geheim",
+        "url=http://me:öffne@host/path": "öffne",
+        'password="open': "open",
+        "PASSWORD := abc": "abc",
+        "msg=password: sesame": "sesame",
+        "login={password:sesame": "sesame",
+    }
+    docs = documents(spark, list(cases))
+    got = {r.doc_id: r.found for r in docs.select("doc_id", candidates(F.col("text")).alias("found")).collect()}
+    for i, (text, secret) in enumerate(cases.items()):
+        starts = [f.start for f in got[i] if f.secret == secret]
+        assert starts == [text.encode().index(secret.encode())], text
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).where("false")
     weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
