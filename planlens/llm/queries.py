@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planlens.llm.contamination import find_passages
 from planlens.llm.line_dedup import BLANKS, drop_shared_lines
 from planlens.llm.mixing import cycled_weights, mix_sources
 from planlens.llm.nearest_vectors import top_matches
@@ -15,6 +17,7 @@ from planlens.llm.outliers import quality_rules
 from planlens.llm.packing import pack_documents
 from planlens.llm.quality_classifier import quality_score
 from planlens.llm.repeated_passages import remove_repeats
+from planlens.llm.token_alignment import align_tokens, group_text, link_counts, link_scores
 from planlens.llm.toxicity import toxicity_score
 
 
@@ -91,3 +94,43 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all documents; labels of every fourth id hash are held out."""
     docs, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
     return _judged(docs, labels, quality_score, folds=4, fold=2)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that stand in ten-word phrases of the benchmark, and the items they come from."""
+    found = find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["words"])
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.col("n_words").cast("long").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def token_links(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document.
+
+    ``tokenizers`` is the folder with their files, by default the one that
+    TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = _table(spark, data_dir, "documents")
+    aligned = align_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    groups = aligned.select(
+        "row",
+        F.col("id").alias("doc_id"),
+        F.size("first").cast("long").alias("n_a"),
+        F.size("second").cast("long").alias("n_b"),
+        F.length("moves").cast("long").alias("n_links"),
+        group_text("first", "second", "moves").alias("groups"),
+    ).select(
+        "*",
+        F.when(F.col("n_links") > 0, F.regexp_count("groups", F.lit(";")) + 1).otherwise(0).cast("long").alias("n_groups"),
+        F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+    )
+    return groups.join(link_scores(aligned, link_counts(aligned)), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
