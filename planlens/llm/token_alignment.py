@@ -17,6 +17,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,7 @@ class ByteLevelTokenizer:
         self.token_bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.token_bytes[i] = token
+        self.sizes = np.array([len(token) for token in self.token_bytes])
         self._fast = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._exact = tokenizers.Tokenizer.from_file(path)
         self._exact.encode_special_tokens = True
@@ -87,6 +89,7 @@ class PieceTokenizer:
             bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self._model.id_to_piece, range(self._model.get_piece_size())))
         ]
+        self.sizes = np.array([len(token) for token in self.token_bytes])
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text behind one added space."""
@@ -104,23 +107,21 @@ def align(first: list[int], second: list[int]) -> bytearray:
 
     Tokens mostly pair off one to one. From the present pair on, stretches of
     doubling length are compared as a whole at the same index shift and jumped
-    while they agree; at a difference the length halves until it is found.
+    while they agree; in the one that differs, the agreeing pairs are walked.
     There the side whose token ends first goes on until both end together,
     which may change the shift.
     """
     moves = bytearray()
     i = j = 0
-    while i < len(first):
-        length, growing = 1, True
-        while length:
-            if first[i : i + length] == second[j : j + length] and i + length <= len(first):
-                moves += bytes(length)
-                i, j = i + length, j + length
-                length = length * 2 if growing else length // 2
-            else:
-                growing = False
-                length //= 2
-        if i == len(first):
+    size = len(first)
+    while i < size:
+        start, length = i, 4
+        while first[i : i + length] == second[j : j + length] and i + length <= size:
+            i, j, length = i + length, j + length, length * 2
+        while i < size and first[i] == second[j]:
+            i, j = i + 1, j + 1
+        moves += bytes(i - start)
+        if i == size:
             break
         a, b = first[i], second[j]
         while a != b:
@@ -137,17 +138,46 @@ def align(first: list[int], second: list[int]) -> bytearray:
     return moves
 
 
-def _ends(tokens: list[int], sizes: np.ndarray) -> list[int]:
-    return np.cumsum(sizes[np.array(tokens, dtype=np.int64)]).tolist()
-
-
-def _aligned(text: str, first: list[int], second: list[int], spellings, sizes) -> bytes | None:
-    """The moves, or None if a tokenizer did not keep every byte."""
-    whole = b" " + text.encode()
-    for tokens, token_bytes in zip((first, second), spellings, strict=True):
-        if b"".join(map(token_bytes.__getitem__, tokens)) != whole:
-            return None
-    return bytes(align(_ends(first, sizes[0]), _ends(second, sizes[1])))
+class _Tokens:
+    """The tokens of a run of texts, one after the other, and where each text's begin."""
+
+    def __init__(self, tokenizer: ByteLevelTokenizer | PieceTokenizer, tokens: list[list[int]]) -> None:
+        self.first = np.concatenate(([0], np.cumsum([len(t) for t in tokens]))).astype(np.int64)
+        self.ids = np.fromiter(chain.from_iterable(tokens), np.int32, self.first[-1])
+        self.spelling = tokenizer.token_bytes
+        self.ends = np.concatenate(([0], np.cumsum(tokenizer.sizes[self.ids])))
+
+    def kept(self, texts: list[bytes]) -> np.ndarray:
+        """Which texts the tokens give back byte for byte."""
+        size = np.array([len(t) for t in texts])
+        same = np.diff(self.ends[self.first]) == size
+        if not same.all() or b"".join(map(self.spelling.__getitem__, self.ids.tolist())) != b"".join(texts):
+            for i in np.flatnonzero(same):
+                tokens = self.ids[self.first[i] : self.first[i + 1]].tolist()
+                same[i] = b"".join(map(self.spelling.__getitem__, tokens)) == texts[i]
+        return same
+
+    def lists(self) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(self.first, pa.int32()), pa.array(self.ids))
+
+
+def _aligned(texts: list[str | None], pair: list[ByteLevelTokenizer | PieceTokenizer]) -> list[pa.Array]:
+    """Both token lists and the moves of each text; empty for texts that are so or that a tokenizer changes."""
+    here = np.array([bool(text) for text in texts], dtype=bool)
+    encoded = [b" " + text.encode() for text in texts if text]
+    sides = [tokenizer.encode([text for text in texts if text]) for tokenizer in pair]
+    tokens = [_Tokens(tokenizer, side) for tokenizer, side in zip(pair, sides, strict=True)]
+    kept = tokens[0].kept(encoded) & tokens[1].kept(encoded)
+    here[here] = kept
+    if not here.all():
+        rows = [iter([ids for ids, k in zip(side, kept, strict=True) if k]) for side in sides]
+        tokens = [_Tokens(t, [next(row) if h else [] for h in here]) for t, row in zip(pair, rows, strict=True)]
+    # Texts end on both sides at once, so one list of moves runs through all of them.
+    moves = align(tokens[0].ends[1:].tolist(), tokens[1].ends[1:].tolist())
+    used = np.cumsum(np.frombuffer(moves, np.uint8) != SECOND)
+    bounds = np.where(tokens[0].first > 0, np.searchsorted(used, tokens[0].first) + 1, 0).tolist()
+    steps = [bytes(moves[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return [tokens[0].lists(), tokens[1].lists(), pa.array(steps, pa.binary())]
 
 
 def align_tokens(
@@ -167,26 +197,11 @@ def align_tokens(
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = [load_tokenizer(path) for path in (first_path, second_path)]
-        spellings = [t.token_bytes for t in pair]
-        sizes = [np.array([len(b) for b in s], dtype=np.int64) for s in spellings]
         for batch in batches:
             for at, part in text_slices(batch.column(1)):
-                texts = part.cast(pa.large_string()).to_pylist()
-                first, second = (t.encode(texts) for t in pair)
-                moves = []
-                for i, text in enumerate(texts):
-                    found = _aligned(text, first[i], second[i], spellings, sizes) if text else None
-                    if found is None:
-                        first[i], second[i], found = [], [], b""
-                    moves.append(found)
+                columns = _aligned(part.cast(pa.large_string()).to_pylist(), pair)
                 yield pa.record_batch(
-                    [
-                        batch.column(0).slice(at, len(texts)),
-                        pa.array(first, pa.list_(pa.int32())),
-                        pa.array(second, pa.list_(pa.int32())),
-                        pa.array(moves, pa.binary()),
-                    ],
-                    names=["id", "first", "second", "moves"],
+                    [batch.column(0).slice(at, len(part)), *columns], names=["id", "first", "second", "moves"]
                 )
 
     found = docs.select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(
