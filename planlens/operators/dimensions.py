@@ -70,6 +70,16 @@ def channel_distributors(distributors: DataFrame) -> DataFrame:
     ).where(F.col("channel").isin(*CHANNELS))
 
 
+#: Channel listings of distributors and warehouses that a join may send to every executor.
+BROADCAST_CHANNELS = 500_000
+
+
+def broadcast_channels(listings: DataFrame) -> DataFrame:
+    """``listings`` marked for broadcast if a bounded count says they fit; Spark picks the join otherwise."""
+    small = listings.limit(BROADCAST_CHANNELS + 1).count() <= BROADCAST_CHANNELS
+    return F.broadcast(listings) if small else listings
+
+
 def warehouse_channel(warehouse_links: DataFrame, distributors: DataFrame) -> DataFrame:
     """Distinct (wh_id, channel): the channels each warehouse serves.
 

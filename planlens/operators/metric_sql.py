@@ -105,7 +105,7 @@ d as (
   {_DIST_JOIN}
 )
 select year, period, channel, pcode, ct_id,
-       {_m("side = 'h'")} as fdos_plan, {_m("side = 'd'")} as fdos_plan_w1
+       coalesce({_m("side = 'h'")}, 0) as fdos_plan, coalesce({_m("side = 'd'")}, 0) as fdos_plan_w1
 from (select * from h union all select * from d) f
 group by all"""
 

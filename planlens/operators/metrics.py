@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlens.config import DEFAULT_TENANT, Tenant
-from planlens.operators.dimensions import channel_distributors, warehouse_channel
+from planlens.operators.dimensions import broadcast_channels, channel_distributors, warehouse_channel
 from planlens.operators.fiscal import period_window
 from planlens.sources.staging import stage_assortment, stage_products, text_to_int
 
@@ -52,6 +52,7 @@ class MetricSpec:
     weeks: int          # how many week columns (w1..wN) the metric reports
     channel: bool       # whether the metric is split by channel
     averages: bool = False
+    zero: bool = False  # whether a measure fed only NULLs is 0
 
 
 METRICS: dict[str, MetricSpec] = {
@@ -61,7 +62,7 @@ METRICS: dict[str, MetricSpec] = {
         MetricSpec("sta", 1, True, averages=True),
         MetricSpec("std", 1, True, averages=True),
         MetricSpec("stm", 1, True, averages=True),
-        MetricSpec("fdos_plan", 1, True),
+        MetricSpec("fdos_plan", 1, True, zero=True),
         MetricSpec("fdos_upd", 5, True),
         MetricSpec("fdis_plan", 5, True),
         MetricSpec("fdis_upd", 5, True),
@@ -105,8 +106,6 @@ _FACT_COLUMNS = [
 # so at most about 30 MB per executor. Beyond it Spark joins them on its own
 # terms (the facts are already one row per product and week by then).
 BROADCAST_PRODUCT_ROWS = 500_000
-#: Channel listings of distributors and warehouses that a join may send to every executor.
-BROADCAST_ROUTES = 500_000
 
 
 def _case(key: str, mapping: dict[str, str]) -> str:
@@ -319,10 +318,7 @@ def route_channels(facts: DataFrame, distributors: DataFrame, warehouse_links: D
             "'warehouse' AS r_route", "wh_id AS r_site", "channel AS r_channel"))
     if not listings:
         return facts.selectExpr(*_FACT_COLUMNS, "CASE route WHEN 'direct' THEN site END AS channel")
-    routes = reduce(DataFrame.unionByName, listings)
-    # Beyond the bound Spark picks the join.
-    if routes.limit(BROADCAST_ROUTES + 1).count() <= BROADCAST_ROUTES:
-        routes = F.broadcast(routes)
+    routes = broadcast_channels(reduce(DataFrame.unionByName, listings))
     joined = facts.join(
         routes,
         (F.col("route") == F.col("r_route")) & (F.col("site") == F.col("r_site")),
@@ -530,8 +526,9 @@ def metric_table(long: DataFrame, name: str) -> DataFrame:
     """One metric in its report shape, e.g. ``sta, sta_w1, avg13sta, avg5sta``."""
     spec = METRICS[name]
     cols = ["year", "period"] + (["channel"] if spec.channel else []) + ["pcode", "ct_id"]
-    cols.append(f"total AS {name}")
-    cols += [f"w{k} AS {name}_w{k}" for k in range(1, spec.weeks + 1)]
+    value = "coalesce({}, 0.0D)" if spec.zero else "{}"
+    cols.append(f"{value.format('total')} AS {name}")
+    cols += [f"{value.format(f'w{k}')} AS {name}_w{k}" for k in range(1, spec.weeks + 1)]
     if spec.averages:
         cols += [f"avg13 AS avg13{name}", f"avg5 AS avg5{name}"]
     return long.where(f"metric = '{name}'").selectExpr(*cols)

@@ -8,20 +8,21 @@ parameters as keyword arguments with the defaults shown.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlens.config import DEFAULT_TENANT
 from planlens.operators import audits, fiscal, metrics, neighbours, tables
 from planlens.operators.assembly import activity_spine as _spine
-from planlens.operators.assembly import report_rows
 from planlens.operators.dimensions import product_dimension as _product_dimension
 from planlens.operators.dimensions import warehouse_channel as _warehouse_channel
 from planlens.plans import marts, refresh, reports, trend
 from planlens.plans.mart_tests import run_tests
-from planlens.session import checkpoint_root, new_run_id, work_root
+from planlens.session import new_run_id, publication_root, work_root
 from planlens.sources import staging
-from planlens.sources.publish import list_parquet_tables, publish, read_published
+from planlens.sources.publish import list_parquet_tables, newest_publication, publish, read_parts, read_published
 from planlens.sources.raw import RawTables
 from planlens.sources.schemas import PLANNING_TABLES
 
@@ -133,9 +134,9 @@ def monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     The mart is written to a new location, partitioned by (year, period);
     readers switch to it only once the write has succeeded.
     """
-    root = work_root(spark, "published")
-    publish(spark, root, {"monthly_mart": (build_monthly_mart(_raw(spark, data_dir)), refresh.MART_LAYOUT)})
-    return read_published(spark, root, "monthly_mart").select(*marts.MONTHLY_COLUMNS)
+    root = publication_root(spark, data_dir)
+    done = publish(spark, root, {"monthly_mart": (build_monthly_mart(_raw(spark, data_dir)), refresh.MART_LAYOUT)})
+    return read_parts(spark, done["monthly_mart"].parts).select(*marts.MONTHLY_COLUMNS)
 
 
 def weekly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,10 +164,9 @@ def trend_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     The mart is written to a new location, partitioned by (metric, channel);
     readers switch to it only once the write has succeeded.
     """
-    root = work_root(spark, "published")
     rows = trend.trend_mart(_raw(spark, data_dir), trend.TREND_METRICS, DEFAULT_TENANT)
-    publish(spark, root, {"trend_mart": (rows, refresh.TREND_LAYOUT)})
-    return read_published(spark, root, "trend_mart").select(*trend.TREND_COLUMNS)
+    done = publish(spark, publication_root(spark, data_dir), {"trend_mart": (rows, refresh.TREND_LAYOUT)})
+    return read_parts(spark, done["trend_mart"].parts).select(*trend.TREND_COLUMNS)
 
 
 trend_salfo = _trend("SALFO")
@@ -179,10 +179,16 @@ trend_fdisconf = _trend("FDISCONF")
 def hierarchy_rollup(spark: SparkSession, data_dir: str, mart: str = "monthly_mart", level: str = "brand",
                      year: int = DEFAULT_YEAR, period: int = DEFAULT_PERIOD,
                      channel: str = DEFAULT_CHANNEL, **lists) -> DataFrame:
-    """A mart summed to one hierarchy level for one period and channel, KPIs recomputed."""
+    """A mart summed to one hierarchy level for one period and channel, KPIs recomputed.
+
+    Reads one period of the published mart if there is one, of whichever
+    application; otherwise it works out that period from the raw tables.
+    """
     builds = {"monthly_mart": marts.monthly_mart, "weekly_mart": marts.weekly_mart}
     if mart not in builds:
         raise ValueError(f"mart must be one of {sorted(builds)}, not {mart!r}")
+    if (served := _published(spark, data_dir, mart)) is not None:
+        return reports.hierarchy_rollup(served, level, year, period, channel, **lists)
     build = builds[mart]
     raw = _raw(spark, data_dir)
     anchored = metrics.anchored_facts(raw, window=_one_period(raw, year, period), prune=True)
@@ -199,14 +205,25 @@ def _one_period(raw: RawTables, year: int, period: int) -> DataFrame:
 def sales_cover_slice(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
                       period: int = DEFAULT_PERIOD, channel: str = DEFAULT_CHANNEL) -> DataFrame:
     """Sales, 5-week average sales and days of warehouse stock cover by brand."""
-    raw = _raw(spark, data_dir)
-    anchored = metrics.anchored_facts(raw, ["sta", "stock_ibn"], window=_one_period(raw, year, period), prune=True)
-    expanded = report_rows(
-        anchored, [("sta", "sta", "total"), ("avg5sta", "sta", "avg5"), ("stock_ibn", "stock_ibn", "total")]
-    )
-    dim = _product_dimension(raw.products, raw.hierarchy_names).select("pcode", "brand_id")
-    mart = expanded.join(dim, "pcode", "inner")
-    return reports.sales_cover_slice(mart, year, period, channel)
+    rows = hierarchy_rollup(spark, data_dir, level="brand", year=year, period=period, channel=channel)
+    return rows.select(F.col("ket").alias("brand_id"), "sta", "avg5sta", "stock_ibn", "scd_ibn")
+
+
+def _published(spark: SparkSession, data_dir: str, mart: str) -> DataFrame | None:
+    """The newest published version of a mart of ``data_dir``, if there is any."""
+    found = newest_publication(spark, publication_root(spark, data_dir), mart)
+    return None if found is None else read_parts(spark, found.parts)
+
+
+def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand sales of every period against the one before, last year's, and the year to date.
+
+    Served from the published monthly mart, which is built first only if there is none.
+    """
+    mart = _published(spark, data_dir, "monthly_mart")
+    if mart is None:
+        mart = monthly_mart(spark, data_dir)
+    return reports.sales_growth(mart, _raw(spark, data_dir).fiscal_weeks)
 
 
 def submission_history(spark: SparkSession, data_dir: str, metric: str = "SALFO",
@@ -232,32 +249,17 @@ def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _shared_anchored_facts(raw: RawTables) -> DataFrame:
-    """Anchored facts for jobs that build both period marts.
-
-    The week-grain facts are checkpointed once (to the shared checkpoint
-    folder), so the two marts fan out from them without reading and
-    summing the fact tables twice.
-    """
-    checkpoint_root(raw.spark)
-    window = fiscal.period_window(raw.fiscal_weeks, DEFAULT_TENANT)
-    weekly = metrics.week_facts(raw).checkpoint(eager=True)
-    return metrics.anchor_rows(weekly, window)
-
-
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three marts to a new location, switch readers to it, read the monthly mart back."""
     raw = _raw(spark, data_dir)
-    root = work_root(spark, "published")
-    anchored = _shared_anchored_facts(raw)
-    publish(spark, root, {
-        "monthly_mart": (marts.monthly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
-                         refresh.MART_LAYOUT),
-        "weekly_mart": (marts.weekly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
-                        refresh.MART_LAYOUT),
-        "trend_mart": (trend.trend_mart(raw), refresh.TREND_LAYOUT),
-    })
-    return read_published(spark, root, "monthly_mart").select(*marts.MONTHLY_COLUMNS)
+    newest = refresh.newest_arrival(raw)
+    anchored = refresh.shared_facts(raw, fiscal.period_window(raw.fiscal_weeks, DEFAULT_TENANT))
+    done = publish(
+        spark, publication_root(spark, data_dir),
+        refresh.period_marts(raw, anchored) | {"trend_mart": (trend.trend_mart(raw), refresh.TREND_LAYOUT)},
+        loaded_until=newest,
+    )
+    return read_parts(spark, done["monthly_mart"].parts).select(*marts.MONTHLY_COLUMNS)
 
 
 def rebuild_all_layers(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -275,19 +277,41 @@ LATE_REFRESH_COLUMNS = ["year", "period", "channel", "pcode", "country_id", "sta
                         "avg13sta", "avg5sta", "avg5stm", "fdis_upd"]
 
 
-def late_row_refresh(spark: SparkSession, data_dir: str, late_weeks: int = 8) -> DataFrame:
-    """Publish the monthly mart as of ``late_weeks`` before the newest feed row, then refresh it.
+def _refreshed(spark: SparkSession, data_dir: str, since: datetime) -> tuple[dict, dict]:
+    """The period marts as known at ``since``, and brought up to date from there.
 
-    The refresh recomputes only the periods touched by rows loaded after
-    that point and replaces only their partitions; the result equals the
-    mart built from scratch on all rows.
+    Versions that an earlier application published are used; what is missing is
+    built. They lie apart from the marts that reports are served from.
     """
     raw = _raw(spark, data_dir)
-    root = f"{work_root(spark, 'late_refresh')}/run={new_run_id()}"
-    newest = raw.warehouse_flows.select("loaded_at").unionByName(raw.sellout_feed.select("loaded_at")).agg(
-        F.max("loaded_at").alias("m")).select(F.expr(f"m - INTERVAL {int(late_weeks) * 7} DAYS").alias("c")).first()["c"]
-    refresh.initial_build(spark, raw, root, newest)
-    return refresh.refresh_late_rows(spark, raw, root).select(*LATE_REFRESH_COLUMNS)
+    root = publication_root(spark, data_dir, f"known-at-{since:%Y%m%dT%H%M%S}")
+    names = ("monthly_mart", "weekly_mart")
+    known = {name: newest_publication(spark, root, name, loaded_until=since) for name in names}
+    if None in known.values():
+        known = refresh.publish_as_of(spark, raw, root, since)
+    return known, refresh.refresh_marts(spark, raw, root)
+
+
+def late_row_refresh(spark: SparkSession, data_dir: str, late_weeks: int = 8) -> DataFrame:
+    """The monthly mart, refreshed from how it stood ``late_weeks`` before the newest feed row.
+
+    Only the periods touched by rows loaded after that point are computed
+    again; the result equals the mart built from scratch on all rows.
+    """
+    newest = refresh.newest_arrival(_raw(spark, data_dir))
+    _, new = _refreshed(spark, data_dir, (newest or datetime(1970, 1, 1)) - timedelta(weeks=late_weeks))
+    return read_parts(spark, new["monthly_mart"].parts).select(*LATE_REFRESH_COLUMNS)
+
+
+def restatement_report(spark: SparkSession, data_dir: str, since: datetime = datetime(2026, 12, 1)) -> DataFrame:
+    """Every figure of the monthly and weekly marts that feed rows loaded after ``since`` changed.
+
+    The marts as known at ``since`` are brought up to date by refreshing the
+    touched periods, and the two versions of these are compared.
+    """
+    old, new = _refreshed(spark, data_dir, since)
+    monthly, weekly = (refresh.restated_figures(spark, old[name], new[name]) for name in ("monthly_mart", "weekly_mart"))
+    return monthly.unionByName(weekly)
 
 
 def sellout_stream_ingest(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -306,12 +330,9 @@ def sellout_stream_ingest(spark: SparkSession, data_dir: str, run_id: str | None
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing structural tests of the three marts, with failure counts."""
     raw = _raw(spark, data_dir)
-    anchored = _shared_anchored_facts(raw)
-    return run_tests(spark, {
-        "monthly_mart": marts.monthly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
-        "weekly_mart": marts.weekly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks),
-        "trend_mart": trend.trend_mart(raw),
-    })
+    anchored = refresh.shared_facts(raw, fiscal.period_window(raw.fiscal_weeks, DEFAULT_TENANT))
+    period_marts = {name: mart for name, (mart, _) in refresh.period_marts(raw, anchored).items()}
+    return run_tests(spark, period_marts | {"trend_mart": trend.trend_mart(raw)})
 
 
 # --- audits --------------------------------------------------------------

@@ -4,16 +4,20 @@
 reading each finished layer back for the next one, so lineage stays short
 and a rerun with the same run id skips layers that already finished.
 
-``refresh_late_rows`` keeps the published monthly mart current when feed
-rows arrive late or are re-sent: it finds the fiscal periods whose 13-week
-window holds a row loaded after the last refresh, recomputes only those
-periods from all rows, replaces only their partitions and then moves the
-watermark. A stop before the watermark moves just repeats the same,
-idempotent partition replacement.
+``refresh_marts`` keeps the published monthly and weekly marts current when
+feed rows arrive late or are re-sent: it finds the fiscal periods whose 13-week
+window holds a row loaded after the marts' newest one, computes only those
+periods again from all rows, and publishes both marts together, with all other
+periods taken over from the version before. A stopped refresh has published
+nothing; the next one starts over. ``restated_figures`` lists what changed
+between two versions.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +28,16 @@ from planlens.operators.assembly import MONTHLY_MEASURES, WEEKLY_MEASURES, expan
 from planlens.operators.dimensions import product_dimension, warehouse_channel
 from planlens.operators.fiscal import period_window
 from planlens.plans import marts, trend
-from planlens.sources.publish import Layout, path_exists, publish, write_once, write_table
+from planlens.session import checkpoint_root
+from planlens.sources.publish import (
+    Layout,
+    Publication,
+    newest_publication,
+    only_periods,
+    publish,
+    read_parts,
+    write_once,
+)
 from planlens.sources.raw import RawTables
 from planlens.sources.staging import publish_staged_views, stage_sources, text_to_int
 
@@ -66,12 +79,12 @@ def rebuild_all_layers(spark: SparkSession, raw: RawTables, root: str, run_id: s
                            *[F.col(f"{m}__{f}").alias(out) for out, m, f in measures])
         return marts.finish_mart(rows, raw.products, raw.hierarchy_names, raw.fiscal_weeks, columns)
 
-    run = publish(spark, f"{root.rstrip('/')}/published", {
+    publish(spark, f"{root.rstrip('/')}/published", {
         "monthly_mart": (mart_from_wide(MONTHLY_MEASURES, marts.MONTHLY_COLUMNS), MART_LAYOUT),
         "weekly_mart": (mart_from_wide(WEEKLY_MEASURES, marts.WEEKLY_COLUMNS), MART_LAYOUT),
         "trend_mart": (trend.trend_mart(raw, tenant=tenant), TREND_LAYOUT),
     }, run_id=run_id)
-    return {"build": base, "published": f"{root.rstrip('/')}/published", "run_id": run}
+    return {"build": base, "published": f"{root.rstrip('/')}/published", "run_id": run_id}
 
 
 # --- incremental refresh of late feed rows ------------------------------------
@@ -93,58 +106,94 @@ def touched_periods(raw: RawTables, since, window: DataFrame) -> DataFrame:
     return members.select("anchor_year", "anchor_period").distinct()
 
 
-def monthly_mart_for(raw: RawTables, window: DataFrame, tenant: Tenant = DEFAULT_TENANT,
-                     prune: bool = False) -> DataFrame:
-    """The monthly mart for the anchors of ``window``.
-
-    With ``prune`` facts no anchor of the window reads are dropped before
-    any shuffle, so a refresh of a few periods sums only their facts.
-    """
-    anchored = metrics.anchored_facts(raw, tenant=tenant, window=window, prune=prune)
-    return marts.monthly_mart(anchored, raw.products, raw.hierarchy_names, raw.fiscal_weeks, tenant)
-
-
-def read_watermark(spark: SparkSession, root: str):
-    path = f"{root.rstrip('/')}/_watermark"
-    if not path_exists(spark, path):
-        return None
-    row = spark.read.parquet(path).agg(F.max("loaded_until").alias("w")).first()
-    return row["w"]
-
+def shared_facts(raw: RawTables, window: DataFrame, prune: bool = False) -> DataFrame:
+    """Anchored facts for jobs that build several marts.
 
-def write_watermark(spark: SparkSession, root: str, value) -> None:
-    spark.range(1).select(wall_clock(value).alias("loaded_until")).write.mode("append").parquet(
-        f"{root.rstrip('/')}/_watermark"
-    )
-
-
-def initial_build(spark: SparkSession, raw: RawTables, root: str, cutoff, tenant: Tenant = DEFAULT_TENANT) -> str:
-    """Publish the monthly mart from feed rows loaded up to ``cutoff`` into a new ``root``.
-
-    Fails if ``root`` already holds a mart: an initial build never replaces data.
+    The week-grain facts are checkpointed once (to the shared checkpoint
+    folder), so the marts fan out from them without reading and summing the
+    fact tables again. With ``prune`` facts that no anchor of ``window`` reads
+    are dropped before any shuffle.
     """
-    as_of = RawTables(raw.spark, raw.data_dir, feeds_loaded_until(raw, cutoff))
-    path = f"{root.rstrip('/')}/monthly_mart"
-    write_table(monthly_mart_for(as_of, period_window(raw.fiscal_weeks, tenant), tenant), path, MART_LAYOUT)
-    write_watermark(spark, root, cutoff)
-    return path
-
-
-def refresh_late_rows(spark: SparkSession, raw: RawTables, root: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    """Recompute and replace only the mart partitions touched by rows loaded since the last run.
-
-    The mart under ``root`` is the one ``initial_build`` made; replacing its
-    touched (year, period) partitions is what a refresh does.
+    checkpoint_root(raw.spark)
+    weekly = metrics.week_facts(raw, window=window, prune=prune).checkpoint(eager=True)
+    return metrics.anchor_rows(weekly, window)
+
+
+def period_marts(raw: RawTables, anchored: DataFrame) -> dict[str, tuple[DataFrame, Layout]]:
+    """The monthly and the weekly mart from anchored facts, with their layout."""
+    masters = raw.products, raw.hierarchy_names, raw.fiscal_weeks
+    return {
+        "monthly_mart": (marts.monthly_mart(anchored, *masters), MART_LAYOUT),
+        "weekly_mart": (marts.weekly_mart(anchored, *masters), MART_LAYOUT),
+    }
+
+
+def newest_arrival(raw: RawTables) -> datetime | None:
+    """When the newest feed row was loaded."""
+    arrivals = reduce(DataFrame.unionByName, [raw.table(name).select("loaded_at") for name in FEEDS])
+    return arrivals.agg(F.max("loaded_at")).first()[0]
+
+
+def publish_as_of(spark: SparkSession, raw: RawTables, root: str, until: datetime) -> dict[str, Publication]:
+    """Publish both marts from the feed rows loaded up to ``until``."""
+    known = RawTables(spark, raw.data_dir, feeds_loaded_until(raw, until))
+    anchored = shared_facts(known, period_window(raw.fiscal_weeks))
+    return publish(spark, root, period_marts(raw, anchored), loaded_until=until)
+
+
+def refresh_marts(spark: SparkSession, raw: RawTables, root: str) -> dict[str, Publication]:
+    """Bring the marts published under ``root`` up to date and return their newest publications."""
+    known = {name: newest_publication(spark, root, name, dated=True) for name in ("monthly_mart", "weekly_mart")}
+    if None in known.values():
+        raise FileNotFoundError(f"no monthly and weekly marts are published under {root}")
+    since = min(p.loaded_until for p in known.values())
+    newest = newest_arrival(raw)
+    if newest is None or newest <= since:
+        return known
+    window = period_window(raw.fiscal_weeks)
+    # One row per fiscal period at most.
+    touched = {tuple(row) for row in touched_periods(raw, since, window).collect()}
+    keys = spark.createDataFrame(sorted(touched), "anchor_year int, anchor_period int")
+    affected = window.join(F.broadcast(keys), ["anchor_year", "anchor_period"], "left_semi")
+    kept = {name: only_periods(spark, p.parts, lambda period: period not in touched) for name, p in known.items()}
+    return publish(spark, root, period_marts(raw, shared_facts(raw, affected, prune=True)), kept=kept, loaded_until=newest)
+
+
+_AVERAGES = [f"avg{weeks}{measure}" for measure in ("sta", "std", "stm") for weeks in (13, 5)]
+#: The measures that feed rows can change, by mart.
+FEED_MEASURES = {
+    "monthly_mart": ["sta", "std", "stm", "fdis_upd", *_AVERAGES],
+    "weekly_mart": ["sta", "std", "stm", "fdis_upd", *_AVERAGES, *(f"fdis_upd_w{k}" for k in range(1, 6))],
+}
+
+
+def restated_figures(spark: SparkSession, old: Publication, new: Publication) -> DataFrame:
+    """Every product figure that differs between two publications of a mart.
+
+    Only periods that one of them wrote itself are read. Repeated listings of a
+    product have equal figures and count once; a key that one side lacks has 0 there.
     """
-    since = read_watermark(spark, root)
-    path = f"{root.rstrip('/')}/monthly_mart"
-    newest = raw.warehouse_flows.select("loaded_at").unionByName(raw.sellout_feed.select("loaded_at")).agg(
-        F.max("loaded_at").alias("m")).first()["m"]
-    window = period_window(raw.fiscal_weeks, tenant)
-    if since is not None and newest is not None and newest > since:
-        touched = touched_periods(raw, since, window)
-        affected = window.join(touched, ["anchor_year", "anchor_period"], "left_semi")
-        rows = monthly_mart_for(raw, affected, tenant, prune=True)
-        write_table(rows, path, MART_LAYOUT, mode="overwrite", replace_partitions=True)
-        write_watermark(spark, root, newest)
-    return spark.read.parquet(path)
+    key = ["year", "period", "channel", "pcode", "country_id"]
+    measures = FEED_MEASURES[new.name]
+    shared = {(p.location, period) for p in only_periods(spark, old.parts, lambda _: True) for period in p.periods}
+    shared &= {(p.location, period) for p in only_periods(spark, new.parts, lambda _: True) for period in p.periods}
+    unchanged = {period for _, period in shared}
+    sides = []
+    for side, version in (("old", old), ("new", new)):
+        parts = only_periods(spark, version.parts, lambda period: period not in unchanged)
+        if parts:
+            sides.append(read_parts(spark, parts).select(F.lit(side).alias("side"), *key, *measures))
+    if not sides:
+        sides = [read_parts(spark, new.parts).select(F.lit("new").alias("side"), *key, *measures).limit(0)]
+    both = reduce(DataFrame.unionByName, sides).groupBy(*key).agg(*[
+        F.coalesce(F.max(F.when(F.col("side") == side, F.col(m))), F.lit(0.0)).alias(f"{side}_{m}")
+        for m in measures for side in ("old", "new")
+    ])
+    figures = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"old_{m}").alias("old_value"), F.col(f"new_{m}").alias("new_value"))
+        for m in measures
+    ])
+    changed = F.filter(figures, lambda f: f["old_value"] != f["new_value"])
+    return both.select(
+        F.lit(new.name.removesuffix("_mart")).alias("mart"), *key, F.explode(changed).alias("figure")
+    ).select("mart", *key, "figure.*")

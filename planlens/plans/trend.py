@@ -8,9 +8,10 @@ calendar row listed twice doubles that week, as it does in the source
 system; the period-grain order-plan headers have no target year.
 
 The facts are summed per (metric, target, submission, product code) first
-and products are joined afterwards, so a product listed twice yields two
-rows with the same value, and a hot product reaches the join already
-aggregated.
+and products are joined afterwards, so a hot product reaches the join already
+aggregated. A product listed twice yields two rows with the same value; in
+the sales forecast, listings that agree in all ids share one row with their
+values added.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from planlens.config import DEFAULT_TENANT, Tenant
 from planlens.functions.channels import report_channels
-from planlens.operators.dimensions import channel_distributors
+from planlens.operators.dimensions import broadcast_channels, channel_distributors
 from planlens.sources.staging import stage_products
 
 TREND_METRICS = ("SALFO", "FDOS", "FDIS", "MPS", "FDISCONF")
@@ -67,7 +68,7 @@ def _plan_rows(plan_lines: DataFrame, metrics: set[str], distributors: DataFrame
     if "SALFO" in metrics:
         # Forecast lines take every GT/MT listing of their distributor; lines
         # of other plans pass through with their own (or no) channel.
-        dist = channel_distributors(distributors).select(
+        dist = broadcast_channels(channel_distributors(distributors)).select(
             F.col("distributor_id").alias("d_id"), F.col("channel").alias("d_channel")
         )
         rows = rows.join(dist, F.col("distributor_id") == F.col("d_id"), "left").where(
@@ -87,7 +88,7 @@ def _plan_rows(plan_lines: DataFrame, metrics: set[str], distributors: DataFrame
 
 
 def _header_rows(order_plans: DataFrame, distributors: DataFrame, tenant: Tenant) -> DataFrame:
-    dist = channel_distributors(distributors)
+    dist = broadcast_channels(channel_distributors(distributors))
     headers = order_plans.where(F.col("kind") == "header")
     return headers.join(dist, "distributor_id", "inner").select(
         F.lit("FDOS").alias("metric"),
@@ -106,6 +107,10 @@ def _side(cond: Column) -> tuple[Column, Column]:
     return F.sum(F.when(cond, F.col("qty"))), F.count(F.when(cond, F.lit(1)))
 
 
+def _null_counts(side: Column, others: Column) -> Column:
+    return side.isNotNull() | (F.col("metric") != "SALFO") | (others == 0)
+
+
 def trend_mart(raw, metrics: Sequence[str] = TREND_METRICS, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """The trend mart for the chosen plan types (SALFO, FDOS, FDIS, MPS, FDISCONF)."""
     wanted = set(metrics)
@@ -126,14 +131,14 @@ def trend_mart(raw, metrics: Sequence[str] = TREND_METRICS, tenant: Tenant = DEF
     keys = ["metric", "gate", "target_year", "target_period", "submit_year", "submit_period", "pcode"]
     # Quantities are exact integer units (Tenant.units_sql) until summed.
     unit = F.lit(float(10 ** tenant.quantity_scale))
+    # A side whose quantities are all NULL is NULL; in the sales forecast only if the other side has no rows.
     summed = rows.groupBy(*keys).agg(
-        F.when(gt_n > 0, gt_sum.cast("double") / unit).otherwise(F.lit(0.0)).alias("gt"),
-        F.when(mt_n > 0, mt_sum.cast("double") / unit).otherwise(F.lit(0.0)).alias("mt"),
+        F.when((gt_n > 0) & _null_counts(gt_sum, mt_n), gt_sum.cast("double") / unit).otherwise(F.lit(0.0)).alias("gt"),
+        F.when((mt_n > 0) & _null_counts(mt_sum, gt_n), mt_sum.cast("double") / unit).otherwise(F.lit(0.0)).alias("mt"),
         F.when(x_n > 0, x_sum.cast("double") / unit).otherwise(F.lit(0.0)).alias("x"),
     )
-    prods = stage_products(raw.products).select(
-        F.col("pcode").alias("p_pcode"), "div_id", "brand_id", "subbrand_id", "parent_id", "ct_id"
-    )
+    ids = ["div_id", "brand_id", "subbrand_id", "parent_id", "ct_id"]
+    prods = stage_products(raw.products).groupBy(F.col("pcode").alias("p_pcode"), *ids).agg(F.count("*").alias("listings"))
     listed = summed.join(prods, F.col("pcode") == F.col("p_pcode"), "inner").where(
         F.col("gate").isNull() | (F.col("ct_id") == F.col("gate"))
     )
@@ -143,7 +148,9 @@ def trend_mart(raw, metrics: Sequence[str] = TREND_METRICS, tenant: Tenant = DEF
         .when(rc == "MT", F.col("mt") + F.col("x"))
         .otherwise(F.col("gt") + F.col("mt") + F.col("x"))
     )
-    out = listed.select("*", F.explode(report_channels()).alias("rc"))
+    times = F.when(F.col("metric") == "SALFO", F.array("listings")).otherwise(
+        F.array_repeat(F.lit(1).cast("long"), F.col("listings").cast("int")))
+    out = listed.select("*", F.explode(times).alias("times")).select("*", F.explode(report_channels()).alias("rc"))
     return out.select(
         F.col("target_year").cast("int").alias("target_year"),
         F.col("target_period").cast("int").alias("target_period"),
@@ -152,7 +159,7 @@ def trend_mart(raw, metrics: Sequence[str] = TREND_METRICS, tenant: Tenant = DEF
         "metric",
         rc.alias("channel"),
         "pcode", "div_id", "brand_id", "subbrand_id", "parent_id", "ct_id",
-        value.alias("value"),
+        (value * F.col("times")).alias("value"),
     )
 
 

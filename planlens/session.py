@@ -8,6 +8,7 @@ work unchanged; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -45,6 +46,13 @@ def work_root(spark: SparkSession, name: str) -> str:
     return f"{root}/planlens/{name}"
 
 
+def publication_root(spark: SparkSession, data_dir: str, kind: str = "published") -> str:
+    """Where publications of one data folder lie: the same for every application, another for each folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    place = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return f"{work_root(spark, kind)}/{path.getName()}-{hashlib.sha256(place.encode()).hexdigest()[:16]}"
+
+
 def new_run_id() -> str:
     """A unique, sortable-enough id for one run's output location."""
     return f"{os.getpid()}-{uuid.uuid4().hex[:12]}"

@@ -1,10 +1,12 @@
 """Publishing tables for selective reads, atomically.
 
 Each run writes every table to a new location; only after all writes
-succeed does it append one row per table to a small publication log.
-Readers resolve a table through the log's newest row, so they see the old
+succeed does it append its tables to a small publication log, as one file.
+Readers resolve a table through the log's newest entry, so they see the old
 publication or the new one, never a mix, and a stopped run leaves the
-previous publication readable. Tables are partitioned on the columns
+previous publication readable. A publication may take over fiscal periods
+that an earlier one wrote, so a refresh writes only what changed and both
+versions stay readable. Tables are partitioned on the columns
 reports filter on and sorted within files on the next ones, so parquet
 row-group statistics skip the rest (the role indexes play in a database).
 """
@@ -14,10 +16,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planlens.functions.times import wall_clock
 from planlens.session import new_run_id
 
 LOG = "_publications"
@@ -31,13 +36,8 @@ class Layout:
     spread_by: Sequence[str] = field(default_factory=tuple)
 
 
-def write_table(df: DataFrame, path: str, layout: Layout, mode: str = "errorifexists",
-                replace_partitions: bool = False) -> str:
-    """Write ``df`` as parquet with the given layout.
-
-    With ``replace_partitions`` an overwrite replaces only the partitions
-    ``df`` has rows for and keeps the others.
-    """
+def write_table(df: DataFrame, path: str, layout: Layout) -> str:
+    """Write ``df`` as parquet with the given layout to a new location."""
     out = df
     if layout.partition_by:
         # Range partitioning gives each task a contiguous slice of the
@@ -46,9 +46,7 @@ def write_table(df: DataFrame, path: str, layout: Layout, mode: str = "errorifex
         out = out.repartitionByRange(*layout.partition_by, *layout.spread_by)
     if layout.sort_by or layout.partition_by:
         out = out.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-    writer = out.write.mode(mode)
-    if replace_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = out.write
     if layout.partition_by:
         writer = writer.partitionBy(*layout.partition_by)
     writer.parquet(path)
@@ -85,37 +83,118 @@ def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame],
     return path
 
 
+@dataclass(frozen=True)
+class Part:
+    """Written rows that a publication uses: a whole location, or some fiscal periods of it."""
+
+    location: str
+    periods: tuple[tuple[int, int], ...] | None = None
+
+
+@dataclass(frozen=True)
+class Publication:
+    """One version of a table. ``loaded_until`` is the newest feed arrival it counts, if that was recorded."""
+
+    name: str
+    run_id: str
+    parts: tuple[Part, ...]
+    loaded_until: datetime | None = None
+
+
+_LOG_SCHEMA = (
+    "name string, run_id string, published_at timestamp, loaded_until timestamp_ntz,"
+    " parts array<struct<location string, periods array<struct<year int, period int>>>>"
+)
+
+
 def publish(spark: SparkSession, root: str, tables: Mapping[str, tuple[DataFrame, Layout]],
-            run_id: str | None = None) -> str:
+            run_id: str | None = None, kept: Mapping[str, Sequence[Part]] | None = None,
+            loaded_until: datetime | None = None) -> dict[str, Publication]:
     """Write every table under the run's own location, then switch readers to it.
 
     Passing the ``run_id`` of a stopped run resumes it: tables it finished
     are kept, the others are written again in fresh attempt folders.
+    ``kept`` names, for tables partitioned by fiscal period, what they take
+    over from earlier publications beside the periods written now.
     """
     run_id = run_id or new_run_id()
     root = root.rstrip("/")
-    locations = {}
+    done = {}
     for name, (df, layout) in tables.items():
-        locations[name] = write_once(spark, f"{root}/{name}/run={run_id}", lambda df=df: df, layout)
-    log = spark.createDataFrame(
-        [(name, loc, run_id) for name, loc in locations.items()], "name string, location string, run_id string"
-    ).withColumn("published_at", F.current_timestamp())
-    log.coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")
-    return run_id
-
-
-def published_location(spark: SparkSession, root: str, name: str) -> str:
-    """Location of the newest publication of ``name`` under ``root``."""
-    log = spark.read.parquet(f"{root.rstrip('/')}/{LOG}").where(F.col("name") == name)
-    row = log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).select("location").first()
+        location = write_once(spark, f"{root}/{name}/run={run_id}", lambda df=df: df, layout)
+        parts = (Part(location),)
+        if kept is not None:
+            written = written_periods(spark, location)
+            parts = (*kept[name], *([Part(location, written)] if written else []))
+        done[name] = Publication(name, run_id, parts, loaded_until)
+    now = datetime.now(timezone.utc)
+    rows = [(p.name, p.run_id, now, p.loaded_until, [(x.location, x.periods) for x in p.parts]) for p in done.values()]
+    spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")
+    return done
+
+
+def newest_publication(spark: SparkSession, root: str, name: str, dated: bool = False,
+                       loaded_until: datetime | None = None) -> Publication | None:
+    """The newest publication of ``name`` under ``root``, by whichever application, or None.
+
+    ``dated`` asks for one that recorded up to which arrival it is current,
+    ``loaded_until`` for one that is current up to exactly that.
+    """
+    path = f"{root.rstrip('/')}/{LOG}"
+    if not path_exists(spark, path):
+        return None
+    log = spark.read.schema(_LOG_SCHEMA).parquet(path).where(F.col("name") == name)
+    if dated:
+        log = log.where("loaded_until IS NOT NULL")
+    if loaded_until is not None:
+        log = log.where(F.col("loaded_until") == wall_clock(loaded_until))
+    row = log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
     if row is None:
-        raise FileNotFoundError(f"{name} has not been published under {root}")
-    return row["location"]
+        return None
+    parts = (
+        Part(p["location"], None if p["periods"] is None else tuple((x["year"], x["period"]) for x in p["periods"]))
+        for p in row["parts"]
+    )
+    return Publication(name, row["run_id"], tuple(parts), row["loaded_until"])
+
+
+def read_parts(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
+    """The rows of ``parts``; only folders of the wanted periods are listed and read."""
+    frames = []
+    for part in parts:
+        if part.periods is None:
+            frames.append(spark.read.parquet(part.location))
+        else:
+            folders = [f"{part.location}/year={year}/period={period}" for year, period in part.periods]
+            frames.append(spark.read.option("basePath", part.location).parquet(*folders))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def only_periods(spark: SparkSession, parts: Sequence[Part], wanted: Callable[[tuple[int, int]], bool]) -> list[Part]:
+    """``parts`` cut to the fiscal periods that ``wanted`` accepts."""
+    found = []
+    for part in parts:
+        periods = part.periods if part.periods is not None else written_periods(spark, part.location)
+        if periods := tuple(filter(wanted, periods)):
+            found.append(Part(part.location, periods))
+    return found
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest publication of ``name``."""
-    return spark.read.parquet(published_location(spark, root, name))
+    found = newest_publication(spark, root, name)
+    if found is None:
+        raise FileNotFoundError(f"{name} has not been published under {root}")
+    return read_parts(spark, found.parts)
+
+
+def written_periods(spark: SparkSession, location: str) -> tuple[tuple[int, int], ...]:
+    """The fiscal periods that have a folder of their own in ``location``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{location}/year=*/period=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [status.getPath() for status in fs.globStatus(pattern) or []]
+    return tuple(sorted((int(f.getParent().getName()[5:]), int(f.getName()[7:])) for f in folders))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

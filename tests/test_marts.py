@@ -25,13 +25,10 @@ def test_rollup_of_one_period_equals_rollup_of_full_mart(spark, odd_dir, mart, y
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     if mart != "monthly_mart":
         return
-    # The slice reads only sales and stock, so brands the full mart holds only
-    # through plan measures are absent; those have zeros in every slice column.
-    want = reports.sales_cover_slice(full, year, period, "GT")
+    want = reports.hierarchy_rollup(full, "brand", year, period, "GT").withColumnRenamed("ket", "brand_id")
     got = jobs.sales_cover_slice(spark, odd_dir, year=year, period=period, channel="GT")
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
-    extra = want.select(*got.columns).exceptAll(got).collect()
-    assert all(r.sta == r.avg5sta == r.stock_ibn == r.scd_ibn == 0.0 for r in extra)
+    want = want.select(*got.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 # Mart measure -> (metric job, its column, whether the metric has a channel).

@@ -1,19 +1,25 @@
 """Publishing, late-row refresh, full rebuild, stream ingest and mart tests."""
 
 import os
+import subprocess
+import sys
 import tempfile
+from datetime import datetime, timedelta
 
 from compare import assert_same, duck
 from pyspark.sql import functions as F
 
 from planlens.operators import metrics
+from planlens.operators.fiscal import period_window
 from planlens.plans import jobs, marts, refresh
-from planlens.session import work_root
-from planlens.sources.publish import Layout, publish, published_location, read_published
+from planlens.session import publication_root, work_root
+from planlens.sources.publish import Layout, newest_publication, publish, read_parts, read_published
 from planlens.sources.raw import RawTables
 from planlens.sources.staging_sql import SELLOUT_STREAM_INGEST_SQL
 from planlens.streaming.sellout_ingest import ingest_available
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 def _assert_is_mart(rows, spark, data_dir, build=marts.monthly_mart):
     """``rows`` are those of the mart built in one go, without publishing."""
@@ -23,10 +29,14 @@ def _assert_is_mart(rows, spark, data_dir, build=marts.monthly_mart):
     assert rows.exceptAll(want).isEmpty() and want.exceptAll(rows).isEmpty()
 
 
+def published_location(spark, root, name):
+    return newest_publication(spark, root, name).parts[0].location
+
+
 def test_publish_round_trip_and_pruning(spark, sf01):
     out = jobs.publish_marts(spark, sf01)
     _assert_is_mart(out, spark, sf01)
-    root = work_root(spark, "published").replace("file:", "")
+    root = publication_root(spark, sf01)
     one = read_published(spark, root, "monthly_mart").where("year = 2025 AND period = 6 AND channel = 'ALL'")
     plan = one._jdf.queryExecution().executedPlan().toString()
     pruning = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
@@ -35,7 +45,7 @@ def test_publish_round_trip_and_pruning(spark, sf01):
 
 
 def test_mart_jobs_publish_partitioned_marts(spark, sf001):
-    root = work_root(spark, "published").replace("file:", "")
+    root = publication_root(spark, sf001)
     monthly = jobs.monthly_mart(spark, sf001)
     location = published_location(spark, root, "monthly_mart").replace("file:", "")
     assert any(d.startswith("year=") for d in os.listdir(location))
@@ -68,25 +78,66 @@ def test_late_row_refresh_equals_full_build(spark, sf01):
     assert full.exceptAll(refreshed).count() == 0
 
 
-def test_late_row_refresh_touches_only_late_periods(spark, sf01):
+def test_refresh_writes_only_late_periods(spark, sf01):
     raw = RawTables(spark, sf01)
     root = tempfile.mkdtemp(prefix="late-")
-    newest = raw.sellout_feed.agg(F.max("loaded_at")).first()[0]
-    cutoff = spark.range(1).select(F.lit(newest) - F.expr("INTERVAL 21 DAYS")).first()[0]
-    refresh.initial_build(spark, raw, root, cutoff)
-    before = spark.read.parquet(f"{root}/monthly_mart")
-    window = refresh.period_window(raw.fiscal_weeks)
-    touched = {(r[0], r[1]) for r in refresh.touched_periods(raw, cutoff, window).collect()}
-    kept_before = before.where(~F.struct("year", "period").isin([F.struct(F.lit(y), F.lit(p)) for y, p in touched]))
-    kept_before = kept_before.cache()
-    kept_before.count()
-    after = refresh.refresh_late_rows(spark, raw, root)
+    cutoff = refresh.newest_arrival(raw) - timedelta(days=21)
+    old = refresh.publish_as_of(spark, raw, root, cutoff)
+    new = refresh.refresh_marts(spark, raw, root)
+    touched = {tuple(r) for r in refresh.touched_periods(raw, cutoff, period_window(raw.fiscal_weeks)).collect()}
     assert 0 < len(touched) < 48
-    untouched_after = after.where(~F.struct("year", "period").isin([F.struct(F.lit(y), F.lit(p)) for y, p in touched]))
-    assert untouched_after.exceptAll(kept_before).count() == 0
-    # A second refresh finds nothing new and leaves the mart as it is.
-    again = refresh.refresh_late_rows(spark, raw, root)
-    assert again.count() == after.count()
+    for name, build in (("monthly_mart", marts.monthly_mart), ("weekly_mart", marts.weekly_mart)):
+        kept, written = new[name].parts
+        assert kept.location == old[name].parts[0].location and set(written.periods) == touched
+        _assert_is_mart(read_parts(spark, new[name].parts), spark, sf01, build)
+    # A second refresh finds nothing new.
+    assert refresh.refresh_marts(spark, raw, root) == new
+    assert all(refresh.restated_figures(spark, p, p).isEmpty() for p in new.values())
+
+
+def test_restatement_lists_every_changed_figure(spark, sf001):
+    since = datetime(2026, 6, 1)
+    raw = RawTables(spark, sf001)
+    known = RawTables(spark, sf001, refresh.feeds_loaded_until(raw, since))
+    key = ["year", "period", "channel", "pcode", "country_id"]
+    want = set()
+    for name, build in (("monthly_mart", marts.monthly_mart), ("weekly_mart", marts.weekly_mart)):
+        sides = []
+        for tables in (known, raw):
+            mart = build(metrics.anchored_facts(tables), tables.products, tables.hierarchy_names, tables.fiscal_weeks)
+            sides.append({
+                (*(r[k] for k in key), m): r[m]
+                for r in mart.select(*key, *refresh.FEED_MEASURES[name]).collect() for m in refresh.FEED_MEASURES[name]
+            })
+        old, new = sides
+        want |= {(name[:-5], *k, old.get(k, 0), v) for k, v in new.items() if old.get(k, 0) != v}
+    got = jobs.restatement_report(spark, sf001, since).collect()
+    assert len(got) == len(want) > 0 and set(map(tuple, got)) == want
+
+
+SESSION = """
+import sys
+from pyspark.sql import SparkSession
+from planlens.plans import jobs
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "4").config("spark.checkpoint.dir", sys.argv[1]).getOrCreate())
+"""
+
+
+def test_reports_are_served_from_another_applications_mart(sf001, tmp_path):
+    def application(code):
+        command = [sys.executable, "-c", SESSION + code, str(tmp_path), sf001]
+        return subprocess.run(command, check=True, capture_output=True, text=True, timeout=600, cwd=ROOT).stdout.split()
+
+    application("jobs.monthly_mart(spark, sys.argv[2])")
+    files = application("""
+for report in (jobs.sales_growth, jobs.hierarchy_rollup, jobs.sales_cover_slice):
+    df = report(spark, sys.argv[2])
+    assert df.count() > 0
+    print(*df.inputFiles())
+""")
+    assert any("monthly_mart" in f for f in files)
+    assert {f.split("/")[-1] for f in files if "monthly_mart" not in f} <= {"fiscal_weeks.parquet"}
 
 
 def test_stream_ingest_survives_restart(spark, sf01):
