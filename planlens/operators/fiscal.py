@@ -58,7 +58,8 @@ def weeks_per_period(fiscal_weeks: DataFrame) -> DataFrame:
     )
 
 
-def period_window(fiscal_weeks: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+def period_window(fiscal_weeks: DataFrame, tenant: Tenant = DEFAULT_TENANT,
+                  before: tuple[int, int] | None = None) -> DataFrame:
     """Every fiscal period (anchor) with its trailing calendar weeks (members).
 
     Members of an anchor are the calendar weeks of periods up to and
@@ -67,7 +68,8 @@ def period_window(fiscal_weeks: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> D
     ``long_window``. ``in_period`` marks the anchor's own weeks, ``wk_rank``
     their position in the period, ``n13``/``n5`` the window sizes, which are
     smaller at the start of the calendar. Averages divide by these sizes so
-    they stay additive across products.
+    they stay additive across products. With ``before`` (year, week) only
+    earlier weeks are members.
     """
     long_n, short_n = tenant.long_window, tenant.short_window
     members = week_of_period(fiscal_weeks).select(
@@ -77,6 +79,8 @@ def period_window(fiscal_weeks: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> D
         F.col("wk_rank").alias("pos_in_period"),
         (F.col("year") * 100 + F.col("period")).alias("member_pkey"),
     )
+    if before is not None:
+        members = members.where(F.struct("member_year", "member_week") < F.struct(*map(F.lit, before)))
     anchors = previous_period(fiscal_weeks).select(
         F.col("year").alias("anchor_year"),
         F.col("period").alias("anchor_period"),

@@ -18,8 +18,10 @@ from planlens.operators import audits, fiscal, metrics, neighbours, tables
 from planlens.operators.assembly import activity_spine as _spine
 from planlens.operators.dimensions import product_dimension as _product_dimension
 from planlens.operators.dimensions import warehouse_channel as _warehouse_channel
-from planlens.plans import marts, refresh, reports, trend
+from planlens.plans import marts, planning_reports, refresh, reports, trend
+from planlens.plans.current_period import current_period_mart as _current_period_mart
 from planlens.plans.mart_tests import run_tests
+from planlens.plans.reconciliation import source_reconciliation as _source_reconciliation
 from planlens.session import new_run_id, publication_root, work_root
 from planlens.sources import staging
 from planlens.sources.publish import list_parquet_tables, newest_publication, publish, read_parts, read_published
@@ -234,6 +236,31 @@ def submission_history(spark: SparkSession, data_dir: str, metric: str = "SALFO"
     return trend.submission_history(rows, metric, channel, target_year, target_period, **lists)
 
 
+def current_period_mart(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, week: int = 25) -> DataFrame:
+    """The monthly mart of the period in progress in the given week, with actuals up to the last full week."""
+    return _current_period_mart(_raw(spark, data_dir), year, week)
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each submitted sales forecast was from sell-out, by brand and channel."""
+    return planning_reports.forecast_accuracy(_raw(spark, data_dir))
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of weeks that distributors and warehouses failed to report."""
+    return planning_reports.feed_gaps(_raw(spark, data_dir))
+
+
+def supply_projection(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, period: int = DEFAULT_PERIOD) -> DataFrame:
+    """Warehouse stock projected week by week from the plans submitted in one period."""
+    return planning_reports.supply_projection(_raw(spark, data_dir), year, period)
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each source the reports count, and why not the rest."""
+    return _source_reconciliation(_raw(spark, data_dir))
+
+
 # --- publishing, refresh, streaming --------------------------------------
 
 def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from planlens.operators.dimensions import PRODUCT_DIMENSION_SQL, WAREHOUSE_CHANN
 from planlens.operators.fiscal import PERIOD_WINDOW_SQL, PREVIOUS_PERIOD_SQL, WEEKS_PER_PERIOD_SQL
 from planlens.operators.metric_sql import METRIC_SQL
 from planlens.operators.table_sql import TABLE_SQL
+from planlens.plans.report_sql import REPORT_SQL
 from planlens.sources.staging_sql import STAGING_SQL
 
 REFERENCE_SQL: dict[str, str] = {
@@ -23,4 +24,5 @@ REFERENCE_SQL: dict[str, str] = {
     **STAGING_SQL,
     **AUDIT_SQL,
     **TABLE_SQL,
+    **REPORT_SQL,
 }

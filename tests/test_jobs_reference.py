@@ -8,6 +8,7 @@ from planlens.operators.dimensions import PRODUCT_DIMENSION_SQL, WAREHOUSE_CHANN
 from planlens.operators.fiscal import PERIOD_WINDOW_SQL, PREVIOUS_PERIOD_SQL, WEEKS_PER_PERIOD_SQL
 from planlens.operators.table_sql import TABLE_SQL
 from planlens.plans import jobs
+from planlens.plans.report_sql import REPORT_SQL
 from planlens.sources.staging_sql import STAGING_SQL
 
 CASES = {
@@ -19,6 +20,7 @@ CASES = {
     **{k: v for k, v in STAGING_SQL.items() if k != "sellout_stream_ingest"},
     **AUDIT_SQL,
     **TABLE_SQL,
+    **REPORT_SQL,
 }
 
 

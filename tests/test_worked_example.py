@@ -147,6 +147,18 @@ def test_weekly_mart(spark, planning_dir):
     assert {c: row[c] for c in expected} == expected
 
 
+def test_period_in_progress_counts_full_weeks_only(spark, planning_dir):
+    # Week 4 is running: eleven full weeks lie before it, and warehouses have reported no stock yet.
+    mart = jobs.current_period_mart(spark, planning_dir, year=2025, week=4).cache()
+    assert {(r.year, r.period, r.jml_week) for r in mart.collect()} == {(2025, 1, 5)}
+    rows = _by_channel(mart, "A")
+    expected = {"sta": (30, 65, 95), "avg13sta": (80 / 11, 65 / 11, 145 / 11), "avg5sta": (16, 13, 29),
+                "stm": (65, 130, 195), "std": (130, 0, 130), "stock_subdist": (888, 0, 888), "stock_ibn": (0, 0, 0),
+                "salfo": (100, 50, 150), "fdis_upd": (260, 0, 260), "fdos_plan": (160, 0, 160), "mps": (30, 30, 30)}
+    for column, values in expected.items():
+        assert tuple(rows[c][column] for c in ("GT", "MT", "ALL")) == pytest.approx(values), column
+
+
 def test_rollup_recomputes_kpis_on_sums(spark, planning_dir):
     row = jobs.hierarchy_rollup(spark, planning_dir, level="brand", year=2025, period=1, channel="ALL").first()
     assert (row["fdis_plan"], row["std"], row["persen_sl_fdis"]) == (320, 130, 40.625)
