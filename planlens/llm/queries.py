@@ -17,7 +17,7 @@ from planlens.llm.outliers import quality_rules
 from planlens.llm.packing import pack_documents
 from planlens.llm.quality_classifier import quality_score
 from planlens.llm.repeated_passages import remove_repeats
-from planlens.llm.token_alignment import align_tokens, group_text, link_counts, link_scores
+from planlens.llm.token_alignment import align_tokens, link_counts, link_scores
 from planlens.llm.toxicity import toxicity_score
 
 
@@ -124,12 +124,9 @@ def token_links(spark: SparkSession, data_dir: str, tokenizers: str | None = Non
         F.col("id").alias("doc_id"),
         F.size("first").cast("long").alias("n_a"),
         F.size("second").cast("long").alias("n_b"),
+        F.col("n_groups").cast("long").alias("n_groups"),
         F.length("moves").cast("long").alias("n_links"),
-        group_text("first", "second", "moves").alias("groups"),
-    ).select(
-        "*",
-        F.when(F.col("n_links") > 0, F.regexp_count("groups", F.lit(";")) + 1).otherwise(0).cast("long").alias("n_groups"),
-        F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "groups_sha256",
     )
     return groups.join(link_scores(aligned, link_counts(aligned)), "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"

@@ -13,21 +13,21 @@ stands for a token of the other.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from planlens.llm.storage import stored
 from planlens.llm.words import text_slices
@@ -36,9 +36,9 @@ from planlens.llm.words import text_slices
 BOTH, FIRST, SECOND = 0, 1, 2
 #: Distinct id pairs that a task holds at once, about 17 bytes each.
 MOST_PAIRS = 8_000_000
-#: Links counted in a task before their counts are handed on.
-COUNTED_AT_ONCE = 4_000_000
 
+#: Rows whose links are looked up together.
+_ROWS = 200
 #: How byte-level vocabularies split a text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The splitter of the faster library fails on longer runs of white space.
@@ -48,6 +48,9 @@ _LONG_SPACE = 200_000
 class ByteLevelTokenizer:
     """A byte-level BPE vocabulary from a ``tokenizer.json`` file."""
 
+    #: Tokens only cut the text's bytes.
+    lossless = True
+
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             definition = json.load(file)
@@ -66,8 +69,13 @@ class ByteLevelTokenizer:
             self.token_bytes[i] = token
         self.sizes = np.array([len(token) for token in self.token_bytes])
         self._fast = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._exact = tokenizers.Tokenizer.from_file(path)
-        self._exact.encode_special_tokens = True
+        self._path = path
+
+    @cached_property
+    def _exact(self) -> tokenizers.Tokenizer:
+        tokenizer = tokenizers.Tokenizer.from_file(self._path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text behind one added space."""
@@ -83,6 +91,8 @@ class ByteLevelTokenizer:
 class PieceTokenizer:
     """A sentencepiece model, which puts a space before each text itself."""
 
+    lossless = False
+
     def __init__(self, path: str) -> None:
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.token_bytes = [
@@ -144,13 +154,15 @@ class _Tokens:
     def __init__(self, tokenizer: ByteLevelTokenizer | PieceTokenizer, tokens: list[list[int]]) -> None:
         self.first = np.concatenate(([0], np.cumsum([len(t) for t in tokens]))).astype(np.int64)
         self.ids = np.fromiter(chain.from_iterable(tokens), np.int32, self.first[-1])
-        self.spelling = tokenizer.token_bytes
+        self.spelling, self.lossless = tokenizer.token_bytes, tokenizer.lossless
         self.ends = np.concatenate(([0], np.cumsum(tokenizer.sizes[self.ids])))
 
     def kept(self, texts: list[bytes]) -> np.ndarray:
         """Which texts the tokens give back byte for byte."""
         size = np.array([len(t) for t in texts])
         same = np.diff(self.ends[self.first]) == size
+        if same.all() and self.lossless:
+            return same
         if not same.all() or b"".join(map(self.spelling.__getitem__, self.ids.tolist())) != b"".join(texts):
             for i in np.flatnonzero(same):
                 tokens = self.ids[self.first[i] : self.first[i + 1]].tolist()
@@ -161,8 +173,38 @@ class _Tokens:
         return pa.ListArray.from_arrays(pa.array(self.first, pa.int32()), pa.array(self.ids))
 
 
+def _pairs(first: np.ndarray, second: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """The ids that each move links, as one number: the first in its upper, the second in its lower 32 bits."""
+    # Every text uses up its tokens, so positions run on over the texts.
+    a, b = ((np.cumsum(step != other) - (step != other)) for other in (SECOND, FIRST))
+    return (first[a].astype(np.int64) << 32) | second[b]
+
+
+@lru_cache(maxsize=1)
+def _numerals(size: int) -> list[str]:
+    """Each id below ``size`` followed by a comma, a bar and a semicolon."""
+    return [f"{i}{mark}" for i in range(size) for mark in ",|;"]
+
+
+def _group_texts(tokens: list[_Tokens], step: np.ndarray) -> Iterator[str]:
+    """The groups of each text as ``a1,a2|b1;a3|b2,b3``: the ids of both sides in order."""
+    group, last = [], []
+    for side, other in enumerate((SECOND, FIRST)):
+        # A token's last link is the one after which its side goes on.
+        ends = step[step != other] == BOTH
+        group.append(2 * (np.cumsum(ends) - ends) + side)
+        last.append(np.where(ends, 1 + side, 0))
+    order = np.argsort(np.concatenate(group), kind="stable")
+    ids = np.concatenate([side.ids for side in tokens]).astype(np.int64)
+    codes = (3 * ids + np.concatenate(last))[order].tolist()
+    marks = _numerals(max(len(side.spelling) for side in tokens))
+    bounds = (tokens[0].first + tokens[1].first).tolist()
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        yield "".join(map(marks.__getitem__, codes[a:b]))[:-1]
+
+
 def _aligned(texts: list[str | None], pair: list[ByteLevelTokenizer | PieceTokenizer]) -> list[pa.Array]:
-    """Both token lists and the moves of each text; empty for texts that are so or that a tokenizer changes."""
+    """The columns of ``align_tokens`` for a run of texts."""
     here = np.array([bool(text) for text in texts], dtype=bool)
     encoded = [b" " + text.encode() for text in texts if text]
     sides = [tokenizer.encode([text for text in texts if text]) for tokenizer in pair]
@@ -177,18 +219,39 @@ def _aligned(texts: list[str | None], pair: list[ByteLevelTokenizer | PieceToken
     used = np.cumsum(np.frombuffer(moves, np.uint8) != SECOND)
     bounds = np.where(tokens[0].first > 0, np.searchsorted(used, tokens[0].first) + 1, 0).tolist()
     steps = [bytes(moves[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    return [tokens[0].lists(), tokens[1].lists(), pa.array(steps, pa.binary())]
+    pairs = _pairs(tokens[0].ids, tokens[1].ids, np.frombuffer(moves, np.uint8))
+    counts = np.unique(pairs, return_counts=True)
+    packer = zstandard.ZstdCompressor(level=1)
+    links = [packer.compress(pairs[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    groups = _group_texts(tokens, np.frombuffer(moves, np.uint8))
+    on_first = np.full(len(texts) + 1, len(counts[0]), np.int32)
+    on_first[0] = 0
+    return [
+        tokens[0].lists(),
+        tokens[1].lists(),
+        pa.array(steps, pa.binary()),
+        pa.array(links, pa.binary()),
+        pa.array([step.count(BOTH) for step in steps], pa.int32()),
+        pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups], pa.string()),
+        *(pa.ListArray.from_arrays(pa.array(on_first), pa.array(c, pa.int64())) for c in counts),
+    ]
 
 
 def align_tokens(
     docs: DataFrame, first_path: str, second_path: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Aligned tokens of each text: (row, id, first, second, moves), one row per input row.
+    """Aligned tokens of each text, one row per input row: (row, id, first, second, moves,
+    links, n_groups, groups_sha256, pairs, times).
 
     ``first`` and ``second`` are the token ids by the two tokenizer files, with
     one space put before the text; strings of special tokens are plain text.
     ``moves`` has one byte per link. All three are empty for null and empty
     texts and for those that a tokenizer does not give back byte for byte.
+    ``groups_sha256`` tells alignments apart: the hash of all groups, written as
+    ``a1,a2|b1;a3|b2,b3``, or empty without tokens.
+    ``links`` packs the linked ids for ``link_scores``.
+    ``pairs`` and ``times`` count the linked ids of a whole run of rows, on one
+    row of it; ``link_counts`` adds them up.
     ``row`` numbers the rows. Repeated and null ids keep their rows; other
     columns are ignored. The result is written to the shared folder, as
     tokenizing costs more than reading it again.
@@ -200,27 +263,23 @@ def align_tokens(
         for batch in batches:
             for at, part in text_slices(batch.column(1)):
                 columns = _aligned(part.cast(pa.large_string()).to_pylist(), pair)
-                yield pa.record_batch(
-                    [batch.column(0).slice(at, len(part)), *columns], names=["id", "first", "second", "moves"]
-                )
+                names = ["id", "first", "second", "moves", "links", "n_groups", "groups_sha256", "pairs", "times"]
+                yield pa.record_batch([batch.column(0).slice(at, len(part)), *columns], names=names)
 
     found = docs.select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(
-        tokens, f"id {spark_type}, first array<int>, second array<int>, moves binary"
+        tokens,
+        f"id {spark_type}, first array<int>, second array<int>, moves binary, links binary, n_groups int,"
+        " groups_sha256 string, pairs array<long>, times array<long>",
     )
     return stored(found.select(F.monotonically_increasing_id().alias("row"), "*"), "token-alignments")
 
 
-def _links(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, linked ids as one number, links before each row) of runs of rows of an alignment."""
-    first, second, moves = (batch.column(batch.schema.get_field_index(c)) for c in ("first", "second", "moves"))
-    for at, part in text_slices(moves):
-        bounds = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
-        step = np.frombuffer(part.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-        a, b = (ids.slice(at, len(part)).flatten().to_numpy(zero_copy_only=False) for ids in (first, second))
-        # Every row uses up its tokens, so positions run on over the rows.
-        a_at, b_at = np.cumsum(step != SECOND), np.cumsum(step != FIRST)
-        a_at, b_at = a_at - (step != SECOND), b_at - (step != FIRST)
-        yield at, (a[a_at].astype(np.int64) << 32) | b[b_at], bounds - bounds[0]
+def _links(packed: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, linked ids, links before each row) of a few rows at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for at in range(0, len(packed), _ROWS):
+        rows = [np.frombuffer(unpack(links), np.int64) for links in packed.slice(at, _ROWS).to_pylist()]
+        yield at, np.concatenate(rows), np.concatenate(([0], np.cumsum([len(row) for row in rows])))
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -230,28 +289,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     bits. ``best`` marks the highest counts of each second id, ties included.
     """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-
-        def counts() -> pa.RecordBatch:
-            pair, n = np.unique(np.concatenate(waiting), return_counts=True)
-            waiting.clear()
-            return pa.record_batch([pair, n], names=["pair", "n"])
-
-        for batch in batches:
-            for _, pairs, _ in _links(batch):
-                waiting.append(pairs)
-                if sum(map(len, waiting)) >= COUNTED_AT_ONCE:
-                    yield counts()
-        if waiting:
-            yield counts()
-
-    pairs = (
-        aligned.select("first", "second", "moves")
-        .mapInArrow(counted, "pair long, n long")
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"))
-    )
+    counted = aligned.where(F.size("pairs") > 0).select(F.explode(F.arrays_zip("pairs", "times")).alias("c"))
+    pairs = counted.groupBy(F.col("c.pairs").alias("pair")).agg(F.sum("c.times").alias("n"))
     highest = F.max("n").over(Window.partitionBy(F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))))
     return pairs.withColumn("best", F.col("n") == highest)
 
@@ -275,7 +314,7 @@ def link_scores(aligned: DataFrame, counts: DataFrame, most_pairs: int = MOST_PA
         def scored(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             pair, n, best = known.value
             for batch in batches:
-                for at, links, first in _links(batch):
+                for at, links, first in _links(batch.column(1)):
                     place = np.minimum(np.searchsorted(pair, links), len(pair) - 1) if len(pair) else links[:0]
                     here = pair[place] == links if len(pair) else np.zeros(len(links), bool)
                     totals = []
@@ -288,42 +327,8 @@ def link_scores(aligned: DataFrame, counts: DataFrame, most_pairs: int = MOST_PA
                         [batch.column(0).slice(at, len(first) - 1), *totals], names=["row", "n_best", "count_sum"]
                     )
 
-        sums = aligned.select("row", "first", "second", "moves").mapInArrow(
+        sums = aligned.select("row", "links").mapInArrow(
             scored, "row long, n_best long, count_sum long"
         )
         found = sums if found is None else found.unionByName(sums)
     return found.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-
-
-@lru_cache(maxsize=1)
-def _numerals(size: int) -> list[str]:
-    """Each id below ``size`` followed by a comma, a bar and a semicolon."""
-    return [f"{i}{mark}" for i in range(size) for mark in ",|;"]
-
-
-@F.arrow_udf(StringType())
-def group_text(first: pa.Array, second: pa.Array, moves: pa.Array) -> pa.Array:
-    """Groups as ``a1,a2|b1;a3|b2,b3``: the ids of both sides in order."""
-    result = []
-    for at, part in text_slices(moves):
-        rows = [side.slice(at, len(part)) for side in (first, second)]
-        step = np.frombuffer(b"".join(part.to_pylist()), np.uint8)
-        ids, group, last = [], [], []
-        for rows_of_side, other, side in ((rows[0], SECOND, 0), (rows[1], FIRST, 1)):
-            ids.append(rows_of_side.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-            # A token's last link is the one after which its side goes on.
-            moved = step[step != other]
-            ends = moved == BOTH
-            group.append(2 * (np.cumsum(ends) - ends) + side)
-            last.append(np.where(ends, 1 + side, 0))
-        order = np.argsort(np.concatenate(group), kind="stable")
-        codes = (3 * np.concatenate(ids) + np.concatenate(last))[order]
-        most = int(codes.max()) // 3 if len(codes) else 0
-        marks = _numerals(1 << max(16, most.bit_length()))
-        tokens = sum(pc.list_value_length(r).to_numpy(zero_copy_only=False).astype(np.int64) for r in rows)
-        bounds = np.concatenate(([0], np.cumsum(tokens))).tolist()
-        codes = codes.tolist()
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            result.append("".join(map(marks.__getitem__, codes[a:b]))[:-1])
-    return pa.array(result, pa.string())
-

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
 
 import pytest
 
-from planlens.llm.token_alignment import align, align_tokens, group_text, link_counts, link_scores, load_tokenizer
+from planlens.llm.token_alignment import align, align_tokens, link_counts, link_scores, load_tokenizer
 
 ODD = [None, "", " ", "a", "▁", "a▁b", "\0", "<s> <|endoftext|> <0x41>", "naïve  文字\tÖ\r\n\n", "ab" * 4000, " " * 300_000 + "x"]
 
@@ -46,8 +47,8 @@ def test_links_and_counts_match_all_pairs(spark, most_pairs):
     aligned = align_tokens(docs.coalesce(2), *paths)
     scores = {r.row: (r.n_best, r.count_sum) for r in link_scores(aligned, link_counts(aligned), most_pairs).collect()}
     got = sorted(
-        (r.id, r.text, list(r.first), list(r.second), len(r.moves), *scores[r.row])
-        for r in aligned.select("*", group_text("first", "second", "moves").alias("text")).collect()
+        (r.id, r.groups_sha256, r.n_groups, list(r.first), list(r.second), len(r.moves), *scores[r.row])
+        for r in aligned.collect()
     )
 
     a, b = map(load_tokenizer, paths)
@@ -77,13 +78,14 @@ def test_links_and_counts_match_all_pairs(spark, most_pairs):
             groups.append("|".join(",".join(str(ids[k]) for k in side) for ids, side in ((first, sides[0]), (second, sides[1]))))
             ai, bi = sides[0].stop, sides[1].stop
         counts.update(links)
-        rows.append((i // 2, ";".join(groups), first, second, links))
+        digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
+        rows.append((i // 2, digest, len(groups), first, second, links))
     highest = Counter()
     for (_, y), n in counts.items():
         highest[y] = max(highest[y], n)
     assert got == sorted(
-        (i, text, x, y, len(links), sum(counts[p] == highest[p[1]] for p in links), sum(counts[p] for p in links))
-        for i, text, x, y, links in rows
+        (i, text, n, x, y, len(links), sum(counts[p] == highest[p[1]] for p in links), sum(counts[p] for p in links))
+        for i, text, n, x, y, links in rows
     )
 
 
