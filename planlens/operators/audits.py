@@ -156,24 +156,18 @@ def audit_expression(df: DataFrame, predicate: str | Column) -> DataFrame:
 
 
 def audit_exclusive_ranges(df: DataFrame, lower: str, upper: str, by: Sequence[str] = (),
-                           gaps: str = "allowed", zero_length: bool = False,
-                           bucket: Column | None = None) -> DataFrame:
+                           gaps: str = "allowed", zero_length: bool = False) -> DataFrame:
     """Ranges that are empty, lack a bound, or break the gap rule with the next range.
 
     Within each group ranges are ordered by lower then upper, NULLs last.
     ``gaps``: ``allowed`` needs upper <= next lower, ``not_allowed`` equality,
-    ``required`` upper < next lower. ``bucket`` (default: the lower bound's
-    second) splits large groups for the neighbour lookup.
+    ``required`` upper < next lower.
     """
     rules = {"allowed": "<=", "not_allowed": "=", "required": "<"}
     if gaps not in rules:
         raise ValueError(f"gaps must be one of {sorted(rules)}")
     lo, hi = F.col(lower), F.col(upper)
-    if bucket is None:
-        # Second buckets: a bucket holds one group's rows of one second, and
-        # the per-group bucket summary is bounded by the time span, not the rows.
-        bucket = F.date_trunc("second", lo) if dict(df.dtypes)[lower].startswith("timestamp") else lo
-    with_next = neighbour_value(df, list(by), [lo, hi], lower, bucket, "_next_lower")
+    with_next = neighbour_value(df, list(by), [lo, hi], lower, "_next_lower")
     empty = (lo > hi) if zero_length else (lo >= hi)
     gap_ok = F.expr(f"`{upper}` {rules[gaps]} _next_lower")
     fail = lo.isNull() | hi.isNull() | empty | (F.col("_next_lower").isNotNull() & ~gap_ok)
@@ -262,17 +256,15 @@ def audit_relationships(child: DataFrame, col: str, parent: DataFrame, field: st
 
 
 def audit_sequential_values(df: DataFrame, col: str, step: int = 1, by: Sequence[str] = (),
-                            bucket: Column | None = None, unit: str | None = None) -> DataFrame:
+                            unit: str | None = None) -> DataFrame:
     """Rows whose value is not the previous value (in order, per group) plus ``step``.
 
     With ``unit`` (e.g. ``day``, ``month``) values are dates or times, and a
     step is that unit. The first row of each group passes.
     """
     c = F.col(col)
-    if bucket is None:
-        bucket = F.floor(c / F.lit(1000)) if dict(df.dtypes)[col] in ("int", "bigint", "smallint") else c
     prev = f"previous_{col}"
-    with_prev = neighbour_value(df, list(by), [c], col, bucket, prev, direction="previous")
+    with_prev = neighbour_value(df, list(by), [c], col, prev, direction="previous")
     if unit is None:
         follows = c == F.col(prev) + step
     else:

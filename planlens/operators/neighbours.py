@@ -1,68 +1,53 @@
-"""Next and previous values within ordered groups, without a hot single task.
-
-A plain ``lead``/``lag`` window sends every row of a group to one task; a
-group holding a third of the data would then run alone. Here rows are cut
-into ordered buckets within each group (a bucket is a monotone function of
-the ordering value, e.g. its day). The neighbour inside a bucket comes from
-a window over (group, bucket); the neighbour of a bucket's edge row is the
-first (or last) value of the adjacent non-empty bucket, found with a window
-over the small per-bucket summary. The answer equals the plain window's.
+"""Next and previous values within ordered groups, without a task that holds a whole group.
+
+A plain ``lead``/``lag`` window sends every row of a group to one task. Here all
+rows are range-partitioned in order, so a large group lies in several
+neighbouring partitions. Neighbours inside a partition come from a window over
+that part of the group. At its edges the first (or last) value of the group's
+next part is handed over, from a summary with one row for each part. The answer
+equals the plain window's.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from planlens.session import checkpoint_root
+
+_TIE, _PART = "_nb_tie", "_nb_part"
 
-def neighbour_value(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column],
-    value: str,
-    bucket: Column,
-    out: str,
-    direction: str = "next",
-) -> DataFrame:
+
+def neighbour_value(df: DataFrame, by: Sequence[str], order: Sequence[Column], value: str, out: str,
+                    direction: str = "next") -> DataFrame:
     """Add ``out``: ``value`` of the next (or previous) row in ``order`` within ``by``.
 
-    ``order`` columns sort ascending with NULLs last; ``bucket`` must be
-    non-decreasing along that order (rows sorting equal share a bucket).
+    ``order`` columns sort ascending with NULLs last. Rows that tie follow each
+    other in any order. The sorted rows are written once with a reliable
+    checkpoint, so that partition boundaries cannot shift between two reads.
     """
     if direction not in ("next", "previous"):
         raise ValueError("direction must be 'next' or 'previous'")
-    b = "_nb_bucket"
-    data = df.withColumn(b, bucket)
-    bucket_order = F.col(b).asc_nulls_last()
-    ordered = [o.asc_nulls_last() for o in order]
-    within = Window.partitionBy(*by, b).orderBy(*ordered)
+    checkpoint_root(df.sparkSession)
+    ordered = [*[o.asc_nulls_last() for o in order], F.col(_TIE).asc()]
+    # The row number also parts a large group of ties.
+    placed = df.withColumn(_TIE, F.monotonically_increasing_id())
+    placed = placed.repartitionByRange(*by, *ordered).withColumn(_PART, F.spark_partition_id()).checkpoint()
     shift = F.lead if direction == "next" else F.lag
-    data = data.withColumn("_nb_in", shift(F.col(value)).over(within)).withColumn(
-        "_nb_pos", F.row_number().over(within)
-    ).withColumn("_nb_cnt", F.count(F.lit(1)).over(Window.partitionBy(*by, b)))
-    # First and last value of each bucket, in the row order.
-    order_struct = F.struct(*[part for o in order for part in (F.when(o.isNull(), 1).otherwise(0), o)])
-    summary = data.groupBy(*by, b).agg(
-        F.min_by(F.col(value), order_struct).alias("_nb_first"),
-        F.max_by(F.col(value), order_struct).alias("_nb_last"),
-    )
-    across = Window.partitionBy(*by).orderBy(bucket_order)
-    if direction == "next":
-        summary = summary.withColumn("_nb_edge", F.lead("_nb_first").over(across))
-        edge_row = F.col("_nb_pos") == F.col("_nb_cnt")
-    else:
-        summary = summary.withColumn("_nb_edge", F.lag("_nb_last").over(across))
-        edge_row = F.col("_nb_pos") == 1
-    keys = [*by, b]
-    edges = summary.select(*[F.col(k).alias(f"_nb_k{i}") for i, k in enumerate(keys)], "_nb_edge")
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_nb_k{i}"))
-        cond = c if cond is None else cond & c
-    joined = data.join(edges, cond, "left").drop(*[f"_nb_k{i}" for i in range(len(keys))])
-    return joined.withColumn(out, F.when(edge_row, F.col("_nb_edge")).otherwise(F.col("_nb_in"))).drop(
-        b, "_nb_in", "_nb_pos", "_nb_cnt", "_nb_edge"
-    )
-
+    within = Window.partitionBy(*by, _PART).orderBy(*ordered)
+    inside = placed.withColumns({
+        "_nb_in": shift(F.col(value)).over(within),
+        "_nb_edge": shift(F.lit(True)).over(within).isNull(),
+    })
+    place = F.struct(*[part for o in order for part in (o.isNull(), o)], _TIE)
+    edge = F.min_by(F.col(value), place) if direction == "next" else F.max_by(F.col(value), place)
+    across = Window.partitionBy(*by).orderBy(_PART)
+    parts = placed.groupBy(*by, _PART).agg(edge.alias("_nb_value")).withColumn("_nb_other", shift("_nb_value").over(across))
+    keys = [*by, _PART]
+    parts = parts.select(*[F.col(k).alias(f"_nb_k{i}") for i, k in enumerate(keys)], "_nb_other")
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_nb_k{i}")) for i, k in enumerate(keys)])
+    found = F.when(F.col("_nb_edge"), F.col("_nb_other")).otherwise(F.col("_nb_in")).alias(out)
+    return inside.join(parts, same, "left").select(*[F.col(c) for c in df.columns], found)

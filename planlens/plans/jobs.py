@@ -256,6 +256,27 @@ def supply_projection(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
     return planning_reports.supply_projection(_raw(spark, data_dir), year, period)
 
 
+def product_segments(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, week: int = 26) -> DataFrame:
+    """Products by sales volume (A, B, C) and steadiness (X, Y, Z) over the year up to one week."""
+    return planning_reports.product_segments(_raw(spark, data_dir), year, week)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's next weekly sell-out per channel, smoothed from its own history."""
+    return planning_reports.demand_forecast(_raw(spark, data_dir))
+
+
+def replenishment_proposal(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, week: int = 26) -> DataFrame:
+    """What each warehouse should ship to its distributors after one week."""
+    return planning_reports.replenishment_proposal(_raw(spark, data_dir), year, week)
+
+
+def double_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each reported sales and delivery total is a feed line counted again, and why."""
+    mart = build_monthly_mart(_raw(spark, data_dir))
+    return planning_reports.double_count_report(_raw(spark, data_dir), mart)
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each source the reports count, and why not the rest."""
     return _source_reconciliation(_raw(spark, data_dir))
@@ -427,9 +448,7 @@ def audit_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, event-to-next-event ranges that are empty or open."""
     events = _raw(spark, data_dir).events
-    ranges = neighbours.neighbour_value(
-        events, ["user_id"], [F.col("ts")], "ts", F.date_trunc("second", F.col("ts")), "next_ts"
-    )
+    ranges = neighbours.neighbour_value(events, ["user_id"], [F.col("ts")], "ts", "next_ts")
     return audits.audit_exclusive_ranges(ranges, "ts", "next_ts", ["user_id"])
 
 

@@ -136,7 +136,47 @@ select t as table_name, s as source,
        count(*) as rows, sum(coalesce(qty, 0)) as qty
 from rows_of r group by all"""
 
+PRODUCT_SEGMENTS_SQL = f"""{_MASTERS},
+year_of as (select year, week from weeks where (year, week) <= (2025, 26) order by year desc, week desc limit 52),
+grid as (
+  select l.pcode, y.year, y.week, coalesce(sum(f.qty), 0) as qty
+  from listed l cross join year_of y left join warehouse_flows f
+    on f.pcode = l.pcode and f.year = y.year and f.week = y.week and f.flow = 'omset' group by all),
+sums as (select pcode, sum(qty) as qty, stddev_pop(qty::double) as spread, avg(qty::double) as mean from grid group by pcode),
+ranked as (
+  select *, coalesce(sum(greatest(qty, 0)) over (order by qty desc, pcode rows between unbounded preceding and 1 preceding), 0)
+            as before, sum(greatest(qty, 0)) over () as total, case when qty > 0 then spread / mean end as variation
+  from sums)
+select pcode, qty, variation,
+       case when qty <= 0 then 'C' when before * 100 < total * 80 then 'A' when before * 100 < total * 95 then 'B' else 'C' end
+         as volume_class,
+       case when variation <= 0.5 then 'X' when variation <= 1 then 'Y' else 'Z' end as steadiness_class
+from ranked"""
+
+REPLENISHMENT_PROPOSAL_SQL = f"""{_MASTERS},
+recent as (select year, week from weeks where (year, week) <= (2025, 26) order by year desc, week desc limit 5),
+stock as (select site_type, site_id, pcode, sum(coalesce(qty, 0)) as qty from stock_snapshots
+          where year = 2025 and week = 26 group by all),
+needs as (
+  select distributor_id, pcode, sum(f.qty) / 5.0 * 2 - coalesce(any_value(s.qty), 0) as need
+  from feed f join recent using (year, week) join listed using (pcode)
+  left join stock s on s.site_type = 'distributor' and s.site_id = distributor_id and s.pcode = f.pcode
+  where distributor_id is not null group by all having need > 0),
+links as (select distinct distributor_id, wh_id from warehouse_links where wh_id <> ''),
+split as (
+  select n.*, l.wh_id, need::double / greatest(1, (select count(*) from links x where x.distributor_id = n.distributor_id)) as part
+  from needs n left join links l using (distributor_id)),
+held as (
+  select p.*, case when p.wh_id is null then 0 else greatest(coalesce(s.qty, 0), 0) end::double as available,
+         sum(part) over (partition by p.wh_id, p.pcode) as wanted
+  from split p left join stock s on s.site_type = 'warehouse' and s.site_id = p.wh_id and s.pcode = p.pcode)
+select wh_id, distributor_id, pcode, part as need, available, part * least(1, available / wanted) as ship,
+       exists (select 1 from assortment a where a.distributor_id = h.distributor_id and a.pcode = h.pcode) as listed
+from held h"""
+
 REPORT_SQL = {
+    "replenishment_proposal": REPLENISHMENT_PROPOSAL_SQL,
+    "product_segments": PRODUCT_SEGMENTS_SQL,
     "forecast_accuracy": FORECAST_ACCURACY_SQL,
     "feed_gaps": FEED_GAPS_SQL,
     "supply_projection": SUPPLY_PROJECTION_SQL,

@@ -21,23 +21,23 @@ def _rows(df, *cols):
 def test_neighbour_matches_plain_window_with_a_hot_group(spark):
     rows = [(1, i, float(i % 7)) for i in range(300)] + [(2, 5, 1.0), (2, 5, 2.0), (None, 3, 0.0), (3, None, 1.0)]
     df = spark.createDataFrame(rows, "g int, x int, v double")
-    got = neighbour_value(df, ["g"], [F.col("x")], "x", F.floor(F.col("x") / 10), "nx")
+    got = neighbour_value(df, ["g"], [F.col("x")], "x", "nx")
     plain = df.withColumn("nx", F.lead("x").over(Window.partitionBy("g").orderBy(F.col("x").asc_nulls_last())))
     assert _rows(got, "g", "x", "nx") == _rows(plain, "g", "x", "nx")
-    prev = neighbour_value(df, ["g"], [F.col("x")], "x", F.floor(F.col("x") / 10), "px", direction="previous")
+    prev = neighbour_value(df, ["g"], [F.col("x")], "x", "px", direction="previous")
     plain_prev = df.withColumn("px", F.lag("x").over(Window.partitionBy("g").orderBy(F.col("x").asc_nulls_last())))
     assert _rows(prev, "g", "x", "px") == _rows(plain_prev, "g", "x", "px")
 
 
 def test_neighbour_ungrouped(spark):
     df = spark.createDataFrame([(i,) for i in [5, 1, 30, 12, 12, 99]], "x int")
-    got = neighbour_value(df, [], [F.col("x")], "x", F.floor(F.col("x") / 10), "nx")
+    got = neighbour_value(df, [], [F.col("x")], "x", "nx")
     assert sorted((r.x, r.nx) for r in got.collect()) == [(1, 5), (5, 12), (12, 12), (12, 30), (30, 99), (99, None)]
 
 
 def test_exclusive_ranges(spark):
     ok = spark.createDataFrame([(1, 1, 3), (1, 3, 5), (2, 1, 2)], "k int, lo int, hi int")
-    assert audits.audit_exclusive_ranges(ok, "lo", "hi", ["k"], bucket=F.col("lo")).count() == 0
+    assert audits.audit_exclusive_ranges(ok, "lo", "hi", ["k"]).count() == 0
     bad = spark.createDataFrame([(1, 1, 4), (1, 3, 5), (1, 6, 6), (1, None, 9)], "k int, lo int, hi int")
     got = {(r.lower_bound, r.upper_bound) for r in audits.audit_exclusive_ranges(bad, "lo", "hi", ["k"]).collect()}
     assert got == {(1, 4), (6, 6), (None, 9)}

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 from types import SimpleNamespace
 
-from planlens.plans import reports, trend
+import pytest
+from pyspark.sql import functions as F
+
+from planlens.plans import jobs, planning_reports, reports, trend
+from planlens.sources.raw import RawTables
 from planlens.sources.schemas import RAW_SCHEMAS
 
 
@@ -48,8 +53,6 @@ def _table(spark, name, rows):
 
 
 def test_forecast_trend_adds_equal_listings_and_keeps_null_sides_apart(spark):
-    from decimal import Decimal
-
     def line(pcode, site, qty):
         return {"plan": "salfo", "year_upload": 2025, "period_upload": 1, "year": 2025, "week": 6, "pcode": pcode,
                 "site_id": site, "qty": None if qty is None else Decimal(qty)}
@@ -73,3 +76,65 @@ def test_forecast_trend_adds_equal_listings_and_keeps_null_sides_apart(spark):
         ("A", "b"): (10, 14, 24), ("A", None): (5, 7, 12), ("B", "b"): (None, 0, None), ("C", "b"): (0, 4, 4),
         ("D", "b"): (0, 0, 0),
     }
+
+
+def test_demand_forecast_smooths_every_series(spark):
+    rng = random.Random(2)
+    weeks = [(2024, 51), (2024, 52), *((2025, w) for w in range(1, 9))]
+    feed = []
+    for channel, pcode in (("GT", "A"), ("MT", "A"), ("GT", "B"), ("GT", "gone")):
+        for year, week in rng.sample(weeks[2:] if pcode == "B" else weeks, 5):
+            feed += [(channel, pcode, year, week, rng.choice([None, -3, 5, 8])) for _ in range(rng.randint(1, 2))]
+    feed.append(("MT", "B", 2025, 8, 4))
+    raw = SimpleNamespace(
+        sellout_feed=_table(spark, "sellout_feed", [
+            {"feed": c, "pcode": p, "year": str(y), "week": f" {w:02}", "qty": None if q is None else Decimal(q)}
+            for c, p, y, w, q in feed]),
+        products=_table(spark, "products", [{"pcode": p, "div_id": "v"} for p in "AAB"] + [{"pcode": "gone"}]),
+        fiscal_weeks=_table(spark, "fiscal_weeks", [{"year": y, "week": w, "period": 1} for y, w in weeks * 2]),
+    )
+    got = {(r.channel, r.pcode): tuple(r[2:]) for r in planning_reports.demand_forecast(raw).collect()}
+    feed = [row for row in feed if row[1] != "gone"]
+    newest = max(weeks.index(row[2:4]) for row in feed)
+    assert set(got) == {row[:2] for row in feed}
+    for key, result in got.items():
+        own = [(weeks.index(row[2:4]), row[4] or 0) for row in feed if row[:2] == key]
+        demand = [sum(q for at, q in own if at == w) for w in range(min(own)[0], newest + 1)]
+        tried = []
+        for alpha in (tenth / 10 for tenth in range(1, 10)):
+            level, errors = demand[0], 0
+            for value in demand[1:]:
+                errors += (value - level) ** 2
+                level += alpha * (value - level)
+            tried.append((errors, alpha, level))
+        errors, alpha, level = min(tried)
+        assert result == pytest.approx((len(demand), alpha, level, (errors / max(len(demand) - 1, 1)) ** 0.5))
+
+
+def test_double_counts_add_up(spark, sf01):
+    raw = RawTables(spark, sf01)
+    once = raw.products.groupBy("pcode").agg(*[F.min(c).alias(c) for c in raw.products.columns[1:]])
+    for products in (raw.products, once):
+        tables = RawTables(spark, sf01, {"products": products})
+        rows = planning_reports.double_count_report(tables, jobs.build_monthly_mart(tables)).collect()
+        assert len(rows) == 4 * 48
+        assert all(r.reported == r.true_qty + r.resent_qty + r.both_channels_qty + r.listings_qty for r in rows)
+        assert any(r.resent_qty for r in rows) and any(r.both_channels_qty for r in rows)
+    assert not any(r.listings_qty for r in rows)
+
+
+def test_tenants_are_found_in_the_catalog(spark):
+    columns = "year string, week string, qty decimal(18,4)"
+    for schema, table, rows in (
+        ("tenants_a", "T_feed", [("2025", "1", 2), ("2025", " 01", 3), (None, "1", None)]),
+        ("tenants_a", "t_feed_mt", [("2025", "2", 5)]), ("tenants_b", "t_feed", [("2025", "9", 7)]),
+        ("tenants_b", "other", [("2025", "1", 99)]), ("elsewhere", "t_feed", [("2025", "1", 99)]),
+    ):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        spark.createDataFrame([(y, w, q and Decimal(q)) for y, w, q in rows], columns).write.saveAsTable(f"{schema}.{table}")
+    weeks = spark.createDataFrame([(2025, 1, 1), (2025, 1, 1), (2025, 1, 2)], "year int, period int, week int")
+    got = {tuple(r) for r in planning_reports.tenant_sellout(spark, weeks, "TENANTS%", "t_feed%").collect()}
+    assert got == {
+        ("tenants_a", "GT", 2025, 1, 2, 5), ("tenants_a", "GT", None, None, 1, 0), ("tenants_a", "MT", 2025, 1, 1, 5),
+        ("tenants_b", "GT", None, None, 1, 7),
+    }
