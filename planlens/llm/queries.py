@@ -27,9 +27,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than blanks; 0 for null."""
-    # Each word but the last ends where a blank follows a character that is none.
-    single = F.btrim(F.translate(text, BLANKS[1:], " " * (len(BLANKS) - 1)), F.lit(" "))
-    return F.when(F.length(single) > 0, F.regexp_count(single, F.lit("(?<! ) ")) + 1).otherwise(0).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(f"[^{BLANKS}]++")), F.lit(0)).cast("long")
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
