@@ -10,22 +10,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from planlens.llm.storage import replace_columns, stored
+from planlens.llm.storage import replace_columns, sized, stored
 from planlens.llm.words import SPACES, Words, mix, sliced_words
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-#: Documents a language and source need for an estimate of their own.
-GROUP_DOCUMENTS = 200
-#: Share of a group's documents that its estimate rests on, and steps to settle it. With half of them,
-#: copies of an outlier may be up to nearly half of a group and still not enter its estimate.
+#: Average documents of its language that each source counts beside its own, and each language of everything.
+#: They steady the estimate of a small source and fade as it grows.
+PRIOR = 50
+#: Share of a group's documents that its estimate rests on. With half of them, copies of an outlier
+#: may be up to nearly half of a group and still not enter its estimate.
 CORE = 0.5
-STEPS = 3
+#: An estimate has settled when a step lowers the mean logarithm of the determinants by less than this.
+SETTLED = 0.01
+STEPS = 12
 #: Smallest spread a statistic is credited with; most documents hold no symbol or double line at all.
 LEAST_SPREAD = (0.25, 0.03, 0.05, 0.25, 0.15)
 #: Medians of the chi-square distribution with as many degrees of freedom as there are statistics.
 MEDIAN_DISTANCE = 4.3515
+#: Estimates of a few dozen numbers that a join may send to every executor.
+BROADCAST_ESTIMATES = 100_000
 
 
 def _per_document(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -88,18 +93,6 @@ def _statistics() -> list[Column]:
     ]
 
 
-def _groups(stats: DataFrame) -> DataFrame:
-    """(lang, source, group): own groups where large enough, else the language's rest, else everyone's rest."""
-    sizes = stats.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    own = F.col("n") >= GROUP_DOCUMENTS
-    rest = F.sum(F.when(~own, F.col("n"))).over(Window.partitionBy("lang")) >= GROUP_DOCUMENTS
-    return sizes.select(
-        F.col("lang").alias("of_lang"),
-        F.col("source").alias("of_source"),
-        F.when(own, F.xxhash64(F.lit(2), "lang", "source")).when(rest, F.xxhash64(F.lit(1), "lang")).otherwise(0).alias("group"),
-    )
-
-
 def _distance(size: int) -> Column:
     """Squared Mahalanobis distance of ``x`` from ``center``, by the rows of ``whiten``."""
     away = [F.col("x")[j] - F.col("center")[j] for j in range(size)]
@@ -108,26 +101,70 @@ def _distance(size: int) -> Column:
 
 
 def _estimate(core: DataFrame, size: int) -> DataFrame:
-    """Mean and whitening matrix of each group's core, from sums that combine before the shuffle."""
+    """Mean, whitening matrix and log-determinant by (group, start), from sums that combine before the shuffle."""
     pairs = [(i, j) for i in range(size) for j in range(i + 1)]
-    sums = core.groupBy("group").agg(
-        F.count("*").alias("n"),
-        F.array(*[F.sum(F.col("x")[i]) for i in range(size)]).alias("sums"),
-        F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in pairs]).alias("products"),
+    moments = [F.col("x")[i] for i in range(size)] + [F.col("x")[i] * F.col("x")[j] for i, j in pairs]
+    names = [f"m{i}" for i in range(len(moments))]
+    own = core.groupBy("lang_group", "group", "start").agg(
+        F.count("*").alias("n"), *[F.sum(m).alias(name) for m, name in zip(moments, names, strict=True)]
     )
+    # One row for each source, whatever its size.
+    language, everything = Window.partitionBy("lang_group", "start"), Window.partitionBy("start")
+
+    def steadied(name: str) -> Column:
+        overall = F.sum(name).over(everything) / F.sum("n").over(everything)
+        of_language = (F.sum(name).over(language) + PRIOR * overall) / (F.sum("n").over(language) + PRIOR)
+        return (F.col(name) + PRIOR * of_language) / (F.col("n") + PRIOR)
+
+    means = own.select("group", "start", F.array(*[steadied(name) for name in names]).alias("moments"))
 
     def invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for group, n, total, products in frame.itertuples(index=False):
-                mean, spread = np.array(total) / n, np.zeros((size, size))
-                for (i, j), value in zip(pairs, products, strict=True):
-                    spread[i, j] = spread[j, i] = value / n - mean[i] * mean[j]
-                spread += np.diag(np.square(LEAST_SPREAD))
-                rows.append((group, mean.tolist(), np.linalg.inv(np.linalg.cholesky(spread)).ravel().tolist()))
-            yield pd.DataFrame(rows, columns=["group", "center", "whiten"])
-
-    return stored(sums.mapInPandas(invert, "group long, center array<double>, whiten array<double>"), "estimates")
+            for group, start, values in frame.itertuples(index=False):
+                mean, spread = np.array(values[:size]), np.zeros((size, size))
+                for (i, j), value in zip(pairs, values[size:], strict=True):
+                    spread[i, j] = spread[j, i] = value - mean[i] * mean[j]
+                root = np.linalg.cholesky(spread + np.diag(np.square(LEAST_SPREAD)))
+                volume = 2 * np.log(np.diag(root)).sum()
+                rows.append((group, start, mean.tolist(), np.linalg.inv(root).ravel().tolist(), volume))
+            yield pd.DataFrame(rows, columns=["group", "start", "center", "whiten", "volume"])
+
+    schema = "group long, start int, center array<double>, whiten array<double>, volume double"
+    return sized(stored(means.mapInPandas(invert, schema), "estimates"), BROADCAST_ESTIMATES)
+
+
+def _starts(sound: DataFrame, size: int) -> DataFrame:
+    """First estimates, from vectors whose distance from their group's medians is kept, damped or made equal."""
+    # A normal distribution's quartiles lie 1.35 standard deviations apart.
+    scales = []
+    for i in range(size):
+        q = F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000)
+        spread = F.greatest((q[2] - q[0]) / 1.35, F.lit(LEAST_SPREAD[i]))
+        scales.append(F.struct(q[1].alias("middle"), spread.alias("spread")))
+    scales = stored(sound.groupBy("group").agg(F.array(*scales).alias("scales")), "scales")
+    away = F.zip_with("x", "scales", lambda x, scale: (x - scale["middle"]) / scale["spread"])
+    length = F.sqrt(F.aggregate("away", F.lit(0.0), lambda total, a: total + a * a) / size)
+    ways = [F.col("away"), F.transform("away", F.tanh), F.transform("away", lambda a: a / F.greatest("length", F.lit(1e-9)))]
+    vectors = [F.zip_with(way, "scales", lambda a, scale: scale["middle"] + scale["spread"] * a) for way in ways]
+    found = sound.join(sized(scales, BROADCAST_ESTIMATES), "group").withColumn("away", away).withColumn("length", length)
+    return _estimate(found.select("lang_group", "group", F.posexplode(F.array(*vectors)).alias("start", "x")), size)
+
+
+def _least_determinant(sound: DataFrame, size: int) -> DataFrame:
+    """(group, center, whiten): for each group the estimate of least determinant that any start leads to."""
+    estimate, before = _starts(sound, size), None
+    for _ in range(STEPS):
+        measured = sound.join(estimate, "group").select("lang_group", "group", "start", "x", _distance(size).alias("distance"))
+        edge = measured.groupBy("group", "start").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
+        edge = sized(stored(edge, "edges"), BROADCAST_ESTIMATES)
+        estimate = _estimate(measured.join(edge, ["group", "start"]).where("distance <= edge"), size)
+        now = estimate.agg(F.avg("volume")).first()[0]
+        if now is None or (before is not None and before - now < SETTLED):
+            break
+        before = now
+    best = estimate.groupBy("group").agg(F.min(F.struct("volume", "start", "center", "whiten")).alias("best"))
+    return best.select("group", "best.center", "best.whiten")
 
 
 def quality_rules(
@@ -144,15 +181,17 @@ def quality_rules(
     A document fails the base rules with fewer than ``least_words`` words or if
     more than ``most_repeated`` percent of them lie in repeated three-word
     windows. The rest are compared with their language and source by a
-    minimum-covariance-determinant estimate: starting from medians, each step
-    takes the CORE share of documents nearest to the centre and estimates mean and
-    covariance anew from them, so outliers do not shape what they are measured
-    against. A squared Mahalanobis distance over ``cutoff`` rejects.
+    minimum-covariance-determinant estimate: each step takes the CORE share of
+    documents nearest to the centre and estimates mean and covariance anew from
+    them, so outliers do not shape what they are measured against. Steps go on
+    until the determinants settle; of three starts the smallest counts. A
+    squared Mahalanobis distance over ``cutoff`` rejects.
 
     All estimates rest on all documents, by sums and mergeable quantiles; no
-    group is gathered in one task. Small groups share an estimate. Null texts
-    have no words; null languages and sources are groups like others. Input
-    columns named as a result are replaced.
+    group is gathered in one task. A source of few documents leans on its
+    language, and a language of few on everything, the less the more they hold.
+    Null texts have no words; null languages and sources are groups like
+    others. Input columns named as a result are replaced.
     """
     lang, source = F.col("row")[lang_column], F.col("row")[source_column]
     counted = stored(
@@ -165,26 +204,22 @@ def quality_rules(
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
     size = len(LEAST_SPREAD)
-    named = counted.withColumn("lang", lang).withColumn("source", source)
-    groups = stored(_groups(named.where("NOT base_failed")), "groups")
-    same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-    grouped = named.join(groups, same, "left").withColumn("x", F.array(*_statistics()))
-    sound = stored(grouped.where("NOT base_failed").select("group", "x"), "statistics")
-
-    middle = F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(size)])
-    diagonal = [1 / LEAST_SPREAD[i] / 2 if i == j else 0.0 for i in range(size) for j in range(size)]
-    estimate = sound.groupBy("group").agg(middle.alias("center")).withColumn(
-        "whiten", F.array(*[F.lit(v) for v in diagonal])
-    )
-    for _ in range(STEPS):
-        measured = sound.join(estimate, "group").select("group", "x", _distance(size).alias("distance"))
-        edge = measured.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
-        estimate = _estimate(measured.join(edge, "group").where("distance <= edge"), size)
+    # Hashes pass over nulls, so these are told apart by flags.
+    grouped = counted.withColumns({
+        "lang_group": F.xxhash64(lang.isNull(), lang),
+        "group": F.xxhash64(lang.isNull(), source.isNull(), lang, source),
+        "x": F.array(*_statistics()),
+    })
+    sound = stored(grouped.where("NOT base_failed").select("lang_group", "group", "x"), "statistics")
+    estimate = _least_determinant(sound, size)
+    estimate = sized(stored(estimate, "estimates"), BROADCAST_ESTIMATES)
+
     measured = sound.join(estimate, "group").select("group", _distance(size).alias("distance"))
-    scale = measured.groupBy("group").agg(
-        F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale")
-    )
-    judged = grouped.join(estimate.join(scale, "group"), "group", "left")
+    median = F.percentile_approx("distance", 0.5, 1000)
+    overall = measured.agg(median).first()[0] or 0.0
+    typical = (F.count("*") * median + PRIOR * overall) / (F.count("*") + PRIOR)
+    scale = measured.groupBy("group").agg(F.greatest(typical / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale"))
+    judged = grouped.join(sized(stored(estimate.join(scale, "group"), "scaled-estimates"), BROADCAST_ESTIMATES), "group", "left")
     distance = F.when(~F.col("base_failed"), _distance(size) / F.col("scale"))
     kept = ~F.col("base_failed") & F.coalesce(distance <= cutoff, F.lit(True))
     results = {c: F.col(c) for c in (*COUNTS, "base_failed")} | {"distance": distance, "kept": kept}

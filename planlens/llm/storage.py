@@ -27,9 +27,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 BROADCAST_ROWS = 1_000_000
 
 
-def sized(df: DataFrame) -> DataFrame:
-    """Mark a table of a few numeric columns for broadcast if it is small; Spark picks the join otherwise."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a table of a few numeric columns for broadcast if it has at most ``rows``; Spark picks the join otherwise."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
 def replace_columns(df: DataFrame, row: str, results: dict[str, Column]) -> DataFrame:

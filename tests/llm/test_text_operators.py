@@ -195,6 +195,16 @@ def test_many_copies_of_an_outlier_are_still_rejected(spark):
     assert not any(got[i] for i in range(300, 450))
 
 
+def test_a_source_of_few_documents_leans_on_its_language(spark):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, rng.randint(60, 300)), "en", "large") for i in range(240)]
+    rows += [(i, prose(rng, 150), "en", None) for i in range(240, 243)]
+    rows += [(243, " ".join(f"{w}###" for w in prose(rng, 150).split()), "en", None), (244, prose(rng, 150), None, "large")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.kept for r in quality_rules(docs).collect()}
+    assert [got[i] for i in range(240, 245)] == [True, True, True, False, True]
+
+
 def test_forest_removes_false_findings(spark):
     # Made-up values; none is a credential.
     rng = random.Random(9)
