@@ -25,14 +25,12 @@ from planlens.llm.words import text_slices
 #: Bytes compressed together.
 BLOCK_BYTES = 1024
 DICTIONARY_BYTES = 65_536
-#: Blocks of each class that its dictionary is trained on, at most.
-TRAINING_BLOCKS = 40_000
 LEVEL = 3
 
 
 def _blocks(texts: list[str]) -> list[bytes]:
     encoded = [text.encode() for text in texts]
-    return [t[i : i + BLOCK_BYTES] for t in encoded for i in range(0, len(t), BLOCK_BYTES)][:TRAINING_BLOCKS]
+    return [t[i : i + BLOCK_BYTES] for t in encoded for i in range(0, len(t), BLOCK_BYTES)]
 
 
 def _dictionary(texts: list[str]) -> bytes:
