@@ -1,5 +1,7 @@
 """Report requests against the full marts."""
 
+import re
+
 import pytest
 
 from planlens.plans import jobs
@@ -81,3 +83,32 @@ def test_monthly_mart_equals_composition_of_metric_queries(spark, odd_dir):
     assert len(a) == len(b) > 0
     assert (a[key].fillna("-").values == b[key].fillna("-").values).all()
     assert all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for c in cols for x, y in zip(a[c], b[c]))
+
+
+def test_wide_rows_sum_each_field_once_for_all_metrics_and_channels(spark):
+    from planlens.operators.assembly import WEEKLY_MEASURES, wide_rows
+
+    schema = ("anchor_year int, anchor_period int, pcode string, ct_id string, metric string, channel string,"
+              " family string, id long, in_period boolean, wk_rank long, n13 long, n5 long, qty long")
+    key = (2025, 6, "P1", None)
+    rows = [
+        (*key, "sta", "GT", "trailing", 1, True, 1, 13, 5, 30_000),
+        (*key, "sta", "GT", "trailing", 9, False, None, 13, 5, 100_000),
+        (*key, "sta", "MT", "trailing", 2, True, 2, 13, 5, 20_000),
+        (*key, "mps", None, "period", 1, True, 2, 13, 5, 7),
+        (*key, "fdis_plan", "EXP", "period", 1, True, 1, 13, 5, 5),
+        (*key, "fdis_plan", "gt", "period", 1, True, 1, 13, 5, 99),
+        (2025, 7, "P1", None, "fdis_plan", None, "period", 1, True, 1, 13, 5, 99),
+    ]
+    wide = wide_rows(spark.createDataFrame(rows, schema), WEEKLY_MEASURES)
+    first, second = wide.orderBy("period").collect()
+    found = {name: value for name, value in first.asDict().items() if value is not None}
+    assert found == {
+        "year": 2025, "period": 6, "pcode": "P1", "sta__w1__gt": 30_000, "sta__avg13__gt": 1.0, "sta__avg5__gt": 0.6,
+        "sta__avg13__mt": 2 / 13, "sta__avg5__mt": 0.4, "mps__total__any": 7, "mps__w2__any": 7,
+        "fdis_plan__w1__exp": 5,
+    }
+    assert {name for name, value in second.asDict().items() if value is not None} == {"year", "period", "pcode"}
+    # The sums made for each incoming row: one for each field, not one for each of the many columns.
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"THEN qty#\d+L? END", plan)) == len({field for _, _, field in WEEKLY_MEASURES})
