@@ -13,7 +13,14 @@ from planlens.operators import metrics
 from planlens.operators.fiscal import period_window
 from planlens.plans import jobs, marts, refresh
 from planlens.session import publication_root, work_root
-from planlens.sources.publish import Layout, newest_publication, publish, read_parts, read_published
+from planlens.sources.publish import (
+    Layout,
+    newest_publication,
+    publish,
+    read_parts,
+    read_published,
+    write_table,
+)
 from planlens.sources.raw import RawTables
 from planlens.sources.staging_sql import SELLOUT_STREAM_INGEST_SQL
 from planlens.streaming.sellout_ingest import ingest_available
@@ -207,3 +214,18 @@ def test_resumed_write_keeps_stopped_attempts_and_reuses_finished_ones(spark):
     calls = []
     again = write_once(spark, folder, lambda: calls.append(1) or spark.range(7), Layout())
     assert again == first and not calls
+
+
+def test_writing_a_table_computes_each_row_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).selectExpr("id % 4 AS k", "id").mapInArrow(counted, "k long, id long")
+    path = write_table(rows, str(tmp_path / "t"), Layout(partition_by=("k",), spread_by=("id",), slices=3))
+    assert seen.value == 1000
+    assert spark.read.parquet(path).count() == 1000
+    assert all(1 <= len(list((tmp_path / "t" / f"k={k}").glob("*.parquet"))) <= 3 for k in range(4))
