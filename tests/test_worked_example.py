@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from planlens.operators.metrics import FACT_TABLES
 from planlens.plans import jobs
 from planlens.sources.schemas import RAW_SCHEMAS
 
@@ -180,3 +181,28 @@ def test_trend_mart(spark, planning_dir):
         ("MPS", "A", 12): (30, 30, 30),
         ("FDISCONF", "A", 12): (100, 100, 100),
     }
+
+
+def test_period_marts_read_the_facts_once(spark, planning_dir):
+    from planlens.operators.fiscal import period_window
+    from planlens.plans import refresh
+    from planlens.sources.raw import RawTables
+
+    raw = RawTables(spark, str(planning_dir))
+    made = refresh.period_marts(raw, period_window(raw.fiscal_weeks))
+    monthly, weekly = (set(made[name][0].inputFiles()) for name in ("monthly_mart", "weekly_mart"))
+    assert monthly == weekly
+    assert not any(f"/{table}.parquet" in file for table in FACT_TABLES for file in monthly)
+
+
+def test_superseded_plan_uploads_go_before_they_are_summed(spark):
+    from planlens.operators.metrics import counted_plans
+
+    window = spark.createDataFrame(
+        [(2024, 12, 2025, 1, True), (2024, 12, 2024, 52, False), (None, None, 2024, 1, True)],
+        "prev_year int, prev_period int, member_year int, member_week int, in_period boolean")
+    plans = spark.createDataFrame(
+        [(2025, 1, 2024, 12, 1.0), (2025, 1, 2024, 12, 1.0), (2025, 1, 2024, 11, 2.0), (2024, 52, 2024, 12, 3.0),
+         (2024, 1, 2023, 12, 4.0), (None, 1, 2024, 12, 5.0)],
+        "year int, week int, year_upload int, period_upload int, qty double")
+    assert [row.qty for row in counted_plans(plans, window).collect()] == [1.0, 1.0]
