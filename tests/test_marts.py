@@ -112,3 +112,25 @@ def test_wide_rows_sum_each_field_once_for_all_metrics_and_channels(spark):
     # The sums made for each incoming row: one for each field, not one for each of the many columns.
     plan = wide._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"THEN qty#\d+L? END", plan)) == len({field for _, _, field in WEEKLY_MEASURES})
+
+
+def test_written_metrics_give_the_same_wide_rows_as_facts(spark):
+    from planlens.operators.assembly import WEEKLY_MEASURES, expand_wide, wide_from_metrics, wide_rows
+    from planlens.operators.metrics import aggregate_metrics
+
+    schema = ("anchor_year int, anchor_period int, pcode string, ct_id string, metric string, channel string,"
+              " family string, id long, in_period boolean, wk_rank long, n13 long, n5 long, qty long, n long")
+    facts = spark.createDataFrame([
+        (2025, 6, "P1", "C1", "sta", "GT", "trailing", 1, True, 1, 13, 5, 30_001, 1),
+        (2025, 6, "P1", "C1", "sta", "MT", "trailing", 2, True, 2, 13, 5, -30_001, 1),
+        (2025, 6, "P1", "C1", "fdis_plan", "EXP", "period", 1, True, 1, 13, 5, 5, 1),
+        (2025, 6, "P1", None, "mps", None, "period", 1, True, 2, 13, 5, 7, 1),
+        (2025, 7, "P2", "C1", "mps", None, "period", 1, True, 2, 13, 5, None, 1),
+    ], schema)
+    wide = wide_from_metrics(aggregate_metrics(facts), WEEKLY_MEASURES)
+    assert wide.count() == 3  # one row for a product, period and country, not one for each channel
+    want = expand_wide(wide_rows(facts, WEEKLY_MEASURES), WEEKLY_MEASURES)
+    got = expand_wide(wide, WEEKLY_MEASURES)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    total = got.where("pcode = 'P1' AND ct_id = 'C1' AND channel = 'ALL'").first()
+    assert total.sta == 3.0001 and total.fdis_plan == 0.0005

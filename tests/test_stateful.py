@@ -229,3 +229,11 @@ def test_writing_a_table_computes_each_row_once(spark, tmp_path):
     assert seen.value == 1000
     assert spark.read.parquet(path).count() == 1000
     assert all(1 <= len(list((tmp_path / "t" / f"k={k}").glob("*.parquet"))) <= 3 for k in range(4))
+
+
+def test_columns_added_after_sorting_keep_the_order_of_rows(spark, tmp_path):
+    layout = Layout(partition_by=("k",), sort_by=("v",), complete=lambda rows: rows.selectExpr("v", "v * 2 AS twice", "k"))
+    write_table(spark.range(200).selectExpr("id % 2 AS k", "id * 37 % 200 AS v"), str(tmp_path / "t"), layout)
+    for file in (tmp_path / "t").glob("k=*/*.parquet"):
+        rows = [(r.v, r.twice) for r in spark.read.parquet(str(file)).coalesce(1).collect()]
+        assert rows == sorted((v, 2 * v) for v, _ in rows) and len(rows) == 100
